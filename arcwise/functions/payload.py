@@ -1,7 +1,7 @@
 """The result line that a run prints: `RESULT_JSON=` and a JSON object, its payload.
 
-A parsed payload is a map from keys, in written order, to variants. So unknown keys survive, and a
-value of the wrong JSON type can be told from a good one instead of being coerced.
+A parsed payload is a map from keys, in written order, to values that `typed_value` and
+`value_text` read. So unknown keys survive, and a value of the wrong JSON type is not coerced.
 """
 
 from __future__ import annotations
@@ -18,12 +18,18 @@ RESULT_MARKER = "RESULT_JSON="
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# For each Spark type, the variant types of the JSON values that may be read as it.
-JSON_TYPES = {
-    "long": "BIGINT",
-    "double": "BIGINT|DECIMAL|DOUBLE",
-    "boolean": "BOOLEAN",
-    "string": "STRING",
+# Parsed as text, 12 and "12" would look alike. So the colon before a string value is first
+# copied into the string, where it marks the type; keys, which follow no colon, stay unmarked.
+STRING_BODY = r'((?:[^"\\]++|\\.)*+"?+)'
+UNMARKED_STRING = rf'(?:(:)[ \t\r\n]*+)?+"{STRING_BODY}'
+MARKED_STRING = rf'(?:(:)":|"){STRING_BODY}'
+
+# For each Spark type, how a parsed value that may be read as it begins.
+VALUE_PATTERNS = {
+    "long": r"\A-?[0-9]++\z",
+    "double": r"\A-?[0-9]",
+    "boolean": r"\A(?:true|false)",
+    "string": r"\A:",
 }
 
 
@@ -32,17 +38,23 @@ def result_line(payload: Mapping[str, Any]) -> str:
     return RESULT_MARKER + json.dumps(dict(payload), sort_keys=True)
 
 
+def payload_json(line: Column) -> Column:
+    """Return what follows the marker of a result line, without white space around it."""
+    return F.btrim(F.substr(line, F.lit(len(RESULT_MARKER) + 1)), F.lit(WHITE_SPACE))
+
+
 def parse_payload(line: Column) -> Column:
     """Parse a result line; null unless all that follows the marker is one JSON object.
 
     A key that is written twice keeps its first place and its last value.
     """
-    text = F.btrim(F.substr(line, F.lit(len(RESULT_MARKER) + 1)), F.lit(WHITE_SPACE))
+    text = payload_json(line)
+    marked = F.regexp_replace(text, UNMARKED_STRING, '$1"$1$2')
     # Spark ignores what follows a complete value. No such tail is legal both inside an array and
     # inside an object, so the text has to pass in both.
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    wrapped = F.when(single, F.concat(F.lit('{"payload":'), text, F.lit("}")))
-    parsed = F.from_json(wrapped, "map<string, map<string, variant>>", STRICT_JSON)
+    wrapped = F.when(single, F.concat(F.lit('{"payload":'), marked, F.lit("}")))
+    parsed = F.from_json(wrapped, "map<string, map<string, string>>", STRICT_JSON)
     return F.get(F.transform(F.map_values(parsed), _without_repeated_keys), 0)
 
 
@@ -58,12 +70,13 @@ def _without_repeated_keys(fields: Column) -> Column:
 
 
 def typed_value(value: Column, data_type: str) -> Column:
-    """Read a payload value as one of `JSON_TYPES`; null if it is null or of another JSON type."""
-    matches = F.schema_of_variant(value).rlike(f"^(?:{JSON_TYPES[data_type]})")
-    return F.when(matches, value.try_cast(data_type))
+    """Read a payload value as one of the types in `VALUE_PATTERNS`; null if it is of another."""
+    content = F.substr(value, F.lit(2)) if data_type == "string" else value.try_cast(data_type)
+    return F.when(value.rlike(VALUE_PATTERNS[data_type]), content)
 
 
 def value_text(value: Column) -> Column:
     """Return a payload value as result files spell it: booleans are `True` and `False`."""
     flag = F.initcap(typed_value(value, "boolean").cast("string"))
-    return F.coalesce(flag, value.cast("string"))
+    as_json = F.regexp_replace(value, MARKED_STRING, '$1"$2')
+    return F.coalesce(typed_value(value, "string"), flag, as_json)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arcwise.operators.joins import lookup_join, side_by_side, stack
-from arcwise.operators.sizing import Extent, measure_extent
+from arcwise.operators.sizing import Extent, fits_broadcast, measure_extent
+from arcwise.storage.scratch import scratch_table
 
 ENDS = ("src", "dst")
 
@@ -90,16 +91,17 @@ def distinct_ties(edges: DataFrame) -> DataFrame:
 def valid_subgraph(graph: Graph) -> Graph:
     """Drop the arcs with an end that is null or no vertex.
 
-    Ids without gaps, as in a CSR graph, make this a range filter in the scan instead of two joins.
+    Ids without gaps, as in a CSR graph, make this a range filter in the scan. Otherwise it takes
+    two joins, whose result is stored if they have to shuffle, as most callers read it again.
     """
-    ids, edges = graph.ids, complete_arcs(graph.edges)
+    ids, edges, known = graph.ids, complete_arcs(graph.edges), graph.vertices.select("id")
+    if ids.gap_free:
+        src_known, dst_known = (F.col(end).between(ids.low, ids.high) for end in ENDS)
+        return graph.with_edges(edges.where(src_known & dst_known))
     for end in ENDS:
-        if ids.gap_free:
-            edges = edges.where(F.col(end).between(ids.low, ids.high))
-        else:
-            known = graph.vertices.select(F.col("id").alias(end))
-            edges = lookup_join(edges, known, [end], "semi", table_rows=ids.count)
-    return graph.with_edges(edges.select(graph.edges.columns))
+        edges = lookup_join(edges, known.toDF(end), [end], "semi", table_rows=ids.count)
+    edges = edges.select(graph.edges.columns)
+    return graph.with_edges(edges if fits_broadcast(known, ids.count) else scratch_table(edges))
 
 
 def mark_unusable_arcs(graph: Graph) -> DataFrame:

@@ -167,7 +167,8 @@ class Pregel:
         state can be read only until the next one is yielded, unless it is passed to `keep`.
         """
         start = self.graph.vertices.select("id", *_named(program.initial))
-        state, metrics = _save(_transition(program, {}, program.initially_active)(start), program)
+        save = _saver(program)
+        state, metrics = save(_transition(program, {}, program.initially_active)(start))
         # The first state is kept: the cached arcs are rebuilt from it if an executor is lost.
         step = self.keep(Superstep(0, state.drop(ACTIVE), metrics, metrics[ACTIVE_COUNT] == 0))
         yield step
@@ -184,7 +185,7 @@ class Pregel:
                 for name in program.shared:
                     advanced = advanced.withColumn(name, F.lit(metrics[name]))
                 advanced = update(advanced)
-            state, metrics = _save(advanced, program)
+            state, metrics = save(advanced)
             if step not in self._kept:
                 release(outdated)
             converged = metrics[ACTIVE_COUNT] == 0 or bool(program.halt and program.halt(metrics))
@@ -251,9 +252,14 @@ def _transition(
     return lambda state: state.select(*columns).withColumn(ACTIVE, active)
 
 
-def _save(updated: DataFrame, program: VertexProgram) -> tuple[DataFrame, Mapping[str, Any]]:
-    """Checkpoint the state. The metrics are observed in the same pass and cost no extra job."""
-    observation = Observation()
-    metrics = {**program.metrics, VERTEX_COUNT: F.count("*"), ACTIVE_COUNT: F.count_if(ACTIVE)}
-    observed = updated.observe(observation, *_named(metrics))
-    return checkpoint(observed.select("id", *program.initial, ACTIVE)), observation.get
+def _saver(program: VertexProgram) -> Callable[[DataFrame], tuple[DataFrame, Mapping[str, Any]]]:
+    """Return the function that checkpoints a state and observes its metrics in the same pass."""
+    counts = {VERTEX_COUNT: F.count("*"), ACTIVE_COUNT: F.count_if(ACTIVE)}
+    metrics = _named({**program.metrics, **counts})
+    kept = [F.col(name) for name in ("id", *program.initial, ACTIVE)]
+
+    def save(updated: DataFrame) -> tuple[DataFrame, Mapping[str, Any]]:
+        observation = Observation()
+        return checkpoint(updated.observe(observation, *metrics).select(*kept)), observation.get
+
+    return save

@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwise.functions.display import bytes_text, seconds_text, status_text
-from arcwise.functions.payload import RESULT_MARKER, parse_payload, typed_value, value_text
+from arcwise.functions.payload import (
+    RESULT_MARKER,
+    parse_payload,
+    payload_json,
+    typed_value,
+    value_text,
+)
 
 # The fields that every record starts with, in the order of a result file's header.
 BASE_FIELDS = {
@@ -113,12 +119,13 @@ def typed_records(assembled: DataFrame) -> DataFrame:
     for name in BASE_FIELDS:
         fields[name] = F.when(_reports(name), fields[name]).otherwise(F.col(name))
     fields["error"] = error_field()
+    parsed, line = F.col("payload").isNotNull(), F.col("result_line")
     return assembled.select(
         "run_id",
         *(value.alias(name) for name, value in fields.items()),
-        F.to_json("payload").alias("payload"),
+        F.when(parsed, payload_json(line)).alias("payload"),
         "result_line_no",
-        F.when(F.col("payload").isNull(), F.col("result_line")).alias("malformed_line"),
+        F.when(~parsed, line).alias("malformed_line"),
     )
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from arcwise.operators.graph import ENDS, complete_arcs
 
-# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the group's size.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size places a quantile within about 0.015% of the group's size. Unlike
+# `percentile_approx` it keeps 64-bit integers as they are.
+QUANTILE_SKETCH_SIZE = 20_000
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
@@ -20,10 +21,11 @@ def estimate_quantiles(
     frame: DataFrame, key: str, value: str, quantiles: Sequence[float], count_as: str
 ) -> DataFrame:
     """Return a row per `key` and `quantile`, with the exact count and one of the group's values."""
+    wanted, sketch = F.lit(list(quantiles)), F.kll_sketch_agg_bigint(value, QUANTILE_SKETCH_SIZE)
     summaries = frame.groupBy(key).agg(
         F.count(value).alias(count_as),
-        F.percentile_approx(value, list(quantiles), QUANTILE_ACCURACY).alias(value),
-        F.lit(list(quantiles)).alias("quantile"),
+        F.kll_sketch_get_quantile_bigint(sketch, wanted).alias(value),
+        wanted.alias("quantile"),
     )
     rows = summaries.select(key, count_as, F.inline(F.arrays_zip("quantile", value)))
     return rows.select(key, "quantile", count_as, value)
