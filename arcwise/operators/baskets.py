@@ -8,16 +8,17 @@ ranks are still exactly those of the full graph.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcwise.operators.graph import ENDS, Graph, both_directions, degrees, total
-from arcwise.operators.joins import lookup_join, stack
+from arcwise.functions.numbers import total
+from arcwise.operators.graph import ENDS, both_directions, degrees
+from arcwise.operators.joins import lookup_join
+from arcwise.operators.messages import CachedArcs, Message, Sender
 from arcwise.operators.pagerank import Ranking, RankSettings, rank_by_vote
-from arcwise.operators.pregel import Pregel, VertexProgram
 from arcwise.storage.scratch import scratch_table
 
 # The most items in a basket whose ties are written out, and in any array that is collected.
@@ -36,16 +37,19 @@ def pagerank_baskets(
     large_count = large.count()
     if large_count == 0:
         ties = scratch_table(_ties_within(members))
-        runner = Pregel(Graph(degrees(ties).toDF("id", "out_degree"), both_directions(ties)))
+        neighbors, arcs = degrees(ties), CachedArcs(both_directions(ties))
     else:
         in_large, in_small = (
             lookup_join(members, large, ["basket"], how, table_rows=large_count)
             for how in ("semi", "anti")
         )
         classes = _Classes.of(in_large, small_basket)
-        runner = _ClassPregel(scratch_table(classes.uncovered(_ties_within(in_small))), classes)
-    with runner:
-        return rank_by_vote(runner, item_count, settings)
+        ties = scratch_table(classes.uncovered(_ties_within(in_small)))
+        by_class = classes.neighbor_sums(classes.members.select("id", F.lit(1).alias("value")))
+        neighbors = degrees(ties).union(by_class).groupBy("id").agg(total("degree"))
+        arcs = _ArcsAndClasses(both_directions(ties), classes)
+    with arcs:
+        return rank_by_vote(neighbors.toDF("id", "out_degree"), arcs, item_count, settings)
 
 
 def _ties_within(members: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ class _Classes:
         """From every member's `id` and `value`, get the `sum` over the other members tied to it."""
         valued = self.members.join(values, "id")
         sent = valued.groupBy(F.col("class").alias("src")).agg(F.sum("value").alias("sent"))
-        received = (
+        received = scratch_table(
             lookup_join(self.links, sent, ["src"], table_rows=self.size)
             .groupBy(F.col("dst").alias("class"))
             .agg(F.sum("sent").alias("received"))
@@ -115,25 +119,20 @@ class _Classes:
         return sums.select("id", (F.col("received") - F.col("value")).alias("sum"))
 
 
-class _ClassPregel(Pregel):
-    """Delivers summed messages along the written-out ties and between classes."""
+class _ArcsAndClasses(CachedArcs):
+    """Sends one summed message both along written-out arcs and between classes."""
 
-    def __init__(self, ties: DataFrame, classes: _Classes):
-        ones = classes.members.select("id", F.lit(1).alias("value"))
-        neighbors = stack([degrees(ties), classes.neighbor_sums(ones).toDF("id", "degree")])
-        vertices = neighbors.groupBy("id").agg(total("degree", "out_degree"))
-        super().__init__(Graph(vertices, both_directions(ties)))
-        self.classes = classes
+    def __init__(self, edges: DataFrame, classes: _Classes):
+        super().__init__(edges)
+        self._classes = classes
 
-    def delivery(
-        self, program: VertexProgram, start: DataFrame, vertex_count: int
-    ) -> Callable[[DataFrame], DataFrame]:
-        along_ties = super().delivery(program, start, vertex_count)
-        ((name, message),) = program.messages.items()
+    def sender(self, messages: Mapping[str, Message], vertices: DataFrame, count: int) -> Sender:
+        along_arcs = super().sender(messages, vertices, count)
+        ((name, message),) = messages.items()
 
-        def deliver(state: DataFrame) -> DataFrame:
-            by_class = self.classes.neighbor_sums(state.select("id", message.value.alias("value")))
-            both = along_ties(state).join(by_class, "id", "left")
-            return both.withColumn(name, F.col(name) + F.coalesce("sum", F.lit(0.0)))
+        def send(senders: DataFrame) -> DataFrame:
+            values = senders.select("id", message.value.alias("value"))
+            both = along_arcs(senders).union(self._classes.neighbor_sums(values))
+            return both.groupBy("id").agg(total(name))
 
-        return deliver
+        return send

@@ -9,11 +9,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arcwise.functions.numbers import total
 from arcwise.operators import ordering
-from arcwise.operators.graph import ENDS, Graph, out_degrees, rename_ends, total, valid_subgraph
+from arcwise.operators.graph import (
+    ENDS,
+    Graph,
+    arc_ends,
+    out_degrees,
+    rename_ends,
+    valid_subgraph,
+)
 from arcwise.operators.joins import stack
 from arcwise.operators.sizing import Extent, fits_broadcast, measure_extent, partitions_for
 from arcwise.storage.scratch import scratch_table
@@ -22,6 +30,15 @@ from arcwise.storage.scratch import scratch_table
 # ranges; narrower ones copy a range more often.
 BUCKET_BITS = 5
 
+SPAN_FIGURES = (
+    "count(first) AS count",
+    "coalesce(sum(last - first + 1), 0) AS width_sum",
+    "coalesce(max(last - first + 1), 0) AS widest",
+    "min(first) AS low",
+    "max(last) AS high",
+    "bool_or(stop_idx < start_idx) AS any_falling",
+)
+
 
 @dataclass(frozen=True)
 class Csr:
@@ -88,12 +105,12 @@ def declared_vertices(metadata: DataFrame) -> tuple[DataFrame, Extent | None]:
     return vertex_range(metadata.sparkSession, start, stop), Extent(stop - start, start, stop - 1)
 
 
-def csr_ranges(indptr: DataFrame, positions: Extent | None = None) -> DataFrame:
+def csr_ranges(indptr: DataFrame) -> DataFrame:
     """Pair each offset with the next, as `src`, `start_idx` and `stop_idx`.
 
     The last offset only closes a range. Empty and falling ranges stay as they are.
     """
-    if (positions or measure_extent(indptr, "pos")).gap_free:
+    if measure_extent(indptr, "pos").gap_free:
         numbered = indptr.withColumn("place", F.col("pos"))
     else:
         numbered = ordering.with_row_number(indptr, ["pos"], "place")
@@ -115,40 +132,80 @@ def csr_to_edges(
     positions, which is linear in the graph's size and spreads a hub's range over many buckets.
     A position in several ranges gives an arc for each, and one in no range gives none.
     """
-    offsets, targets = measure_extent(indptr, "pos"), measure_extent(indices, "pos")
-    if targets.high - targets.low > 2 * targets.count:
-        indptr, indices = _close_gaps(indptr, indices)
-        targets = Extent(targets.count, 0, targets.count - 1)
-
-    # Clipping keeps a corrupt offset from claiming buckets that hold no target.
-    first = F.greatest("start_idx", F.lit(targets.low))
-    last = F.least(F.col("stop_idx") - 1, F.lit(targets.high))
-    ranges = csr_ranges(indptr, offsets).where(F.col("start_idx") < F.col("stop_idx"))
-    ranges = scratch_table(
-        ordering.explode_span(
-            ranges,
-            F.shiftright(first, bucket_bits),
-            F.shiftright(last, bucket_bits),
-            "bucket",
-            longest=((targets.high - targets.low) >> bucket_bits) + 2,
-        )
-    )
-    elements = indices.withColumn("bucket", F.shiftright("pos", bucket_bits))
+    return _Ownership.measure(indptr, indices).edges(bucket_bits)
 
-    range_rows = ranges.count()
-    if fits_broadcast(ranges, range_rows):
-        ranges = F.broadcast(ranges)
-    else:
-        partitions = partitions_for(indices.sparkSession, targets.count + range_rows)
-        ranges = ranges.repartition(partitions, "bucket").hint("shuffle_hash")
-        elements = elements.repartition(partitions, "bucket")
-    return (
-        elements.join(ranges, "bucket")
-        .where((F.col("pos") >= F.col("start_idx")) & (F.col("pos") < F.col("stop_idx")))
-        .select("src", F.col("target").alias("dst"))
+
+def csr_arc_ends(indptr: DataFrame, indices: DataFrame) -> DataFrame:
+    """Return rows that add up to the same degrees as `arc_ends` of the decoded arcs.
+
+    Well-formed arrays need no decoding for that: a range's width is its source's out-degree, and
+    each target within the ranges is one in-arc.
+    """
+    owned = _Ownership.measure(indptr, indices)
+    if owned.any_falling or not owned.targets.gap_free:
+        return arc_ends(owned.edges(BUCKET_BITS))
+    reached = owned.indices.where(F.col("pos").between(owned.low, owned.high))
+    return stack(
+        [
+            owned.spans.selectExpr("src AS id", "last - first + 1 AS out_degree"),
+            reached.selectExpr("target AS id", "1L AS in_degree"),
+        ]
     )
 
 
+@dataclass(frozen=True)
+class _Ownership:
+    """The non-empty `spans` (`src`, `first`, `last`) of `indices` that vertices own, measured."""
+
+    spans: DataFrame
+    indices: DataFrame
+    targets: Extent
+    count: int
+    width_sum: int
+    widest: int
+    low: int | None
+    high: int | None
+    any_falling: bool | None
+
+    @classmethod
+    def measure(cls, indptr: DataFrame, indices: DataFrame) -> _Ownership:
+        targets = measure_extent(indices, "pos")
+        if targets.high - targets.low > 2 * targets.count:
+            indptr, indices = _close_gaps(indptr, indices)
+            targets = Extent(targets.count, 0, targets.count - 1)
+
+        # Clipping keeps a corrupt offset from claiming positions that hold no target.
+        start, stop = F.col("start_idx"), F.col("stop_idx")
+        owns = (start < stop) & (start <= targets.high) & (stop > targets.low)
+        first = F.when(owns, F.greatest(start, F.lit(targets.low)))
+        last = F.when(owns, F.least(stop - 1, F.lit(targets.high)))
+        figures = Observation()
+        ranges = csr_ranges(indptr).withColumns({"first": first, "last": last})
+        ranges = ranges.observe(figures, *map(F.expr, SPAN_FIGURES))
+        spans = scratch_table(ranges.select("src", "first", "last").dropna())
+        return cls(spans, indices, targets, **figures.get)
+
+    def edges(self, bucket_bits: int) -> DataFrame:
+        first, last = (F.shiftright(end, bucket_bits) for end in ("first", "last"))
+        longest = (self.widest >> bucket_bits) + 2
+        spans = ordering.explode_span(self.spans, first, last, "bucket", longest=longest)
+        elements = self.indices.withColumn("bucket", F.shiftright("pos", bucket_bits))
+
+        # A span is copied once for each bucket boundary in it; only overlapping ones share those.
+        if self.any_falling:
+            span_rows = 2 * self.count + (self.width_sum >> bucket_bits)
+        else:
+            span_rows = self.count + ((self.targets.high - self.targets.low) >> bucket_bits) + 1
+        if fits_broadcast(spans, span_rows):
+            spans = F.broadcast(spans)
+        else:
+            partitions = partitions_for(spans.sparkSession, self.targets.count + span_rows)
+            spans = spans.repartition(partitions, "bucket").hint("shuffle_hash")
+            elements = elements.repartition(partitions, "bucket")
+        owners = elements.join(spans, "bucket").where("pos BETWEEN first AND last")
+        return owners.selectExpr("src", "target AS dst")
+
+
 def _close_gaps(indptr: DataFrame, indices: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Renumber thinly spread targets from 0, and move each offset along with them."""
     merged = stack(

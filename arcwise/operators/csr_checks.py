@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arcwise.functions.numbers import total
 from arcwise.operators.csr import Csr, covered_ids, csr_ranges, declared_vertices
-from arcwise.operators.graph import total
 from arcwise.operators.joins import lookup_join, stack
 from arcwise.session import small_frame
 

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arcwise.functions.numbers import total
 from arcwise.operators.joins import lookup_join, side_by_side, stack
 from arcwise.operators.sizing import Extent, fits_broadcast, measure_extent
 from arcwise.storage.scratch import scratch_table
@@ -39,6 +40,11 @@ class Graph:
         """The session that the tables belong to."""
         return self.edges.sparkSession
 
+    @property
+    def arcs(self) -> DataFrame:
+        """The edges without their attributes."""
+        return self.edges.select(*ENDS)
+
     @property
     def ids(self) -> Extent:
         """The count and range of the vertex ids, measured on first use unless given."""
@@ -157,17 +163,17 @@ def with_out_degree(graph: Graph) -> Graph:
     return Graph(out_degrees(graph.edges), graph.edges, graph.directed)
 
 
-def vertex_roles(graph: Graph) -> DataFrame:
-    """Return every vertex's `out_degree`, `in_degree` and `role`.
+def vertex_roles(vertices: DataFrame, ends: DataFrame) -> DataFrame:
+    """Add up `arc_ends` to every vertex's `out_degree` and `in_degree`, and name its `role`.
 
     An arc counts whether or not its other end is a vertex. The role is 'isolated' without any
     arc, 'sink' without out-arcs, 'source' without in-arcs, and otherwise 'inner'.
     """
-    listed = graph.vertices.select("id", F.lit(True).alias("listed"))
+    listed = vertices.select("id", F.lit(True).alias("listed"))
     no_out, no_in = F.col("out_degree") == 0, F.col("in_degree") == 0
     role = F.when(no_out & no_in, "isolated").when(no_out, "sink").when(no_in, "source")
     return (
-        stack([arc_ends(graph.edges), listed])
+        stack([ends, listed])
         .groupBy("id")
         .agg(total("out_degree"), total("in_degree"), F.bool_or("listed").alias("listed"))
         .where("listed")
@@ -175,12 +181,13 @@ def vertex_roles(graph: Graph) -> DataFrame:
     )
 
 
-def degree_histogram(graph: Graph) -> DataFrame:
+def degree_histogram(vertices: DataFrame) -> DataFrame:
     """Count the vertices with exactly, and with at least, each 'out', 'in' and 'total' degree.
 
-    The window is safe: M arcs allow only about sqrt(2M) different degrees.
+    The input comes from `vertex_roles`. The window is safe: M arcs allow only about sqrt(2M)
+    different degrees.
     """
-    per_direction = vertex_roles(graph).selectExpr(
+    per_direction = vertices.selectExpr(
         "stack(3, 'out', out_degree, 'in', in_degree, 'total', out_degree + in_degree)"
         " AS (direction, degree)"
     )
@@ -229,13 +236,8 @@ def structure_summary(graph: Graph) -> DataFrame:
             total(F.when(F.col("src") == F.col("dst"), copies), "self_loops"),
             total(copies - 1, "parallel_arcs"),
         ),
-        vertex_roles(graph).agg(
+        vertex_roles(graph.vertices, arc_ends(graph.edges)).agg(
             F.count_if(F.col("out_degree") == 0).alias("sinks"),
             F.count_if(F.col("role") == "isolated").alias("isolated"),
         ),
     )
-
-
-def total(values: Column | str, name: str | None = None) -> Column:
-    """Sum `values`, giving 0 for nothing. The result keeps the column's name unless renamed."""
-    return F.coalesce(F.sum(values), F.lit(0)).alias(name or values)

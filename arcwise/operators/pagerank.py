@@ -21,9 +21,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwise.operators.graph import Graph, out_degrees, total, with_out_degree
+from arcwise.functions.numbers import total
+from arcwise.operators.graph import Graph, out_degrees, with_out_degree
 from arcwise.operators.joins import lookup_join, stack
-from arcwise.operators.pregel import Message, Pregel, Superstep, VertexProgram, previous
+from arcwise.operators.messages import CachedArcs, Message
+from arcwise.operators.pregel import Superstep, VertexProgram, previous, run_program
+from arcwise.storage.scratch import measured_checkpoint, release
 
 # The cap on iterations of a variant that stops by tolerance when the caller sets none.
 ITERATION_LIMIT = 100_000
@@ -31,9 +34,12 @@ ITERATION_LIMIT = 100_000
 # A change that equals the tolerance but for floating-point noise does not count as above it.
 DELTA_SLACK = 1e-12
 
+# The gains of so many iterations are kept apart before they are added to the ranks in one pass.
+GAINS_PER_FOLD = 16
+
 NORMS = {
-    "max": lambda change: F.max(change),
-    "l1": lambda change: F.sum(change),
+    "max": F.max,
+    "l1": F.sum,
     "l2": lambda change: F.sqrt(F.sum(change * change)),
 }
 
@@ -65,7 +71,10 @@ DEFAULT_SETTINGS = RankSettings()
 
 @dataclass(frozen=True)
 class Ranking:
-    """`score_count` rows of `id`, `out_degree` and `rank`, and how their iteration ended."""
+    """`score_count` rows of `id` and `rank`, and how their iteration ended.
+
+    The variants that need each vertex's `out_degree` also leave it in `ranks`.
+    """
 
     ranks: DataFrame
     score_count: int
@@ -83,9 +92,13 @@ def rank_change() -> Column:
 
 
 def share_of(column: str) -> Message:
-    """The message that splits a vertex's value evenly among its out-arcs; no shares sum to 0."""
-    share = F.col(column) / F.col("out_degree")
-    return Message(share, lambda shares: F.coalesce(F.sum(shares), F.lit(0.0)))
+    """The message that splits a vertex's value evenly among its out-arcs."""
+    return Message(F.try_divide(column, "out_degree"), F.sum)
+
+
+def received(message: str) -> Column:
+    """In an update, the sum of the shares that came; 0 if none did."""
+    return F.coalesce(message, F.lit(0.0))
 
 
 def power_iteration(reset: float, preference: Column, start: Column | None = None) -> VertexProgram:
@@ -96,7 +109,7 @@ def power_iteration(reset: float, preference: Column, start: Column | None = Non
             "rank": preference if start is None else start,
         },
         messages={"inflow": share_of("rank")},
-        update={"rank": reset * preference + (1 - reset) * F.col("inflow")},
+        update={"rank": reset * preference + (1 - reset) * received("inflow")},
         metrics={"rank_sum": F.sum("rank")},
     )
 
@@ -106,31 +119,14 @@ def uniform(graph: Graph) -> Column:
     return F.lit(1 / max(graph.ids.count, 1))
 
 
-def delta_propagation(settings: RankSettings) -> VertexProgram:
-    """The program in which a vertex passes on only its last gain, and only one above `tol`."""
-    gain = (1 - settings.reset) * F.col("inflow")
-    sends = (F.col("delta") > settings.tol + DELTA_SLACK) & (F.col("out_degree") > 0)
-    start = F.lit(float(settings.reset))
-    return VertexProgram(
-        initial={"out_degree": F.col("out_degree"), "rank": start, "delta": start},
-        messages={"inflow": share_of("delta")},
-        update={"rank": F.col("rank") + gain, "delta": gain},
-        active=sends,
-        initially_active=sends,
-        skip_inactive=True,
-        metrics={"rank_sum": F.sum("rank")},
-    )
-
-
-def with_all_out_degrees(graph: Graph, keep: Sequence[str] = ()) -> Graph:
-    """Give every vertex its `out_degree`, 0 for a sink, beside the attributes named in `keep`."""
+def all_out_degrees(graph: Graph, keep: Sequence[str] = ()) -> DataFrame:
+    """Return every vertex's `out_degree`, 0 for a sink, beside the attributes named in `keep`."""
     arcs = graph.edges.select(F.col("src").alias("id"), F.lit(1).alias("out_degree"))
-    vertices = (
+    return (
         stack([graph.vertices.select("id", *keep), arcs])
         .groupBy("id")
         .agg(total("out_degree"), *(F.max(name).alias(name) for name in keep))
     )
-    return Graph(vertices, graph.edges, graph.directed, graph.ids)
 
 
 def rescaled(last: Superstep, rank_sum: float = 1.0) -> Ranking:
@@ -140,9 +136,10 @@ def rescaled(last: Superstep, rank_sum: float = 1.0) -> Ranking:
     return Ranking(ranks, last.vertex_count, last.number, last.converged)
 
 
-def _run(graph: Graph, program: VertexProgram, max_iter: int, *keep: str) -> Superstep:
-    with Pregel(with_all_out_degrees(graph, keep)) as runner:
-        return runner.run(program, max_iter)
+def run_on_all(graph: Graph, program: VertexProgram, max_iter: int, *keep: str) -> Superstep:
+    """Run a program on all vertices, which have an `out_degree` and the attributes in `keep`."""
+    with CachedArcs(graph.arcs) as arcs:
+        return run_program(all_out_degrees(graph, keep), arcs, program, max_iter)
 
 
 def pagerank_pregel(graph: Graph, settings: RankSettings = DEFAULT_SETTINGS) -> Ranking:
@@ -151,17 +148,20 @@ def pagerank_pregel(graph: Graph, settings: RankSettings = DEFAULT_SETTINGS) ->
     A source is scored whether or not it is listed as a vertex, while N counts the listed ones.
     What flows to a sink is lost, and the ranks are not rescaled.
     """
-    with Pregel(with_out_degree(graph)) as runner:
-        return rank_by_vote(runner, graph.ids.count, settings)
+    with CachedArcs(graph.arcs) as arcs:
+        return rank_by_vote(with_out_degree(graph).vertices, arcs, graph.ids.count, settings)
 
 
-def rank_by_vote(runner: Pregel, vertex_count: int, settings: RankSettings) -> Ranking:
-    """Run the program of `pagerank_pregel` on a graph whose vertices have an `out_degree`."""
+def rank_by_vote(
+    sources: DataFrame, arcs: CachedArcs, vertex_count: int, settings: RankSettings
+) -> Ranking:
+    """Run the program of `pagerank_pregel` on `sources`, which have an `out_degree`."""
     if vertex_count == 0:
-        nothing = runner.graph.vertices.select("id", "out_degree", F.lit(0.0).alias("rank"))
+        nothing = sources.select("id", "out_degree", F.lit(0.0).alias("rank"))
         return Ranking(nothing.where(F.lit(False)), 0, 0, True)
     program = power_iteration(settings.reset, F.lit(1 / vertex_count))
-    last = runner.run(replace(program, active=rank_change() > settings.tol), settings.cap)
+    program = replace(program, active=rank_change() > settings.tol)
+    last = run_program(sources, arcs, program, settings.cap)
     return Ranking(last.state, last.vertex_count, last.number, last.converged)
 
 
@@ -169,13 +169,50 @@ def pagerank_fixed(graph: Graph, settings: RankSettings) -> Ranking:
     """Rank all vertices for exactly `max_iter` iterations, whatever the tolerance."""
     if settings.max_iter is None:
         raise ValueError("a fixed number of iterations needs max_iter")
-    last = _run(graph, power_iteration(settings.reset, F.lit(1.0)), settings.max_iter)
+    last = run_on_all(graph, power_iteration(settings.reset, F.lit(1.0)), settings.max_iter)
     return rescaled(last, graph.ids.count)
 
 
 def pagerank_delta(graph: Graph, settings: RankSettings = DEFAULT_SETTINGS) -> Ranking:
     """Rank all vertices by passing on changes. An iteration counts only if it sends something."""
-    return rescaled(_run(graph, delta_propagation(settings), settings.cap), graph.ids.count)
+    with CachedArcs(pagerank_edge_weights(graph)) as arcs:
+        return rank_by_gains(graph, arcs, settings)
+
+
+def rank_by_gains(graph: Graph, weighted_arcs: CachedArcs, settings: RankSettings) -> Ranking:
+    """Run `pagerank_delta` over the cached arcs of `pagerank_edge_weights`.
+
+    What a vertex sends depends only on its last gain, not on its rank. So an iteration handles
+    just the vertices that gained, ever fewer of them, and ranks are summed from the gains later.
+    """
+    damping, threshold = 1 - settings.reset, settings.tol + DELTA_SLACK
+    sends = F.col("gain") > threshold
+    counts = [F.count("*").alias("receivers"), F.count_if(sends).alias("senders")]
+    message = Message(F.col("gain"), lambda gain: damping * F.sum(gain * F.col("weight")))
+
+    latest = graph.vertices.select("id", F.lit(float(settings.reset)).alias("gain"))
+    latest, counted = measured_checkpoint(latest, counts)
+    send = weighted_arcs.sender({"gain": message}, latest, graph.ids.count)
+    earlier, iterations = [], 0
+    while counted["senders"] and iterations < settings.cap:
+        if len(earlier) == GAINS_PER_FOLD:
+            earlier = [_add_gains(earlier)[0]]
+        earlier.append(latest)
+        latest, counted = measured_checkpoint(send(latest.where(sends)), counts)
+        iterations += counted["receivers"] > 0
+
+    values, value_sum = _add_gains([*earlier, latest])
+    ranks = values.select("id", (F.col("gain") / value_sum * graph.ids.count).alias("rank"))
+    return Ranking(ranks, graph.ids.count, iterations, counted["senders"] == 0)
+
+
+def _add_gains(gains: list[DataFrame]) -> tuple[DataFrame, float]:
+    """Replace checkpointed gains by their sum per vertex, and also return the sum of all."""
+    sums = stack(gains).groupBy("id").agg(total("gain"))
+    sums, measured = measured_checkpoint(sums, [total("gain")])
+    for added in gains:
+        release(added)
+    return sums, measured["gain"]
 
 
 def pagerank_probability(
@@ -191,7 +228,7 @@ def pagerank_probability(
         metrics={**program.metrics, "change": NORMS[norm](rank_change())},
         halt=lambda metrics: metrics["change"] <= settings.tol,
     )
-    return rescaled(_run(graph, program, settings.cap))
+    return rescaled(run_on_all(graph, program, settings.cap))
 
 
 def pagerank_personalized(graph: Graph, seeds: Column, iterations: int, reset: float) -> Ranking:
@@ -204,7 +241,7 @@ def pagerank_personalized(graph: Graph, seeds: Column, iterations: int, reset: f
     weighted = graph.vertices.withColumn("preference", F.when(seeds, 1.0).otherwise(0.0))
     program = power_iteration(reset, preference)
     program = replace(program, initial={**program.initial, "preference": preference})
-    last = _run(Graph(weighted, graph.edges, ids=graph.ids), program, iterations, "preference")
+    last = run_on_all(Graph(weighted, graph.edges), program, iterations, "preference")
     ranking = rescaled(last)
     if last.metrics["rank_sum"]:
         return ranking
@@ -221,10 +258,13 @@ def pagerank_by_reset(graph: Graph, resets: Sequence[float], iterations: int) ->
     program = VertexProgram(
         initial={"out_degree": F.col("out_degree"), **dict.fromkeys(columns, share)},
         messages={f"{name}_in": share_of(name) for name in columns},
-        update={name: p * share + (1 - p) * F.col(f"{name}_in") for name, p in columns.items()},
+        update={
+            name: reset * share + (1 - reset) * received(f"{name}_in")
+            for name, reset in columns.items()
+        },
         metrics={name: F.sum(name) for name in columns},
     )
-    last = _run(graph, program, iterations)
+    last = run_on_all(graph, program, iterations)
     per_reset = [
         F.struct(
             F.lit(reset).alias("reset_probability"),
@@ -239,5 +279,5 @@ def pagerank_by_reset(graph: Graph, resets: Sequence[float], iterations: int) ->
 def pagerank_edge_weights(graph: Graph) -> DataFrame:
     """Give each arc its `weight`, the share of its source's rank that it carries."""
     weights = out_degrees(graph.edges).selectExpr("id AS src", "1 / out_degree AS weight")
-    arcs = graph.edges.select("src", "dst")
-    return lookup_join(arcs, weights, ["src"], table_rows=graph.ids.count)
+    # As a left join it vanishes from the plan of any query that does not read the weight.
+    return lookup_join(graph.arcs, weights, ["src"], "left", table_rows=graph.ids.count)

@@ -1,15 +1,8 @@
-"""Message passing along arcs, once or in synchronous supersteps (Malewicz et al., 2010).
+"""Vertex programs that run in synchronous supersteps (Malewicz et al., 2010).
 
-A superstep is one join and one aggregation. The arcs get one extra row per vertex, from itself to
-itself, on which the vertex's own state travels beside the messages; so no second join is needed
-to bring the two together. The arcs are partitioned and cached once and never move again:
-
-* While the state fits a broadcast they are partitioned by destination, and a superstep needs no
-  shuffle at all.
-* Beyond that they are partitioned by source. Only the state and the partly reduced messages are
-  shuffled.
-
-In both layouts the arcs of a hub are salted over many partitions.
+A superstep is one query: send messages over the cached arcs, join what arrives to the state,
+update it, and write it as a reliable checkpoint. A lost executor therefore costs at most one
+superstep. Votes and metrics are observed during that write, so they take no extra pass.
 """
 
 from __future__ import annotations
@@ -19,33 +12,17 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwise.operators.graph import Graph, complete_arcs
-from arcwise.operators.joins import KeySpread, lookup_join, plan_spread
-from arcwise.operators.sizing import fits_broadcast
-from arcwise.storage.scratch import checkpoint, release
+from arcwise.operators.graph import Graph
+from arcwise.operators.messages import CachedArcs, Message, messages_fit_broadcast
+from arcwise.storage.scratch import measured_checkpoint, release
 
 ACTIVE = "_active"
-OWN = "_own"
 VERTEX_COUNT = "vertex_count"
 ACTIVE_COUNT = "active_count"
 
-# Supersteps between two checkpoints when nothing has to be decided after each of them.
-UNWATCHED_STRIDE = 5
-
-
-@dataclass(frozen=True)
-class Message:
-    """A `value` computed from an arc's source, and the aggregate that reduces it at the other end.
-
-    A null value sends nothing.
-    """
-
-    value: Column
-    reduce: Callable[[Column], Column]
-
 
 @dataclass(frozen=True)
 class VertexProgram:
@@ -54,7 +31,7 @@ class VertexProgram:
     Attributes:
         initial: The state columns and their start values, from the vertex's attributes.
         messages: What travels along each arc, from the state of its source. The reduced value
-            is a column of the same name; a sum, minimum or mean of no messages is null.
+            is a column of the same name, null if no message came.
         update: New values for state columns, from the old state and the reduced messages.
         active: A vertex's vote to go on, from its new state and `previous` values. The program
             stops when no vertex is active.
@@ -63,7 +40,6 @@ class VertexProgram:
         metrics: Aggregates over all vertices, of the new state and `previous` values.
         halt: Stops the program when it is true for a superstep's metrics.
         shared: Names of metrics whose last value `update` reads as a column.
-        value_bytes: A bound on any state value of variable size, which allows a broadcast.
     """
 
     initial: Mapping[str, Column]
@@ -75,191 +51,109 @@ class VertexProgram:
     metrics: Mapping[str, Column] = field(default_factory=dict)
     halt: Callable[[Mapping[str, Any]], bool] | None = None
     shared: Sequence[str] = ()
-    value_bytes: int | None = None
-
-    @property
-    def stops_itself(self) -> bool:
-        """Whether a vote or a metric decides when the program ends."""
-        return self.active is not None or self.halt is not None
 
 
-@dataclass(frozen=True)
+@dataclass
 class Superstep:
-    """The checkpointed `state` after `number` supersteps, and the metrics measured on it."""
+    """The `state` after `number` supersteps, and the metrics measured on it."""
 
     number: int
     state: DataFrame
     metrics: Mapping[str, Any]
     converged: bool
+    kept: bool = False
 
     @property
     def vertex_count(self) -> int:
         """The number of rows in `state`."""
         return self.metrics[VERTEX_COUNT]
 
+    def keep(self) -> Superstep:
+        """Keep this state readable after the next superstep, which would otherwise remove it."""
+        self.kept = True
+        return self
+
 
 def previous(name: str) -> Column:
     """In a vote or a metric, refer to the value that a state column had before the update."""
     return F.col(f"_previous_{name}")
 
 
-def aggregate_messages(graph: Graph, messages: Mapping[str, Message]) -> DataFrame:
-    """Send messages once along every arc, and return `id` and the reduced values.
-
-    A destination that receives nothing gets no row.
-    """
-    values = (message.value.alias(name) for name, message in messages.items())
-    senders = graph.vertices.select(F.col("id").alias("src"), *values)
-    senders = senders.dropna(how="all", subset=list(messages))
-    arcs = complete_arcs(graph.edges).select("src", "dst")
-    return (
-        lookup_join(arcs, senders, ["src"], table_rows=graph.ids.count)
-        .groupBy(F.col("dst").alias("id"))
-        .agg(*(message.reduce(F.col(name)).alias(name) for name, message in messages.items()))
-    )
-
-
 def pregel(graph: Graph, program: VertexProgram, max_iter: int | None = None) -> Superstep:
     """Run a program until it stops itself or has run `max_iter` supersteps.
 
-    The state that comes back also holds the vertices' other attributes.
+    Messages to an id that is no vertex are lost. The state that comes back also holds the
+    vertices' other attributes.
     """
-    with Pregel(graph) as runner:
-        last = runner.run(program, max_iter)
+    with CachedArcs(graph.edges) as arcs:
+        last = run_program(graph.vertices, arcs, program, max_iter)
     attributes = graph.vertices.drop(*program.initial)
     if attributes.columns == ["id"]:
         return last
     return replace(last, state=attributes.join(last.state, "id"))
 
 
-class Pregel:
-    """Runs vertex programs on one graph, whose arcs stay cached until the `with` block ends.
-
-    Messages to an id that is no vertex are lost.
-    """
-
-    def __init__(self, graph: Graph):
-        self.graph = graph
-        self._layouts: dict[str, tuple[DataFrame, KeySpread]] = {}
-        self._kept: list[Superstep] = []
-
-    def __enter__(self) -> Pregel:
-        return self
-
-    def __exit__(self, *_error: object) -> None:
-        for arcs, _ in self._layouts.values():
-            arcs.unpersist()
-        self._layouts.clear()
-
-    def run(self, program: VertexProgram, max_iter: int | None = None) -> Superstep:
-        """Return the last superstep of a program."""
-        if max_iter is None and not program.stops_itself:
-            raise ValueError("a program without a vote or a halt rule needs max_iter")
-        stride = 1 if program.stops_itself or program.shared else UNWATCHED_STRIDE
-        return deque(self.supersteps(program, max_iter, stride=stride), maxlen=1).pop()
-
-    def supersteps(
-        self, program: VertexProgram, max_iter: int | None = None, *, stride: int = 1
-    ) -> Iterator[Superstep]:
-        """Yield the start as superstep 0, then every `stride`-th superstep and the last one.
-
-        Each is a reliable checkpoint, so a lost executor costs at most one stride of work. A
-        state can be read only until the next one is yielded, unless it is passed to `keep`.
-        """
-        start = self.graph.vertices.select("id", *_named(program.initial))
-        save = _saver(program)
-        state, metrics = save(_transition(program, {}, program.initially_active)(start))
-        # The first state is kept: the cached arcs are rebuilt from it if an executor is lost.
-        step = self.keep(Superstep(0, state.drop(ACTIVE), metrics, metrics[ACTIVE_COUNT] == 0))
+def run_program(
+    vertices: DataFrame, arcs: CachedArcs, program: VertexProgram, max_iter: int | None = None
+) -> Superstep:
+    """Return the last of a program's `supersteps`."""
+    if max_iter is None and program.active is None and program.halt is None:
+        raise ValueError("a program without a vote or a halt rule needs max_iter")
+    return deque(supersteps(vertices, arcs, program, max_iter), maxlen=1).pop()
+
+
+def supersteps(
+    vertices: DataFrame, arcs: CachedArcs, program: VertexProgram, max_iter: int | None = None
+) -> Iterator[Superstep]:
+    """Yield the start as superstep 0, and then each superstep until the program or the cap ends."""
+    begin = _transition(program, {}, program.initially_active)
+    state, metrics = begin(vertices.select("id", *_named(program.initial)))
+    step = Superstep(0, state.drop(ACTIVE), metrics, metrics[ACTIVE_COUNT] == 0)
+    yield step
+    if step.converged or max_iter == 0:
+        return
+
+    send = arcs.sender(program.messages, state, step.vertex_count)
+    # A hash join is quicker, but only a sort-merge join can spill.
+    small = messages_fit_broadcast(program.messages, state, step.vertex_count)
+    strategy = "shuffle_hash" if small else "merge"
+    advance = _transition(program, program.update, program.active)
+    while not step.converged and step.number != max_iter:
+        senders = state.where(ACTIVE) if program.skip_inactive else state
+        outdated, informed = state, state.join(send(senders).hint(strategy), "id", "left")
+        for name in program.shared:
+            informed = informed.withColumn(name, _parameter(metrics[name]))
+        state, metrics = advance(informed)
+        if not step.kept:
+            release(outdated)
+        converged = metrics[ACTIVE_COUNT] == 0 or bool(program.halt and program.halt(metrics))
+        step = Superstep(step.number + 1, state.drop(ACTIVE), metrics, converged)
         yield step
-        if step.converged or max_iter == 0:
-            return
-
-        deliver = self.delivery(program, state, metrics[VERTEX_COUNT])
-        update = _transition(program, program.update, program.active)
-        while not step.converged and step.number != max_iter:
-            count = stride if max_iter is None else min(stride, max_iter - step.number)
-            outdated = advanced = state
-            for _ in range(count):
-                advanced = deliver(advanced)
-                for name in program.shared:
-                    advanced = advanced.withColumn(name, F.lit(metrics[name]))
-                advanced = update(advanced)
-            state, metrics = save(advanced)
-            if step not in self._kept:
-                release(outdated)
-            converged = metrics[ACTIVE_COUNT] == 0 or bool(program.halt and program.halt(metrics))
-            step = Superstep(step.number + count, state.drop(ACTIVE), metrics, converged)
-            yield step
-
-    def keep(self, step: Superstep) -> Superstep:
-        """Keep a superstep's state readable after later ones have been computed."""
-        self._kept.append(step)
-        return step
-
-    def delivery(
-        self, program: VertexProgram, start: DataFrame, vertex_count: int
-    ) -> Callable[[DataFrame], DataFrame]:
-        """Return the function that adds the reduced messages, as columns, to a state."""
-        small = fits_broadcast(start, vertex_count, program.value_bytes)
-        arcs, spread = self._layout(start, "_to" if small else "id")
-        own = F.col(OWN)
-        sends = own | F.col(ACTIVE) if program.skip_inactive else F.lit(True)
-        gathered = [
-            F.bool_or(own).alias(OWN),
-            *(F.max(F.when(own, F.col(name))).alias(name) for name in program.initial),
-            *(m.reduce(F.when(~own, m.value)).alias(name) for name, m in program.messages.items()),
-        ]
-        receiver = F.col("_to").alias("id")
-
-        def deliver(state: DataFrame) -> DataFrame:
-            if small:
-                sent = arcs.join(F.broadcast(state), "id")
-            else:
-                copies = spread.replicate(state).repartition(spread.partitions, *spread.columns)
-                sent = arcs.join(copies.hint("shuffle_hash"), spread.columns)
-            return sent.where(sends).groupBy(receiver).agg(*gathered).where(own)
-
-        return deliver
-
-    def _layout(self, start: DataFrame, key: str) -> tuple[DataFrame, KeySpread]:
-        """Cache the arcs from `id` to `_to`, with each vertex's own row, partitioned by `key`."""
-        if key not in self._layouts:
-            arcs = complete_arcs(self.graph.edges).selectExpr("src", "dst", "false")
-            arcs = arcs.union(start.selectExpr("id", "id", "true")).toDF("id", "_to", OWN)
-            spread = plan_spread(arcs, [key])
-            arcs = spread.split(arcs).repartition(spread.partitions, *spread.columns).persist()
-            self._layouts[key] = arcs, spread
-            # Only a filled cache tells the planner how it is partitioned.
-            arcs.write.format("noop").mode("append").save()
-        return self._layouts[key]
-
-
-def _named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
 
 
 def _transition(
     program: VertexProgram, update: Mapping[str, Column], vote: Column | None
-) -> Callable[[DataFrame], DataFrame]:
-    """Return the function that applies `update`, keeps the previous values and takes the vote."""
-    columns = [
+) -> Callable[[DataFrame], tuple[DataFrame, Mapping[str, Any]]]:
+    """Return the function that applies `update`, takes the vote, and saves and measures it all."""
+    new_and_old = [
         F.col("id"),
         *(update.get(name, F.col(name)).alias(name) for name in program.initial),
         *(F.col(name).alias(f"_previous_{name}") for name in program.initial),
     ]
     active = F.lit(True) if vote is None else vote.eqNullSafe(True)
-    return lambda state: state.select(*columns).withColumn(ACTIVE, active)
+    counts = {VERTEX_COUNT: F.count("*"), ACTIVE_COUNT: F.count_if(active)}
+    metrics = _named({**program.metrics, **counts})
+    saved = [*map(F.col, ("id", *program.initial)), active.alias(ACTIVE)]
+    return lambda state: measured_checkpoint(state.select(new_and_old), metrics, saved)
 
 
-def _saver(program: VertexProgram) -> Callable[[DataFrame], tuple[DataFrame, Mapping[str, Any]]]:
-    """Return the function that checkpoints a state and observes its metrics in the same pass."""
-    counts = {VERTEX_COUNT: F.count("*"), ACTIVE_COUNT: F.count_if(ACTIVE)}
-    metrics = _named({**program.metrics, **counts})
-    kept = [F.col(name) for name in ("id", *program.initial, ACTIVE)]
+def _named(columns: Mapping[str, Column]) -> list[Column]:
+    return [column.alias(name) for name, column in columns.items()]
 
-    def save(updated: DataFrame) -> tuple[DataFrame, Mapping[str, Any]]:
-        observation = Observation()
-        return checkpoint(updated.observe(observation, *metrics).select(*kept)), observation.get
 
-    return save
+def _parameter(value: float) -> Column:
+    """Return a constant that Spark passes to generated code instead of writing it into the code.
+
+    With a plain literal, each superstep would compile and warm up a new class.
+    """
+    return F.get(F.lit([value]), (F.col("id") % 1).cast("int"))

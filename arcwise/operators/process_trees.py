@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwise.operators.joins import lookup_join
-from arcwise.storage.scratch import checkpoint, release
+from arcwise.storage.scratch import measured_checkpoint, release
 
 TICK = ["run_id", "tick"]
 
@@ -110,20 +110,15 @@ def _jump_up(samples: DataFrame, keys: list[str]) -> DataFrame:
     processes = samples.dropDuplicates([*TICK, "pid"]).withColumn(
         "ancestor", F.when(_is_root(), F.col("pid")).otherwise(F.col("ppid"))
     )
-    saved, members = None, None
-    while True:
-        counts = Observation()
-        processes = processes.where(F.col("ancestor").isNotNull()).observe(
-            counts, F.count("*").alias("rows"), F.count_if(in_tree).alias("members")
-        )
-        outdated, saved = saved, checkpoint(processes)
-        if outdated is not None:
-            release(outdated)
-        if counts.get["members"] in (members, counts.get["rows"]):
-            break
-        members = counts.get["members"]
+    counts = [F.count("*").alias("rows"), F.count_if(in_tree).alias("members")]
+    saved, counted = measured_checkpoint(processes.dropna(subset="ancestor"), counts)
+    members_before = 0
+    while members_before < counted["members"] < counted["rows"]:
         above = saved.selectExpr(*TICK, "pid AS ancestor", "ancestor AS further")
-        jumped = lookup_join(saved, above, [*TICK, "ancestor"], table_rows=counts.get["rows"])
-        processes = jumped.drop("ancestor").withColumnRenamed("further", "ancestor")
+        jumped = lookup_join(saved, above, [*TICK, "ancestor"], table_rows=counted["rows"])
+        jumped = jumped.drop("ancestor").withColumnRenamed("further", "ancestor")
+        outdated, members_before = saved, counted["members"]
+        saved, counted = measured_checkpoint(jumped, counts)
+        release(outdated)
     sums = [F.count("*").alias("processes"), F.sum("rss_bytes").alias("rss_bytes")]
     return saved.where(in_tree).groupBy(*keys).agg(*sums, *_root_figures())

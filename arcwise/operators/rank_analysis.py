@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from itertools import combinations, islice, product
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from arcwise.functions.numbers import power_of_two_floor, zero_below
 from arcwise.operators import pagerank
 from arcwise.operators.graph import Graph, in_degrees
 from arcwise.operators.joins import stack
+from arcwise.operators.messages import CachedArcs
 from arcwise.operators.pagerank import NORMS, RankSettings
-from arcwise.operators.pregel import Pregel, Superstep
+from arcwise.operators.pregel import Superstep, supersteps
 from arcwise.operators.sizing import broadcast_if_small
 from arcwise.session import small_frame
 
@@ -73,9 +74,10 @@ def convergence_trace(graph: Graph, settings: RankSettings) -> DataFrame:
         "sink_sum": F.sum(F.when(F.col("out_degree") == 0, F.col("rank")).otherwise(0.0)),
     }
     program = pagerank.power_iteration(settings.reset, pagerank.uniform(graph))
-    with Pregel(pagerank.with_all_out_degrees(graph)) as runner:
-        steps = islice(runner.supersteps(replace(program, metrics=figures), settings.cap), 1, None)
-        rows = [(step.number, *(step.metrics[name] for name in figures)) for step in steps]
+    program = replace(program, metrics=figures)
+    with CachedArcs(graph.arcs) as arcs:
+        steps = supersteps(pagerank.all_out_degrees(graph), arcs, program, settings.cap)
+        rows = [(step.number, *map(step.metrics.get, figures)) for step in steps if step.number]
     return small_frame(
         graph.spark,
         rows,
@@ -95,11 +97,11 @@ def tolerance_sweep(
     program = replace(pagerank.power_iteration(reset, pagerank.uniform(graph)), metrics=norms)
     rules = list(product(NORMS, tolerances))
     stops: dict[tuple[str, float], Superstep] = {}
-    with Pregel(pagerank.with_all_out_degrees(graph)) as runner:
-        for last in runner.supersteps(program, cap):
+    with CachedArcs(graph.arcs) as arcs:
+        for last in supersteps(pagerank.all_out_degrees(graph), arcs, program, cap):
             for norm, tol in rules:
                 if last.number and last.metrics[norm] <= tol and (norm, tol) not in stops:
-                    stops[norm, tol] = runner.keep(last)
+                    stops[norm, tol] = last.keep()
 
     states = {step.number: step.state for step in [*stops.values(), last]}
     values = _one_column_each({f"after_{number}": state for number, state in states.items()})
@@ -139,19 +141,20 @@ def variant_shares(graph: Graph, settings: RankSettings, iterations: int) -> dic
 
     variants = ("fixed", "pregel", "probability")
     stops: dict[str, Superstep] = {}
-    with Pregel(pagerank.with_all_out_degrees(graph)) as runner:
-        for step in runner.supersteps(program):
+    with CachedArcs(pagerank.pagerank_edge_weights(graph)) as arcs:
+        for step in supersteps(pagerank.all_out_degrees(graph), arcs, program):
             for variant in variants:
                 if variant not in stops and (step.converged or has_stopped(variant, step)):
-                    stops[variant] = runner.keep(step)
+                    stops[variant] = step.keep()
             if len(stops) == len(variants):
                 break
-        stops["delta"] = runner.run(pagerank.delta_propagation(settings), settings.cap)
+        delta = pagerank.rank_by_gains(graph, arcs, settings).ranks
 
     voted = stops["pregel"]
     over_sources = {**voted.metrics, "rank_sum": voted.metrics["source_sum"]}
     stops["pregel"] = replace(voted, state=voted.state.where(sources), metrics=over_sources)
-    return {variant: pagerank.rescaled(step).ranks for variant, step in stops.items()}
+    shares = {variant: pagerank.rescaled(step).ranks for variant, step in stops.items()}
+    return {**shares, "delta": delta.withColumn("rank", F.col("rank") * pagerank.uniform(graph))}
 
 
 def ranking_distances(rankings: dict[str, DataFrame]) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from arcwise.operators import pagerank
 from arcwise.operators.graph import Graph
 from arcwise.operators.pagerank import DEFAULT_SETTINGS, ITERATION_LIMIT, Ranking
-from arcwise.operators.pregel import Pregel
 
 
 def pagerank_within(
@@ -36,9 +35,10 @@ def pagerank_within(
     # The true ranks are the same series applied to reset/N, so this much of a change can move
     # a rank by no more than `relative` times its true value.
     excess = F.greatest(pagerank.rank_change() - relative * reset * share, F.lit(0.0))
+    undelivered = 1 - damping * F.col("moving")
     program = replace(
         pagerank.power_iteration(reset, share, F.col(start) if start else None),
-        update={"rank": damping * F.col("inflow") + (1 - damping * F.col("moving")) * share},
+        update={"rank": damping * pagerank.received("inflow") + undelivered * share},
         metrics={
             "rank_sum": F.sum("rank"),
             "moving": F.sum(F.when(F.col("out_degree") > 0, F.col("rank")).otherwise(0.0)),
@@ -47,8 +47,8 @@ def pagerank_within(
         shared=["moving"],
         halt=lambda metrics: metrics["error"] <= absolute,
     )
-    with Pregel(pagerank.with_all_out_degrees(graph, [start] if start else [])) as runner:
-        return pagerank.rescaled(runner.run(program, ITERATION_LIMIT))
+    attributes = [start] if start else []
+    return pagerank.rescaled(pagerank.run_on_all(graph, program, ITERATION_LIMIT, *attributes))
 
 
 def leading_vertices(graph: Graph, count: int, relative: float, absolute: float) -> DataFrame:

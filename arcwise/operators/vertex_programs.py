@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from arcwise.operators.graph import Graph, both_directions, distinct_ties, rename_ends
 from arcwise.operators.joins import lookup_join
-from arcwise.operators.pregel import Message, Pregel, VertexProgram, pregel, previous
+from arcwise.operators.messages import CachedArcs, Message
+from arcwise.operators.pregel import VertexProgram, pregel, previous, run_program
 from arcwise.storage.scratch import scratch_table
 
 # How far labels spread before the vertices that share one are merged.
@@ -61,8 +62,8 @@ def nearest_origins(graph: Graph, is_origin: Column) -> Labelling:
         initially_active=F.col("hops").isNotNull(),
         skip_inactive=True,
     )
-    with Pregel(graph) as runner:
-        last = runner.run(program)
+    with CachedArcs(graph.arcs) as arcs:
+        last = run_program(graph.vertices, arcs, program)
     return Labelling(last.state, last.number)
 
 
@@ -118,16 +119,14 @@ def estimate_reach(graph: Graph, hops: int, precision: int = 9) -> DataFrame:
         raise ValueError(f"hops must be at least 1, not {hops}")
     itself = graph.vertices.selectExpr("id AS src", "id AS dst")
     within_one_hop = (
-        itself.union(graph.edges.select("src", "dst"))
+        itself.union(graph.arcs)
         .groupBy(F.col("dst").alias("id"))
         .agg(F.hll_sketch_agg("src", precision).alias("sketch"))
     )
-    # The union of no sketches is an empty one of another precision, which the flags allow.
     program = VertexProgram(
         initial={"sketch": F.col("sketch")},
-        messages={"heard": Message(F.col("sketch"), lambda sent: F.hll_union_agg(sent, True))},
-        update={"sketch": F.hll_union("sketch", "heard", True)},
-        value_bytes=2**precision + 64,
+        messages={"heard": Message(F.col("sketch"), F.hll_union_agg, 2**precision + 64)},
+        update={"sketch": F.coalesce(F.hll_union("sketch", "heard"), "sketch")},
     )
     sketches = pregel(Graph(within_one_hop, graph.edges), program, hops - 1).state
     return sketches.select("id", F.hll_sketch_estimate("sketch").alias("reach_estimate"))

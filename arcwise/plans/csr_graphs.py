@@ -137,12 +137,14 @@ def pagerank_top_approx(
 
 def csr_vertex_roles(spark: SparkSession, source: str) -> DataFrame:
     """List every declared vertex with its degrees, as isolated, sink, source or inner."""
-    return graphs.vertex_roles(arrays.graph_from_csr(read_csr(spark, source)))
+    csr = read_csr(spark, source)
+    vertices, _ = arrays.declared_vertices(csr.metadata)
+    return graphs.vertex_roles(vertices, arrays.csr_arc_ends(csr.indptr, csr.indices))
 
 
 def degree_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Show how out-, in- and total degrees are spread over all vertices."""
-    return graphs.degree_histogram(arrays.graph_from_csr(read_csr(spark, source)))
+    return graphs.degree_histogram(csr_vertex_roles(spark, source))
 
 
 def csr_validate(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:

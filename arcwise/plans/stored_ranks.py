@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import posixpath
-from itertools import islice
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arcwise.operators import pagerank
-from arcwise.operators.graph import ENDS, Graph, valid_subgraph
+from arcwise.operators.graph import Graph, valid_subgraph
+from arcwise.operators.messages import CachedArcs
 from arcwise.operators.pagerank import DEFAULT_SETTINGS
-from arcwise.operators.pregel import UNWATCHED_STRIDE, Pregel
+from arcwise.operators.pregel import supersteps
 from arcwise.operators.rank_bounds import pagerank_within
 from arcwise.plans.table_graphs import valid_member_graph
 from arcwise.sources.tables import SCHEMAS, read_table
@@ -26,7 +27,7 @@ def resumable_pagerank(
     iterations: int,
     *,
     reset: float = DEFAULT_SETTINGS.reset,
-    save_every: int = UNWATCHED_STRIDE,
+    save_every: int = 5,
     stop_after: int | None = None,
 ) -> DataFrame | None:
     """Rank for `iterations` in all, going on from the last complete save in `state_dir`.
@@ -40,7 +41,7 @@ def resumable_pagerank(
         "reset": reset,
         "iterations": iterations,
         "vertices": fingerprint(graph.vertices.select("id")),
-        "edges": fingerprint(graph.edges.select(*ENDS)),
+        "edges": fingerprint(graph.arcs),
     }
     saved = current_snapshot(graph.spark, state_dir)
     if saved and saved.details.get("job") != job:
@@ -49,27 +50,25 @@ def resumable_pagerank(
     if done == iterations:
         return saved.read("ranks")
 
-    share = pagerank.uniform(graph)
-    if saved:
-        start, graph = F.col("rank"), Graph(saved.read("values"), graph.edges)
-    else:
-        start, graph = share, pagerank.with_all_out_degrees(graph)
-    program = pagerank.power_iteration(reset, share, start)
-    goal = iterations if stop_after is None else min(iterations, stop_after)
-    ranks = None
-    with Pregel(graph) as runner:
-        steps = runner.supersteps(program, max(goal - done, 0), stride=save_every)
-        for step in islice(steps, 1 if job["vertices"][0] else 0, None):
-            reached = iterations if step.converged else done + step.number
-            with new_snapshot(graph.spark, state_dir) as snapshot:
-                snapshot.details.update(job=job, iteration=reached)
-                if reached < iterations:
-                    snapshot.write("values", step.state)
-                else:
-                    final = pagerank.rescaled(step).ranks
-                    count = F.lit(iterations).cast("long").alias("iterations")
-                    ranks = snapshot.write("ranks", final.select("id", "rank", count))
-    return ranks
+    vertices = saved.read("values") if saved else pagerank.all_out_degrees(graph)
+    start = F.col("rank") if saved else None
+    program = pagerank.power_iteration(reset, pagerank.uniform(graph), start)
+    goal = iterations if stop_after is None else min(iterations, max(stop_after, done))
+
+    def save(table: str, rows: DataFrame, iteration: int) -> DataFrame:
+        with new_snapshot(graph.spark, state_dir) as snapshot:
+            snapshot.details.update(job=job, iteration=iteration)
+            return snapshot.write(table, rows)
+
+    with CachedArcs(graph.arcs) as arcs:
+        for step in supersteps(vertices, arcs, program, goal - done):
+            reached = done + step.number
+            if done < reached < iterations and (reached % save_every == 0 or reached == goal):
+                save("values", step.state, reached)
+    if goal < iterations:
+        return None
+    ranking = replace(pagerank.rescaled(step), iterations=iterations)
+    return save("ranks", ranking.with_iterations("id", "rank"), iterations)
 
 
 def fingerprint(table: DataFrame) -> list[int]:
@@ -97,7 +96,7 @@ class RankedGraph:
         stored = self._deliveries()
         if delivery not in stored:
             with new_snapshot(self.spark, self._graph_dir) as snapshot:
-                snapshot.write("edges", edges.select(*ENDS))
+                snapshot.write("edges", edges.select("src", "dst"))
                 snapshot.details["deliveries"] = {**stored, delivery: snapshot.name}
 
     def edges(self) -> DataFrame:

@@ -11,7 +11,7 @@ from arcwise.operators import vertex_programs
 from arcwise.operators.csr import array_elements, graph_to_csr
 from arcwise.operators.graph import Graph
 from arcwise.operators.joins import side_by_side
-from arcwise.operators.pregel import Message, aggregate_messages
+from arcwise.operators.messages import Message, aggregate_messages
 from arcwise.operators.sketches import estimate_graph_size
 from arcwise.sources.graph_files import read_member_graph, write_csr
 from arcwise.sources.tables import read_table

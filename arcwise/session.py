@@ -14,8 +14,12 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Shuffled vertex ids barely compress, and trying doubles the time to cache the arcs.
+    # Shuffled vertex ids barely compress, so trying only slows the caching of the arcs.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Iterative jobs plan many like queries: keep their compiled code, and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
+from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from arcwise.session import is_local
 from arcwise.storage import files
@@ -44,6 +46,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured_checkpoint(
+    frame: DataFrame, metrics: Sequence[Column], columns: Sequence[Column] = ()
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint `frame`, or just `columns` of it, and take named aggregates in the same pass."""
+    observation = Observation()
+    observed = frame.observe(observation, *metrics)
+    return checkpoint(observed.select(*columns) if columns else observed), observation.get
+
+
 def release(checkpointed: DataFrame) -> None:
     """Remove the files behind a result of `checkpoint` that nothing will read again."""
     path = checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arcwise.operators.graph import arc_ends, total
+from arcwise.functions.numbers import total
+from arcwise.operators.graph import arc_ends
 from arcwise.sources.tables import read_table, stream_table
 from arcwise.streaming.maintained_table import MaintainedTable
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from arcwise.operators import csr as arrays
 from arcwise.operators.csr_checks import find_violations
-from arcwise.operators.graph import degree_summary, graph_from_tables, with_out_degree
+from arcwise.operators.graph import arc_ends, degree_summary, graph_from_tables, with_out_degree
 from arcwise.plans.table_graphs import graph_tables_load
 from arcwise.session import small_frame
 from arcwise.sources import graph_files
@@ -60,6 +60,14 @@ def test_decoding_any_arrays_equals_the_range_join(spark, offsets, targets):
     assert_same_rows(arrays.csr_to_edges(indptr, indices), expected)
 
 
+@pytest.mark.parametrize("indptr", [[2, 2, 5, 7], [-9, 3, 99], [0, 6, 4, 8], [20, 30]])
+def test_degrees_from_the_arrays_equal_those_of_the_decoded_arcs(spark, indptr):
+    csr = make_csr(spark, indptr, INDICES)
+    decoded = arc_ends(arrays.csr_to_edges(csr.indptr, csr.indices))
+    direct = arrays.csr_arc_ends(csr.indptr, csr.indices).fillna(0)
+    assert_same_rows(*(e.groupBy("id").sum("out_degree", "in_degree") for e in (direct, decoded)))
+
+
 def test_ranges_cross_blocks_without_a_single_partition(spark):
     indptr = spark.range(-5000, 9000).selectExpr("id AS pos", "id * 3 AS ptr")
     ranges = arrays.csr_ranges(indptr)

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from arcwise.operators.graph import Graph
-from arcwise.operators.pregel import Message, Pregel, VertexProgram, pregel, previous
+from arcwise.operators.messages import CachedArcs, Message
+from arcwise.operators.pregel import VertexProgram, pregel, previous, supersteps
+from arcwise.operators.sizing import BROADCAST_SETTING
 from arcwise.operators.vertex_programs import nearest_origins, weak_components
 from arcwise.storage.scratch import shared_folder
-from tests.support import assert_same_rows, make_graph, rows_of
+from tests.support import assert_same_rows, make_graph, physical_plan, rows_of, session_settings
 
 CHAIN = [(0, 1), (1, 2), (2, 3)]
 
@@ -62,20 +64,32 @@ def test_a_hub_with_a_third_of_the_arcs_at_each_end_loses_no_message(spark):
     assert_same_rows(last.state, arcs.groupBy("dst").agg(F.sum(F.col("src") + 1)))
 
 
+@pytest.mark.parametrize("budget, join", [("1000", "BroadcastHashJoin"), ("0", "ShuffledHashJoin")])
+def test_sending_never_shuffles_the_cached_arcs(spark, budget, join):
+    vertices = spark.range(4)
+    edges = spark.range(100_000).selectExpr("id % 1000 AS src", "id * 7 % 1000 AS dst")
+    with session_settings(spark, {BROADCAST_SETTING: budget}), CachedArcs(edges) as arcs:
+        send = arcs.sender({"heard": Message(F.col("id"), F.sum)}, vertices, 4)
+        above_join, below_join = physical_plan(send(vertices)).split(join)
+    assert "Exchange" not in below_join.split("InMemoryTableScan")[0]
+    assert ("Exchange" in above_join) == (join == "ShuffledHashJoin")
+
+
 def test_a_run_survives_the_loss_of_all_cached_data(spark):
-    with Pregel(make_graph(spark, range(4), CHAIN)) as runner:
-        for last in runner.supersteps(summing_program(), 3):
+    graph = make_graph(spark, range(4), CHAIN)
+    with CachedArcs(graph.edges) as arcs:
+        for last in supersteps(graph.vertices, arcs, summing_program(), 3):
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
     assert_same_rows(last.state, [(0, -1), (1, -1), (2, -1), (3, 1)])
 
 
-def test_a_run_leaves_only_its_first_and_last_checkpoint_and_no_cache(spark):
+def test_a_run_leaves_only_its_last_checkpoint_and_no_cache(spark):
     folder = Path(urlparse(shared_folder(spark)).path)
     checkpoints = set(folder.glob("rdd-*"))
     caches = set(spark.sparkContext._jsc.getPersistentRDDs())
     pregel(make_graph(spark, range(4), CHAIN), summing_program(active=F.lit(True)), max_iter=4)
-    assert len(set(folder.glob("rdd-*")) - checkpoints) == 2
+    assert len(set(folder.glob("rdd-*")) - checkpoints) == 1
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= caches
 
 
