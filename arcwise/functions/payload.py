@@ -21,7 +21,7 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Parsed as text, 12 and "12" would look alike. So the colon before a string value is first
 # copied into the string, where it marks the type; keys, which follow no colon, stay unmarked.
 STRING_BODY = r'((?:[^"\\]++|\\.)*+"?+)'
-UNMARKED_STRING = rf'(?:(:)[ \t\r\n]*+)?+"{STRING_BODY}'
+UNMARKED_STRING = rf'(?:(:)[ \t\r\n]*+"|"){STRING_BODY}'
 MARKED_STRING = rf'(?:(:)":|"){STRING_BODY}'
 
 # For each Spark type, how a parsed value that may be read as it begins.

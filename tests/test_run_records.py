@@ -2,12 +2,14 @@
 
 import csv
 import json
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from arcwise.functions.display import bytes_text, seconds_text
+from arcwise.functions.payload import VALUE_PATTERNS, parse_payload, typed_value, value_text
 from arcwise.operators.process_trees import process_tree_rss
 from arcwise.operators.run_records import payload_states
 from arcwise.plans import runs
@@ -51,6 +53,40 @@ def test_only_one_whole_json_object_is_a_payload(spark):
     }
 
 
+def random_payload_text(dice: random.Random) -> str:
+    """Make up a payload, and damage every second one by a character."""
+    scalars = [0, -12, 2.5, 1e21, True, None, "", ":", "7", "true", 'a": "b', "\\", "é\n"]
+    values = [*scalars, [dice.choice(scalars), ":"], {":": dice.choice(scalars), "b": "x"}]
+    fields = {dice.choice(["a", "b", ":", '"']): dice.choice(values) for _ in range(4)}
+    text = json.dumps(fields, separators=dice.choice([(",", ":"), (" , ", " : ")]))
+    place = dice.randrange(len(text) + 1)
+    damaged = text[:place] + dice.choice('"{}[],: \\') + text[place + dice.randrange(2) :]
+    return dice.choice([text, damaged])
+
+
+def test_random_payloads_are_read_like_the_json_module_reads_them(spark):
+    dice = random.Random(11)
+    lines = [(f"RESULT_JSON={random_payload_text(dice)}",) for _ in range(4000)]
+    payload = parse_payload(F.col("line"))
+    typed = (typed_value(payload["a"], data_type) for data_type in VALUE_PATTERNS)
+    found = small_frame(spark, lines, "line string").select(
+        "line", F.map_keys(payload), value_text(payload["a"]), *typed
+    )
+    for line, keys, text, integer, number, flag, string in rows_of(found):
+        try:
+            fields = json.loads(line.removeprefix("RESULT_JSON="))
+        except json.JSONDecodeError:
+            assert keys is None, line
+            continue
+        value = fields.get("a")
+        assert keys == list(fields), line
+        assert integer == (value if type(value) is int else None), line
+        assert number == (value if type(value) in (int, float) else None), line
+        assert flag == (value if type(value) is bool else None), line
+        assert string == (value if type(value) is str else None), line
+        assert type(value) not in (list, dict) or json.loads(text) == value, line
+
+
 def test_sizes_take_the_first_unit_that_fits(spark):
     texts = {
         0: "0.00 B",
