@@ -17,7 +17,7 @@ from arcwise.plans.reports import COMPARISON_TITLES, publish_comparison
 from arcwise.session import build_session
 from arcwise.sources.graph_files import export_csr, read_csr
 from arcwise.sources.result_files import read_runs_csv
-from arcwise.storage.snapshots import current_snapshot, new_snapshot, read_output
+from arcwise.storage.snapshots import current_snapshot, read_output
 
 HEAP_SETTINGS = ("spark.driver.memory", "spark.executor.memory")
 SOURCE_HELP = "a folder of CSR tables, or a .duckdb or .db file"
@@ -35,20 +35,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def engine(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run one engine and print its result line."""
-    run = run_engine(spark, args.name, _workload(args))
-    if args.output and run.ranking:
-        with new_snapshot(spark, args.output) as snapshot:
-            snapshot.details.update(run.payload)
-            snapshot.write("ranks", run.ranking.ranks)
-            if run.weighted_edges is not None:
-                snapshot.write("edges", run.weighted_edges)
+    run_engine(spark, args.name, _workload(args), args.output)
     return 0
 
 
 def batch(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run engines in turn and write a record for each; fail if any engine does."""
-    isolation = Isolation(args.heap, args.sample_interval, dict(args.conf)) if args.isolate else None
-    ended = run_batch(spark, _workload(args), args.engine, args.output, isolation)
+    apart = Isolation(args.heap, args.sample_interval, dict(args.conf)) if args.isolate else None
+    ended = run_batch(spark, _workload(args), args.engine, args.output, apart)
     summary = with_summary_text(ended.runs).orderBy("run_id")
     summary.select("engine", "status", "peak_rss_human", "total_text").show(truncate=False)
     print(f"Records are in {ended.csv_path}")

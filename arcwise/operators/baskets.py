@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arcwise.functions.numbers import total
-from arcwise.operators.graph import ENDS, both_directions, degrees
+from arcwise.operators.graph import ENDS, both_directions, degrees, look_up_ends
 from arcwise.operators.joins import lookup_join
 from arcwise.operators.messages import CachedArcs, Message, Sender
 from arcwise.operators.pagerank import Ranking, RankSettings, rank_by_vote
@@ -98,9 +98,7 @@ class _Classes:
 
     def uncovered(self, ties: DataFrame) -> DataFrame:
         """Drop the ties that a large basket makes as well."""
-        for end in ENDS:
-            classes = self.members.toDF(end, f"{end}_class")
-            ties = lookup_join(ties, classes, [end], "left", table_rows=self.size)
+        ties = look_up_ends(ties, self.members, self.size, "left")
         links = self.links.toDF("src_class", "dst_class")
         # An item outside all large baskets stands for itself; no class has its name.
         ties = ties.withColumns({f"{end}_class": F.coalesce(f"{end}_class", end) for end in ENDS})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arcwise.functions.numbers import total
 from arcwise.operators.joins import lookup_join, side_by_side, stack
-from arcwise.operators.sizing import Extent, fits_broadcast, measure_extent
+from arcwise.operators.sizing import Extent, measure_extent
 from arcwise.storage.scratch import scratch_table
 
 ENDS = ("src", "dst")
@@ -71,6 +71,11 @@ def graph_from_tables(vertices: DataFrame, edges: DataFrame, directed: bool | No
     return Graph(_with_long_keys(vertices, ["id"]), _with_long_keys(edges, ENDS), directed)
 
 
+def graph_from_edges(edges: DataFrame, directed: bool | None = True) -> Graph:
+    """Make a graph of an edge table alone: its vertices are the ends of its arcs."""
+    return Graph(degrees(edges).select("id"), edges, directed)
+
+
 def _with_long_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     missing = [key for key in keys if key not in table.columns]
     if missing:
@@ -94,30 +99,39 @@ def distinct_ties(edges: DataFrame) -> DataFrame:
     return pairs.select(F.least(*ENDS).alias("src"), F.greatest(*ENDS).alias("dst")).distinct()
 
 
-def valid_subgraph(graph: Graph) -> Graph:
+def look_up_ends(edges: DataFrame, table: DataFrame, table_rows: int, how: str) -> DataFrame:
+    """Join both ends of the arcs to the unique `id` of a table, as `lookup_join` does.
+
+    Each other column `x` of the table arrives as `src_x` and `dst_x`.
+    """
+    joined = edges
+    for end in ENDS:
+        at_end = table.toDF(*(end if name == "id" else f"{end}_{name}" for name in table.columns))
+        joined = lookup_join(joined, at_end, [end], how, table_rows=table_rows, keys_from=edges)
+    return joined
+
+
+def valid_subgraph(graph: Graph, *, read_once: bool = False) -> Graph:
     """Drop the arcs with an end that is null or no vertex.
 
-    Ids without gaps, as in a CSR graph, make this a range filter in the scan. Otherwise it takes
-    two joins, whose result is stored if they have to shuffle, as most callers read it again.
+    Ids without gaps, as in a CSR graph, make this a range filter in the scan. Other ids take two
+    joins, whose result is stored unless the caller is going to `read_once`.
     """
-    ids, edges, known = graph.ids, complete_arcs(graph.edges), graph.vertices.select("id")
+    ids, edges = graph.ids, complete_arcs(graph.edges)
     if ids.gap_free:
         src_known, dst_known = (F.col(end).between(ids.low, ids.high) for end in ENDS)
         return graph.with_edges(edges.where(src_known & dst_known))
-    for end in ENDS:
-        edges = lookup_join(edges, known.toDF(end), [end], "semi", table_rows=ids.count)
-    edges = edges.select(graph.edges.columns)
-    return graph.with_edges(edges if fits_broadcast(known, ids.count) else scratch_table(edges))
+    valid = look_up_ends(edges, graph.vertices.select("id"), ids.count, "semi")
+    valid = valid.select(edges.columns)
+    return graph.with_edges(valid if read_once else scratch_table(valid))
 
 
 def mark_unusable_arcs(graph: Graph) -> DataFrame:
     """Return all edge rows with a `reason`: 'null_end', 'unknown_end', or null for a valid arc."""
-    edges = graph.edges
-    for end in ENDS:
-        known = graph.vertices.select(F.col("id").alias(end), F.lit(True).alias(f"_{end}_known"))
-        edges = lookup_join(edges, known, [end], "left", table_rows=graph.ids.count)
+    known = graph.vertices.select("id", F.lit(True).alias("known"))
+    edges = look_up_ends(graph.edges, known, graph.ids.count, "left")
     reason = F.when(F.isnull("src") | F.isnull("dst"), "null_end").when(
-        F.isnull("_src_known") | F.isnull("_dst_known"), "unknown_end"
+        F.isnull("src_known") | F.isnull("dst_known"), "unknown_end"
     )
     return edges.select(*graph.edges.columns, reason.alias("reason"))
 
@@ -127,11 +141,8 @@ def rename_ends(edges: DataFrame, names: DataFrame, name_count: int) -> DataFram
 
     An arc with an end that `names` lacks is dropped.
     """
-    edges = complete_arcs(edges).select(*ENDS)
-    for end in ENDS:
-        named = lookup_join(edges, names.toDF(end, "_name"), [end], table_rows=name_count)
-        edges = named.withColumn(end, F.col("_name")).select(*ENDS)
-    return edges
+    named = look_up_ends(complete_arcs(edges), names.toDF("id", "name"), name_count, "inner")
+    return named.selectExpr("src_name AS src", "dst_name AS dst")
 
 
 def out_degrees(edges: DataFrame) -> DataFrame:

@@ -87,16 +87,18 @@ def lookup_join(
     how: str = "inner",
     *,
     table_rows: int | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to a `table` with one row per key, as an inner, left, semi or anti join.
 
     The table is measured, unless the caller knows a bound in `table_rows`, and broadcast if it
-    fits. Otherwise both sides are shuffled, with the hot keys of `rows` salted.
+    fits. Otherwise both sides are shuffled, with the hot keys of `rows` salted. `keys_from` is a
+    cheaper frame to find those keys in.
     """
     small = measures_small(table) if table_rows is None else fits_broadcast(table, table_rows)
     if small:
         return rows.join(F.broadcast(table), list(keys), how)
-    spread = plan_spread(rows, keys)
+    spread = plan_spread(rows if keys_from is None else keys_from, keys)
     return spread.split(rows).join(spread.replicate(table), spread.columns, how).drop(SALT)
 
 

@@ -39,7 +39,9 @@ def aggregate_messages(graph: Graph, messages: Mapping[str, Message]) -> DataFra
     return sent.groupBy(F.col("dst").alias("id")).agg(*_reduced(messages))
 
 
-def messages_fit_broadcast(messages: Mapping[str, Message], vertices: DataFrame, count: int) -> bool:
+def messages_fit_broadcast(
+    messages: Mapping[str, Message], vertices: DataFrame, count: int
+) -> bool:
     """Tell whether the messages of `count` rows like `vertices` are certain to fit a broadcast."""
     bounds = [message.max_bytes for message in messages.values()]
     value_bytes = None if None in bounds else max(bounds)

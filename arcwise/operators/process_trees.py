@@ -29,15 +29,18 @@ def process_tree_rss(
     nothing. `root_bytes` and `sampled_at` are the root's own. Repeated samples count once.
     The columns of `runs` named in `keep` are passed along.
     """
-    roots = runs.select("run_id", "root_pid", *keep)
-    rooted = lookup_join(samples, roots, ["run_id"]).fillna({"rss_bytes": 0})
+    roots, keys = runs.select("run_id", "root_pid", *keep), [*TICK, *keep]
+
+    def with_roots(part: DataFrame) -> DataFrame:
+        return lookup_join(part, roots, ["run_id"], keys_from=samples).fillna({"rss_bytes": 0})
+
     crowded = samples.groupBy(*TICK).count().where(F.col("count") > small_tick).select(*TICK)
-    crowded_count = crowded.count()
-    keys = [*TICK, *keep]
-    if crowded_count == 0:
-        return _walk_down(rooted, keys)
+    crowded, counted = measured_checkpoint(crowded, [F.count("*").alias("ticks")])
+    if counted["ticks"] == 0:
+        release(crowded)
+        return _walk_down(with_roots(samples), keys)
     small, large = (
-        lookup_join(rooted, crowded, TICK, how, table_rows=crowded_count)
+        with_roots(lookup_join(samples, crowded, TICK, how, table_rows=counted["ticks"]))
         for how in ("anti", "semi")
     )
     return _walk_down(small, keys).unionByName(_jump_up(large, keys))

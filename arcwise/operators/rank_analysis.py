@@ -46,7 +46,7 @@ def top_vertices(graph: Graph, ranks: DataFrame, count: int) -> DataFrame:
 
 
 def rank_by_degree_band(graph: Graph, ranks: DataFrame) -> DataFrame:
-    """Sum vertices, in-arcs and rank in bands of in-degree that start at 0, 1, 2, 4, 8 and so on."""
+    """Sum vertices, in-arcs and rank in bands of in-degree that start at 0, 1, 2, 4 and so on."""
     return (
         with_in_degree(graph, ranks)
         .groupBy(power_of_two_floor(F.col("in_degree")).alias("degree_from"))
@@ -86,9 +86,7 @@ def convergence_trace(graph: Graph, settings: RankSettings) -> DataFrame:
     )
 
 
-def tolerance_sweep(
-    graph: Graph, tolerances: Sequence[float], cap: int, reset: float
-) -> DataFrame:
+def tolerance_sweep(graph: Graph, tolerances: Sequence[float], cap: int, reset: float) -> DataFrame:
     """For each norm and tolerance, find when it stops and how far that is from iteration `cap`.
 
     Stop rules do not change the values, so one run of `cap` iterations answers for all of them.

@@ -155,7 +155,7 @@ def sufficient_heaps(runs: DataFrame) -> DataFrame:
 
 
 def phase_breakdown(runs: DataFrame) -> DataFrame:
-    """Sum the `<phase>_seconds` of each engine, and give each phase's share of the engine's time."""
+    """Sum the `<phase>_seconds` of each engine, and give each phase's share of its time."""
     phases = [F.col(f"{phase}_seconds").alias(phase) for phase in PHASES]
     engine_seconds = F.sum("sum_seconds").over(Window.partitionBy("engine"))
     return (

@@ -66,6 +66,6 @@ def frequent_targets(indices: DataFrame, share: float) -> DataFrame:
         indices.where(f"target IN ({listed})")
         .groupBy("target")
         .agg(F.count("*").alias("arcs_estimate"))
-        .where(F.col("arcs_estimate") >= share * total_arcs)
+        .where(F.col("arcs_estimate") / total_arcs >= share)
         .withColumn("total_arcs", F.lit(total_arcs).cast("long"))
     )

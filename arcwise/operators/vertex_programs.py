@@ -109,7 +109,7 @@ def weak_components(graph: Graph) -> Labelling:
     return Labelling(members.drop("label"), sum(level.number for level in levels))
 
 
-def estimate_reach(graph: Graph, hops: int, precision: int = 9) -> DataFrame:
+def estimate_reach(graph: Graph, hops: int, precision: int = 10) -> DataFrame:
     """Estimate how many vertices, itself included, have a path of at most `hops` arcs to each one.
 
     Exact sets would grow to N ids per vertex. Vertices instead pass on HyperLogLog sketches of

@@ -1,7 +1,8 @@
 """Jobs on a graph stored as CSR arrays: convert it, check it, profile it and rank it.
 
 `source` is a folder with `graph_metadata`, `csr_indptr` and `csr_indices`, or a database file.
-A job that writes takes an `output_dir`, and uses scratch space without one.
+Exported tables are kept in `export_dir`, or go to scratch space without one. A ranking job also
+stores its result if it is given an `output_dir`; see `EngineRun.save`.
 """
 
 from __future__ import annotations
@@ -9,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from arcwise.operators import csr as arrays
 from arcwise.operators import graph as graphs
@@ -19,7 +19,7 @@ from arcwise.operators.pagerank import DEFAULT_SETTINGS, RankSettings
 from arcwise.operators.rank_bounds import leading_vertices
 from arcwise.plans.engines import Workload, run_engine
 from arcwise.session import small_frame
-from arcwise.sources.graph_files import export_csr, read_csr
+from arcwise.sources.graph_files import export_csr, read_csr, read_csr_part
 from arcwise.storage.snapshots import new_snapshot
 
 DECLARED_FIELDS = {"n_nodes": "long", "n_edges": "long", "directed": "boolean"}
@@ -27,18 +27,18 @@ DECLARED_FIELDS = {"n_nodes": "long", "n_edges": "long", "directed": "boolean"}
 
 def read_graph_metadata(spark: SparkSession, source: str) -> DataFrame:
     """Return the graph's declared `n_nodes`, `n_edges` and `directed` as one row."""
-    return arrays.summarize_metadata(read_csr(spark, source).metadata)
+    return arrays.summarize_metadata(read_csr_part(spark, source, "metadata"))
 
 
 def csr_vertices(spark: SparkSession, source: str) -> DataFrame:
     """List every vertex id that the metadata declares, isolated ones included."""
-    vertices, _ = arrays.declared_vertices(read_csr(spark, source).metadata)
+    vertices, _ = arrays.declared_vertices(read_csr_part(spark, source, "metadata"))
     return vertices
 
 
 def csr_ranges(spark: SparkSession, source: str) -> DataFrame:
     """Give each vertex (`src`) the range of positions that holds its neighbours."""
-    return arrays.csr_ranges(read_csr(spark, source).indptr)
+    return arrays.csr_ranges(read_csr_part(spark, source, "indptr"))
 
 
 def csr_edges(spark: SparkSession, source: str) -> DataFrame:
@@ -48,18 +48,18 @@ def csr_edges(spark: SparkSession, source: str) -> DataFrame:
 
 
 def csr_export_tables(
-    spark: SparkSession, source: str, *, output_dir: str | None = None
+    spark: SparkSession, source: str, *, export_dir: str | None = None
 ) -> DataFrame:
     """Export vertex and edge tables with a manifest, and return the edges as read back."""
-    graph, _ = export_csr(read_csr(spark, source), output_dir)
+    graph, _ = export_csr(read_csr(spark, source), export_dir)
     return graph.edges
 
 
 def graph_load_profile(
-    spark: SparkSession, source: str, *, output_dir: str | None = None
+    spark: SparkSession, source: str, *, export_dir: str | None = None
 ) -> DataFrame:
     """Export and load the graph, and return its declared size beside the measured one."""
-    payload = run_engine(spark, "load", Workload(source, export_dir=output_dir)).payload
+    payload = run_engine(spark, "load", Workload(source, export_dir=export_dir)).payload
     return _payload_row(spark, payload, "vertex_count", "edge_count", "degree_count", "degree_sum")
 
 
@@ -68,10 +68,11 @@ def csr_pagerank_pregel(
     source: str,
     *,
     settings: RankSettings = DEFAULT_SETTINGS,
+    export_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the graph, and rank the sources of its arcs until they all vote to stop."""
-    run = run_engine(spark, "pregel", Workload(source, settings, export_dir=output_dir))
+    run = run_engine(spark, "pregel", Workload(source, settings, export_dir=export_dir), output_dir)
     return run.ranking.with_iterations("id", "rank")
 
 
@@ -81,11 +82,12 @@ def csr_pagerank_delta(
     *,
     reset: float = DEFAULT_SETTINGS.reset,
     tol: float = DEFAULT_SETTINGS.tol,
+    export_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the graph, and rank all its vertices by passing on only changes above `tol`."""
-    workload = Workload(source, RankSettings(reset, tol), export_dir=output_dir)
-    return run_engine(spark, "delta", workload).ranking.with_iterations("id", "rank")
+    workload = Workload(source, RankSettings(reset, tol), export_dir=export_dir)
+    return run_engine(spark, "delta", workload, output_dir).ranking.with_iterations("id", "rank")
 
 
 def csr_pagerank_fixed(
@@ -94,18 +96,23 @@ def csr_pagerank_fixed(
     *,
     reset: float = DEFAULT_SETTINGS.reset,
     iterations: int = 10,
+    export_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the graph, and rank all its vertices for a fixed number of iterations."""
-    workload = Workload(source, RankSettings(reset, max_iter=iterations), export_dir=output_dir)
-    return run_engine(spark, "delta", workload).ranking.ranks.select("id", "rank")
+    workload = Workload(source, RankSettings(reset, max_iter=iterations), export_dir=export_dir)
+    return run_engine(spark, "delta", workload, output_dir).ranking.ranks.select("id", "rank")
 
 
 def csr_pagerank_probability(
-    spark: SparkSession, source: str, *, settings: RankSettings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    source: str,
+    *,
+    settings: RankSettings = DEFAULT_SETTINGS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rank all vertices straight from the arrays, with scores that sum to 1."""
-    run = run_engine(spark, "native", Workload(source, settings))
+    run = run_engine(spark, "native", Workload(source, settings), output_dir)
     return run.ranking.with_iterations("id", "rank")
 
 
@@ -164,16 +171,15 @@ def degree_quantiles_approx(
     spark: SparkSession, source: str, *, quantiles: Sequence[float] = (0.5, 0.9, 0.99, 0.999)
 ) -> DataFrame:
     """Estimate percentiles of range widths ('out') and of arcs per target ('in'), undecoded."""
-    csr = read_csr(spark, source)
-    widths = arrays.csr_ranges(csr.indptr).selectExpr("'out'", "stop_idx - start_idx")
-    arrivals = csr.indices.groupBy("target").count().select(F.lit("in"), "count")
-    degrees = widths.union(arrivals).toDF("direction", "degree")
+    widths = csr_ranges(spark, source).selectExpr("'out'", "stop_idx - start_idx")
+    arrivals = read_csr_part(spark, source, "indices").groupBy("target").count()
+    degrees = widths.union(arrivals.selectExpr("'in'", "count")).toDF("direction", "degree")
     return sketches.estimate_quantiles(degrees, "direction", "degree", quantiles, "vertices")
 
 
 def hub_targets_approx(spark: SparkSession, source: str, *, share: float = 0.001) -> DataFrame:
     """Find the targets that receive at least `share` of all arcs."""
-    return sketches.frequent_targets(read_csr(spark, source).indices, share)
+    return sketches.frequent_targets(read_csr_part(spark, source, "indices"), share)
 
 
 def _payload_row(spark: SparkSession, payload: dict, *counts: str) -> DataFrame:

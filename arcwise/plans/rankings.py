@@ -51,7 +51,7 @@ def pagerank_undirected(
     spark: SparkSession, data_dir: str, *, settings: RankSettings = SETTLED_NORM
 ) -> DataFrame:
     """Rank members by their ties, each counting once in both directions however it is stored."""
-    graph = valid_member_graph(spark, data_dir)
+    graph = valid_member_graph(spark, data_dir, read_once=True)
     ties = scratch_table(distinct_ties(graph.edges))
     ranking = pagerank.pagerank_probability(graph.with_edges(both_directions(ties)), settings)
     return ranking.with_iterations("id", F.col("out_degree").alias("neighbors"), "rank")

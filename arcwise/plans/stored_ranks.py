@@ -15,6 +15,7 @@ from arcwise.operators.pagerank import DEFAULT_SETTINGS
 from arcwise.operators.pregel import supersteps
 from arcwise.operators.rank_bounds import pagerank_within
 from arcwise.plans.table_graphs import valid_member_graph
+from arcwise.sources.graph_files import read_member_graph
 from arcwise.sources.tables import SCHEMAS, read_table
 from arcwise.storage.keyed_table import KeyedTable
 from arcwise.storage.scratch import scratch_folder
@@ -112,7 +113,8 @@ class RankedGraph:
     def refresh(self, vertices: DataFrame, max_error: float) -> None:
         """Rank the stored arcs to a summed error of `max_error`, and merge the ranks by id.
 
-        The iteration starts from the stored ranks. Nothing is done if no arcs came since those.
+        `vertices` must include both ends of every stored arc. The iteration starts from the stored
+        ranks, and nothing is done if no arcs came since those.
         """
         load = len(self._deliveries())
         if self._ranks.has_load(load):
@@ -120,7 +122,8 @@ class RankedGraph:
         earlier = self.ranks().selectExpr("id", "rank AS old_rank")
         known = vertices.select("id").join(earlier, "id", "left")
         (mass,) = known.agg(F.sum("old_rank")).first()
-        graph = Graph(known.withColumn("start", F.col("old_rank") / (mass or 1)), self.edges())
+        start = F.coalesce("old_rank", F.lit(0.0)) / (mass or 1)
+        graph = Graph(known.withColumn("start", start), self.edges())
         ranking = pagerank_within(graph, max_error, start="start" if mass else None)
         self._ranks.upsert(ranking.ranks.join(earlier, "id", "left"), load)
 
@@ -157,9 +160,9 @@ def pagerank_refresh(
     `delivery` names this set of new arcs: run again under the same name, they are not added twice.
     """
     store = RankedGraph(spark, output_dir or scratch_folder(spark, "ranks"))
-    graph = valid_member_graph(spark, data_dir)
-    arrivals = valid_subgraph(graph.with_edges(read_table(spark, data_dir, "new_edges")))
-    for name, edges in (("graph_edges", graph.edges), (delivery, arrivals.edges)):
-        store.add_arcs(name, edges)
+    graph = read_member_graph(spark, data_dir)
+    arrivals = graph.with_edges(read_table(spark, data_dir, "new_edges"))
+    for name, part in (("graph_edges", graph), (delivery, arrivals)):
+        store.add_arcs(name, valid_subgraph(part, read_once=True).edges)
         store.refresh(graph.vertices, max_error)
     return store.ranks()

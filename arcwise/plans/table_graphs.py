@@ -15,12 +15,13 @@ from arcwise.operators.messages import Message, aggregate_messages
 from arcwise.operators.sketches import estimate_graph_size
 from arcwise.sources.graph_files import read_member_graph, write_csr
 from arcwise.sources.tables import read_table
+from arcwise.storage.scratch import scratch_table
 from arcwise.storage.snapshots import new_snapshot
 
 
-def valid_member_graph(spark: SparkSession, data_dir: str) -> Graph:
+def valid_member_graph(spark: SparkSession, data_dir: str, *, read_once: bool = False) -> Graph:
     """Read the two tables, and keep the arcs that have a vertex at both ends."""
-    return graphs.valid_subgraph(read_member_graph(spark, data_dir))
+    return graphs.valid_subgraph(read_member_graph(spark, data_dir), read_once=read_once)
 
 
 def graph_tables_load(
@@ -32,7 +33,7 @@ def graph_tables_load(
     or unknown end, each with its reason.
     """
     graph = read_member_graph(spark, data_dir)
-    marked, reason = graphs.mark_unusable_arcs(graph), F.col("reason")
+    marked, reason = scratch_table(graphs.mark_unusable_arcs(graph)), F.col("reason")
     with new_snapshot(spark, output_dir) as snapshot:
         vertices = snapshot.write("vertices", graph.vertices)
         edges = snapshot.write("edges", marked.where(reason.isNull()).drop("reason"))
@@ -62,7 +63,8 @@ def degree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_degree_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the vertices as the message-passing PageRank sees them: sources with out-degrees."""
-    return graphs.out_degrees(read_table(spark, data_dir, "graph_edges"))
+    graph = graphs.graph_from_edges(read_table(spark, data_dir, "graph_edges"))
+    return graphs.with_out_degree(graph).vertices
 
 
 def graph_symmetry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +87,7 @@ def neighbor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send each member's post count along their arcs, and summarise what each one receives."""
     reducers = {"messages": F.count, "posts_sum": F.sum, "posts_max": F.max, "posts_mean": F.avg}
     messages = {name: Message(F.col("posts"), reduce) for name, reduce in reducers.items()}
-    return aggregate_messages(valid_member_graph(spark, data_dir), messages)
+    return aggregate_messages(valid_member_graph(spark, data_dir, read_once=True), messages)
 
 
 def smoothed_activity(spark: SparkSession, data_dir: str, *, iterations: int = 5) -> DataFrame:
@@ -104,7 +106,8 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each member's nearest verified member, and print the number of supersteps it took."""
-    nearest = vertex_programs.nearest_origins(valid_member_graph(spark, data_dir), F.col("verified"))
+    graph = valid_member_graph(spark, data_dir)
+    nearest = vertex_programs.nearest_origins(graph, F.col("verified"))
     print(result_line({"iterations": nearest.iterations}))
     return nearest.vertices
 

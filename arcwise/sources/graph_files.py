@@ -13,7 +13,7 @@ from arcwise.sources.csr_database import read_csr_database
 from arcwise.sources.tables import read_table, table_path
 from arcwise.storage.snapshots import current_snapshot, new_snapshot
 
-CSR_TABLES = ("graph_metadata", "csr_indptr", "csr_indices")
+CSR_TABLES = {"metadata": "graph_metadata", "indptr": "csr_indptr", "indices": "csr_indices"}
 DATABASE_SUFFIXES = (".duckdb", ".db")
 
 
@@ -36,15 +36,21 @@ def read_csr(
     """
     if source.endswith(DATABASE_SUFFIXES):
         return read_csr_database(spark, source, prefix, memory_limit)
+    return Csr(*(read_csr_part(spark, source, part) for part in CSR_TABLES))
+
+
+def read_csr_part(spark: SparkSession, source: str, part: str) -> DataFrame:
+    """Read just the 'metadata', 'indptr' or 'indices' of a source of `read_csr`."""
+    if source.endswith(DATABASE_SUFFIXES):
+        return getattr(read_csr_database(spark, source), part)
     snapshot = current_snapshot(spark, source)
-    folder = snapshot.path("") if snapshot else source
-    return Csr(*(read_table(spark, folder, name) for name in CSR_TABLES))
+    return read_table(spark, snapshot.path("") if snapshot else source, CSR_TABLES[part])
 
 
 def write_csr(csr: Csr, mapping: DataFrame, target: str | None) -> tuple[Csr, DataFrame]:
     """Replace the arrays and the id mapping in `target`, and return both as read back."""
     with new_snapshot(mapping.sparkSession, target) as snapshot:
-        tables = map(snapshot.write, CSR_TABLES, (csr.metadata, csr.indptr, csr.indices))
+        tables = (snapshot.write(name, getattr(csr, part)) for part, name in CSR_TABLES.items())
         return Csr(*tables), snapshot.write("csr_mapping", mapping)
 
 

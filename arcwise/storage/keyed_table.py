@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from arcwise.operators.sizing import broadcast_if_small
-from arcwise.storage import files
-from arcwise.storage.snapshots import current_snapshot, new_snapshot
+from arcwise.storage.scratch import checkpoint, release
+from arcwise.storage.snapshots import Snapshot, current_snapshot, discard, new_snapshot
 
 MIN_LAYERS_TO_FOLD = 4
 
@@ -37,7 +37,7 @@ class KeyedTable:
         stored = current_snapshot(spark, root)
         self._layers: dict[str, int] = stored.details["layers"] if stored else {}
         self._last_load: int | None = stored.details["last_load"] if stored else None
-        self._written_here: set[str] = set()
+        self._written_here: dict[str, Snapshot] = {}
 
     def has_load(self, load: int | None) -> bool:
         """Tell whether the numbered load is already part of the table."""
@@ -82,11 +82,9 @@ class KeyedTable:
         if not self._layers:
             self.upsert(combine(rows), load)
             return
-        fresh = combine(rows).persist()
-        try:
-            self.upsert(combine(fresh.unionByName(self.matching(fresh, self.keys))), load)
-        finally:
-            fresh.unpersist()
+        fresh = checkpoint(combine(rows))
+        self.upsert(combine(fresh.unionByName(self.matching(fresh, self.keys))), load)
+        release(fresh)
 
     def _newest_rows(
         self, layers: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -113,7 +111,7 @@ class KeyedTable:
             layers[snapshot.name] = written.get["rows"]
             snapshot.details.update(layers=layers, last_load=load)
         self._layers, self._last_load = layers, load
-        self._written_here.add(snapshot.name)
+        self._written_here[snapshot.name] = snapshot
 
     def _fold_layers(self) -> None:
         """Rewrite as one layer the oldest layer that its successors outweigh, and all of those."""
@@ -123,8 +121,7 @@ class KeyedTable:
         if len(folded) < MIN_LAYERS_TO_FOLD:
             return
         # What the previous fold replaced goes only now, so that running readers could finish.
-        for name in self._written_here - set(names):
-            files.remove(self.spark, posixpath.join(self.root, name))
-        self._written_here &= set(names)
+        for name in self._written_here.keys() - names:
+            discard(self._written_here.pop(name))
         clustered = self._newest_rows(folded).repartitionByRange(*self.keys)
         self._add_layer(clustered, self._last_load, replaces=folded)

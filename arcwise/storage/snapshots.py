@@ -30,6 +30,7 @@ class Snapshot:
 
     spark: SparkSession
     root: str
+    version: int
     name: str
     details: dict[str, Any] = field(default_factory=dict)
 
@@ -56,7 +57,7 @@ def new_snapshot(spark: SparkSession, root: str | None) -> Iterator[Snapshot]:
     root = root or scratch_folder(spark, "output")
     version = _current_version(spark, root) + 1
     started = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    snapshot = Snapshot(spark, root, f"v{version}-{started}-{uuid.uuid4().hex[:8]}")
+    snapshot = Snapshot(spark, root, version, f"v{version}-{started}-{uuid.uuid4().hex[:8]}")
     yield snapshot
     record = json.dumps({"name": snapshot.name, "details": snapshot.details})
     files.create_text(spark, _commit_path(root, version), record)
@@ -67,7 +68,8 @@ def current_snapshot(spark: SparkSession, root: str) -> Snapshot | None:
     version = _current_version(spark, root)
     if not version:
         return None
-    return Snapshot(spark, root, **json.loads(files.read_text(spark, _commit_path(root, version))))
+    record = json.loads(files.read_text(spark, _commit_path(root, version)))
+    return Snapshot(spark, root, version, **record)
 
 
 def read_output(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -78,6 +80,12 @@ def read_output(spark: SparkSession, root: str, table: str) -> DataFrame:
     return snapshot.read(table)
 
 
+def discard(own: Snapshot) -> None:
+    """Remove a version that this run wrote itself and has since replaced."""
+    files.remove(own.spark, _commit_path(own.root, own.version))
+    files.remove(own.spark, posixpath.join(own.root, own.name))
+
+
 def _commit_path(root: str, version: int) -> str:
     return posixpath.join(root, COMMITS, f"{version:012d}.json")
 

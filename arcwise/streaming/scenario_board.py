@@ -10,7 +10,7 @@ from arcwise.streaming.maintained_table import MaintainedTable
 
 
 class ScenarioBoard(MaintainedTable):
-    """The rows of `scenario_board`, as a streaming aggregation with one small state per scenario."""
+    """`scenario_board` as a streaming aggregation, with one small state row per scenario."""
 
     schema = (
         "scenario string, files long, rejected_files long, ok_files long,"

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from arcwise.session import build_session
 from tests.awkward_tables import TABLES
 from tests.support import session_settings, write_tables
 
@@ -16,12 +17,12 @@ from tests.support import session_settings, write_tables
 def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         "spark.driver.memory": "4g",
+        # Every tiny aggregation would otherwise clear a memory page of many megabytes.
+        "spark.buffer.pageSize": "2m",
     }
-    return SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -78,7 +78,7 @@ def test_an_engine_prints_one_sorted_result_line_and_stores_its_result(
     payload = json.loads(line.removeprefix("RESULT_JSON="))
     assert list(payload) == sorted(payload)
     assert {"edge_path", "vertex_path", "prepare_seconds", "pagerank_seconds"} <= set(payload)
-    assert (payload["iterations"], payload["score_count"], payload["result_edge_count"]) == (2, 4, 8)
+    assert [payload[key] for key in ("iterations", "score_count", "result_edge_count")] == [2, 4, 8]
     weights = read_output(spark, str(output), "edges").groupBy("src").sum("weight")
     assert_same_rows(weights, [(vertex, 1.0) for vertex in range(4)])
 

@@ -129,7 +129,7 @@ def test_one_enormous_deep_tick_is_totalled(spark):
     assert rows_of(totals.select("processes", "rss_bytes")) == [(199_999, 399_998)]
 
 
-def test_stored_records_keep_all_fields_and_report_malformed_lines(spark, awkward_tables, tmp_path):
+def test_records_keep_all_fields_and_report_malformed_lines(spark, awkward_tables, tmp_path):
     runs.run_records(spark, awkward_tables, output_dir=str(tmp_path))
     record = read_output(spark, str(tmp_path), "records").where("run_id = 9").first()
     assert json.loads(record.payload) == {"note": 'a, "b"\né', "error": "slow", "total_seconds": 30}
