@@ -3,7 +3,8 @@
 A basket of k items implies k^2 arcs, which are written out only while k is small. The items of
 large baskets are grouped into classes that lie in exactly the same large baskets, and rank flows
 from class to class as sums. One basket with a third of all rows is then a single class, and the
-ranks are still exactly those of the full graph.
+ranks are still exactly those of the full graph. The work grows with the square of the number of
+classes within a basket, so it is large only where many large baskets overlap.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from arcwise.operators.messages import CachedArcs, Message, Sender
 from arcwise.operators.pagerank import Ranking, RankSettings, rank_by_vote
 from arcwise.storage.scratch import scratch_table
 
-# The most items in a basket whose ties are written out, and in any array that is collected.
+# The most lines in a basket whose ties are written out, and the longest array that is collected.
 SMALL_BASKET = 256
 
 
@@ -32,7 +33,7 @@ def pagerank_baskets(
 
     Two items are tied once, however many baskets they share. `item_count` is the graph's N.
     """
-    members = scratch_table(lines.select("basket", "item").dropna().distinct())
+    members = lines.select("basket", "item").dropna()
     large = members.groupBy("basket").count().where(F.col("count") > small_basket).select("basket")
     large_count = large.count()
     if large_count == 0:
@@ -43,10 +44,11 @@ def pagerank_baskets(
             lookup_join(members, large, ["basket"], how, table_rows=large_count)
             for how in ("semi", "anti")
         )
-        classes = _Classes.of(in_large, small_basket)
+        classes = _Classes.of(scratch_table(in_large.distinct()), small_basket)
         ties = scratch_table(classes.uncovered(_ties_within(in_small)))
         by_class = classes.neighbor_sums(classes.members.select("id", F.lit(1).alias("value")))
         neighbors = degrees(ties).union(by_class).groupBy("id").agg(total("degree"))
+        neighbors = neighbors.where(F.col("degree") > 0)
         arcs = _ArcsAndClasses(both_directions(ties), classes)
     with arcs:
         return rank_by_vote(neighbors.toDF("id", "out_degree"), arcs, item_count, settings)
@@ -56,7 +58,7 @@ def _ties_within(members: DataFrame) -> DataFrame:
     """Return the distinct ties, with `src` below `dst`, within baskets known to be small."""
     return (
         members.groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
+        .agg(F.collect_set("item").alias("items"))
         .select(F.explode("items").alias("src"), "items")
         .select("src", F.explode("items").alias("dst"))
         .where(F.col("src") < F.col("dst"))

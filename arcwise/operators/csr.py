@@ -80,9 +80,10 @@ def vertex_range(spark: SparkSession, start: int, stop: int) -> DataFrame:
 def covered_ids(metadata: DataFrame) -> DataFrame:
     """Return a row with `first_id` and `id` for every id that a metadata block covers."""
     blocks = metadata.where(F.col("n_nodes") > 0).select("first_id", "n_nodes")
-    (covered,) = blocks.agg(total("n_nodes")).first()
+    rows, longest = blocks.agg(total("n_nodes"), F.max("n_nodes")).first()
     first, last = F.col("first_id"), F.col("first_id") + (F.col("n_nodes") - 1)
-    return ordering.explode_span(blocks, first, last, "id", longest=covered).drop("n_nodes")
+    ids = ordering.explode_span(blocks, first, last, "id", longest=longest or 0, rows=rows)
+    return ids.drop("n_nodes")
 
 
 def declared_vertices(metadata: DataFrame) -> tuple[DataFrame, Extent | None]:
@@ -169,6 +170,7 @@ class _Ownership:
 
     @classmethod
     def measure(cls, indptr: DataFrame, indices: DataFrame) -> _Ownership:
+        """Store the spans, and take their `SPAN_FIGURES` on the way."""
         targets = measure_extent(indices, "pos")
         if targets.high - targets.low > 2 * targets.count:
             indptr, indices = _close_gaps(indptr, indices)
@@ -186,16 +188,21 @@ class _Ownership:
         return cls(spans, indices, targets, **figures.get)
 
     def edges(self, bucket_bits: int) -> DataFrame:
-        first, last = (F.shiftright(end, bucket_bits) for end in ("first", "last"))
-        longest = (self.widest >> bucket_bits) + 2
-        spans = ordering.explode_span(self.spans, first, last, "bucket", longest=longest)
-        elements = self.indices.withColumn("bucket", F.shiftright("pos", bucket_bits))
-
+        """Join every target to the spans that hold its position."""
         # A span is copied once for each bucket boundary in it; only overlapping ones share those.
         if self.any_falling:
             span_rows = 2 * self.count + (self.width_sum >> bucket_bits)
         else:
             span_rows = self.count + ((self.targets.high - self.targets.low) >> bucket_bits) + 1
+        spans = ordering.explode_span(
+            self.spans,
+            F.shiftright("first", bucket_bits),
+            F.shiftright("last", bucket_bits),
+            "bucket",
+            longest=(self.widest >> bucket_bits) + 2,
+            rows=span_rows,
+        )
+        elements = self.indices.withColumn("bucket", F.shiftright("pos", bucket_bits))
         if fits_broadcast(spans, span_rows):
             spans = F.broadcast(spans)
         else:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -15,7 +16,9 @@ from arcwise.storage.scratch import scratch_table
 BLOCK = "_block"
 AT_HOME = "_at_home"
 BLOCK_BITS = 12
-PIECE_LENGTH = 1 << 16
+
+# The most rows that one row is expanded into within a task.
+FAN_OUT = 4096
 
 # `monotonically_increasing_id` keeps a row's place within its partition in this many low bits.
 PLACE_BITS = 33
@@ -76,19 +79,26 @@ def in_overlapping_blocks(
 
 
 def explode_span(
-    frame: DataFrame, first: Column, last: Column, name: str, *, longest: int
+    frame: DataFrame, first: Column, last: Column, name: str, *, longest: int, rows: int
 ) -> DataFrame:
     """Repeat each row for every integer from `first` to `last`; a falling span gives no row.
 
-    `longest` bounds a span's length. If that can be long, spans are cut into pieces that are
-    shuffled before they are expanded, so that no task has to expand a long span alone.
+    `longest` bounds one span's length and `rows` that of the result. Short spans are expanded in
+    place. Long ones are cut into ever shorter pieces, which are shuffled after each cut, so that
+    no task has to expand a long span alone.
     """
-    spans = frame.where(first <= last)
-    if longest > PIECE_LENGTH:
-        pieces = spans.withColumn("_piece", F.explode(F.sequence(first, last, F.lit(PIECE_LENGTH))))
-        spans = pieces.repartition(partitions_for(frame.sparkSession, longest), "_piece")
-        first, last = F.col("_piece"), F.least(last, F.try_add("_piece", F.lit(PIECE_LENGTH - 1)))
-    return spans.select(*frame.columns, F.explode(F.sequence(first, last)).alias(name))
+    spans = frame.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+    if longest > FAN_OUT:
+        is_long = F.col("_last") - F.col("_first") >= FAN_OUT
+        pieces, partitions = spans.where(is_long), partitions_for(frame.sparkSession, rows)
+        while longest > FAN_OUT:
+            longest = max(math.ceil(longest / FAN_OUT), FAN_OUT)
+            starts = F.explode(F.sequence("_first", "_last", F.lit(longest)))
+            end = F.least("_last", F.try_add("_first", F.lit(longest - 1)))
+            pieces = pieces.withColumn("_first", starts).withColumn("_last", end)
+            pieces = pieces.repartition(partitions, *pieces.columns)
+        spans = spans.where(~is_long).unionByName(pieces)
+    return spans.select(*frame.columns, F.explode(F.sequence("_first", "_last")).alias(name))
 
 
 def exact_medians(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

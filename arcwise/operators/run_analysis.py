@@ -59,7 +59,7 @@ def with_batch_exit_code(runs: DataFrame) -> DataFrame:
     """Add `batch_exit_code`: 1 if any run of the same batch failed, else 0."""
     exit_code = F.max((~succeeded()).cast("int")).alias("batch_exit_code")
     batches = runs.groupBy("batch_id").agg(exit_code)
-    return lookup_join(runs, batches, ["batch_id"], table_rows=runs.count())
+    return lookup_join(runs, batches, ["batch_id"], "left", table_rows=runs.count())
 
 
 def engine_statistics(runs: DataFrame) -> DataFrame:

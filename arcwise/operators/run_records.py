@@ -15,6 +15,7 @@ from arcwise.functions.payload import (
     typed_value,
     value_text,
 )
+from arcwise.operators.process_trees import peak_rss, process_tree_rss
 
 # The fields that every record starts with, in the order of a result file's header.
 BASE_FIELDS = {
@@ -58,12 +59,6 @@ def error_field() -> Column:
     return F.when(_failed(), FAILURE_TEXT).otherwise(payload_field("error"))
 
 
-def last_result_line() -> list[Column]:
-    """Aggregate log rows to `result_line_no` and `result_line`; both are null without one."""
-    line_no = F.when(F.col("line").startswith(RESULT_MARKER), F.col("line_no"))
-    return [F.max(line_no).alias("result_line_no"), F.max_by("line", line_no).alias("result_line")]
-
-
 def extract_run_results(logs: DataFrame) -> DataFrame:
     """Return each run's last result line, its number and its `payload`, null if malformed.
 
@@ -72,7 +67,10 @@ def extract_run_results(logs: DataFrame) -> DataFrame:
     return (
         logs.where(F.col("line").startswith(RESULT_MARKER))
         .groupBy("run_id")
-        .agg(*last_result_line())
+        .agg(
+            F.max("line_no").alias("result_line_no"),
+            F.max_by("line", "line_no").alias("result_line"),
+        )
         .withColumn("payload", parse_payload(F.col("result_line")))
     )
 
@@ -92,24 +90,22 @@ def payload_states(logs: DataFrame, names: Iterable[str]) -> DataFrame:
     return logged.join(results, "run_id", "left").fillna({"state": "missing"})
 
 
-def with_measured_memory(runs: DataFrame, peaks: DataFrame) -> DataFrame:
-    """Add `peak_rss_bytes`, `samples` and `peak_rss_human`. An unsampled run has zeros."""
+def assemble_runs(runs: DataFrame, samples: DataFrame, logs: DataFrame) -> DataFrame:
+    """Put each run's exit code, measured memory and payload side by side.
+
+    An unsampled run has a peak of 0. `typed_records` and `text_records` merge the parts: a payload
+    key overrides the field of the same name, even with a null, and a non-zero exit code then
+    overrides `error`.
+    """
+    peaks = peak_rss(process_tree_rss(samples, runs)).select("run_id", "peak_rss_bytes", "samples")
     return (
-        runs.join(peaks.select("run_id", "peak_rss_bytes", "samples"), "run_id", "left")
+        runs.join(peaks, "run_id", "left")
         .fillna({"peak_rss_bytes": 0, "samples": 0})
         .withColumn("peak_rss_human", bytes_text(F.col("peak_rss_bytes")))
+        .join(extract_run_results(logs), "run_id", "left")
     )
 
 
-def assemble_runs(runs: DataFrame, peaks: DataFrame, results: DataFrame) -> DataFrame:
-    """Put each run's exit code, measured memory and payload side by side.
-
-    `typed_records` and `text_records` merge them: a payload key overrides the field of the same
-    name, even with a null, and a non-zero exit code then overrides `error`.
-    """
-    return with_measured_memory(runs, peaks).join(results, "run_id", "left")
-
-
 def typed_records(assembled: DataFrame) -> DataFrame:
     """Merge assembled runs into a column for each of `FIELD_TYPES`.
 

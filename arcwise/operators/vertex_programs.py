@@ -11,7 +11,7 @@ from arcwise.operators.graph import Graph, both_directions, distinct_ties, renam
 from arcwise.operators.joins import lookup_join
 from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pregel import VertexProgram, pregel, previous, run_program
-from arcwise.storage.scratch import scratch_table
+from arcwise.storage.scratch import checkpoint, scratch_table
 
 # How far labels spread before the vertices that share one are merged.
 SUPERSTEPS_PER_MERGE = 3
@@ -98,9 +98,9 @@ def weak_components(graph: Graph) -> Labelling:
     labels = levels[-1].state
     for coarse, fine in zip(levels[::-1], levels[-2::-1]):
         merged = labels.toDF("label", "merged")
-        labels = lookup_join(
-            fine.state, merged, ["label"], "left", table_rows=coarse.vertex_count
-        ).select("id", F.coalesce("merged", F.xxhash64("label")).alias("label"))
+        known = lookup_join(fine.state, merged, ["label"], "left", table_rows=coarse.vertex_count)
+        final = F.coalesce("merged", F.xxhash64("label"))
+        labels = checkpoint(known.select("id", final.alias("label")))
 
     components = labels.groupBy("label").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")

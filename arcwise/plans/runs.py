@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from arcwise.operators import process_trees, results, run_analysis
 from arcwise.operators import run_records as records
+from arcwise.operators.joins import lookup_join
 from arcwise.operators.run_analysis import START_ORDER, succeeded
 from arcwise.sources.result_files import read_csv_texts, write_csv, write_runs_csv
 from arcwise.sources.tables import read_table
+from arcwise.storage.scratch import checkpoint
 from arcwise.storage.snapshots import new_snapshot
 
 
@@ -53,7 +55,7 @@ def run_records(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
     The `records` table has all fields, and `malformed` the result lines that did not parse.
     """
-    assembled = _assemble(spark, data_dir, read_table(spark, data_dir, "bench_runs"))
+    assembled = records.assemble_runs(*_traces(spark, data_dir))
     with new_snapshot(spark, output_dir) as snapshot:
         stored = snapshot.write("records", records.typed_records(assembled))
         malformed = stored.where(F.col("malformed_line").isNotNull())
@@ -66,7 +68,7 @@ def run_records_csv(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Write all result records to `records.csv` under one header, and describe its columns."""
-    assembled = _assemble(spark, data_dir, read_table(spark, data_dir, "bench_runs"))
+    assembled = records.assemble_runs(*_traces(spark, data_dir))
     with new_snapshot(spark, output_dir) as snapshot:
         path = snapshot.path("records.csv")
         return write_runs_csv(records.text_records(assembled), START_ORDER, path)
@@ -74,8 +76,9 @@ def run_records_csv(
 
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each run's status, peak memory and time as text, and whether its batch failed."""
-    runs = run_analysis.with_batch_exit_code(read_table(spark, data_dir, "bench_runs"))
-    summary = records.with_summary_text(_assemble(spark, data_dir, runs))
+    runs, samples, logs = _traces(spark, data_dir)
+    assembled = records.assemble_runs(run_analysis.with_batch_exit_code(runs), samples, logs)
+    summary = records.with_summary_text(assembled)
     texts = ["status", "peak_rss_human", "total_text"]
     return summary.select("run_id", "batch_id", "engine", *texts, "batch_exit_code")
 
@@ -89,12 +92,15 @@ def benchmark_publish(
     and both replace the earlier publication together. Memory and exit code are the measured ones,
     whatever a payload claims.
     """
-    latest = run_analysis.latest_runs(read_table(spark, data_dir, "bench_runs"))
+    runs, *traces = _traces(spark, data_dir)
+    latest = checkpoint(run_analysis.latest_runs(runs))
+    samples, logs = (lookup_join(t, latest.select("run_id"), ["run_id"], "semi") for t in traces)
+    assembled = records.assemble_runs(latest, samples, logs)
     measured = {name: F.col(name) for name in (*records.BASE_FIELDS, "db", "run_id")}
     fields = {name: records.payload_field(name) for name in records.FIELD_TYPES}
     fields |= {**measured, "error": records.error_field()}
     with new_snapshot(spark, output_dir) as snapshot:
-        write_csv(_assemble(spark, data_dir, latest), fields, snapshot.path("records.csv"))
+        write_csv(assembled, fields, snapshot.path("records.csv"))
         rows = results.data_rows(read_csv_texts(spark, snapshot.path("records.csv")))
         cells = results.pick_cells(rows, [*results.REPORT_CELLS, "db", "run_id"])
         figures = results.normalize_runs(cells).select(
@@ -109,6 +115,6 @@ def benchmark_publish(
         return snapshot.write("published", figures)
 
 
-def _assemble(spark: SparkSession, data_dir: str, runs: DataFrame) -> DataFrame:
-    reported = records.extract_run_results(read_table(spark, data_dir, "run_logs"))
-    return records.assemble_runs(runs, read_peaks(spark, data_dir, runs), reported)
+def _traces(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    names = ("bench_runs", "process_samples", "run_logs")
+    return [read_table(spark, data_dir, name) for name in names]

@@ -6,6 +6,8 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
 SCHEMAS = {
     "graph_metadata": "first_id long, n_nodes long, n_edges long, directed boolean",
     "csr_indptr": "pos long, ptr long",
@@ -40,11 +42,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream with its declared schema; files added to its folder are new rows."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read a table as a stream with its declared schema; files added to its folder are new rows.
+
+    A backlog is worked off in batches of about `batch_bytes`, so that progress is saved on the way.
+    """
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # A plain path would have to be a folder; as a pattern it may also name a single file.
     return reader.parquet(posixpath.join(data_dir, f"{{{name}}}.parquet"))

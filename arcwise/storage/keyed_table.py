@@ -22,6 +22,14 @@ from arcwise.storage.snapshots import Snapshot, current_snapshot, discard, new_s
 MIN_LAYERS_TO_FOLD = 4
 
 
+def read_keyed_table(spark: SparkSession, root: str) -> DataFrame:
+    """Read the current rows of a table that another job keeps, without knowing its schema."""
+    stored = current_snapshot(spark, root)
+    if stored is None:
+        raise FileNotFoundError(f"no job has completed a load in {root}")
+    return KeyedTable(spark, root, stored.details["schema"], stored.details["keys"]).read()
+
+
 class KeyedTable:
     """A stored table with one row per key, changed by one writer in all-or-nothing loads.
 
@@ -34,6 +42,7 @@ class KeyedTable:
         self.root = root
         self.schema = StructType.fromDDL(schema)
         self.keys = list(keys)
+        self._layout = {"schema": schema, "keys": self.keys}
         stored = current_snapshot(spark, root)
         self._layers: dict[str, int] = stored.details["layers"] if stored else {}
         self._last_load: int | None = stored.details["last_load"] if stored else None
@@ -109,7 +118,7 @@ class KeyedTable:
         with new_snapshot(self.spark, self.root) as snapshot:
             snapshot.write("rows", ordered.observe(written, F.count("*").alias("rows")))
             layers[snapshot.name] = written.get["rows"]
-            snapshot.details.update(layers=layers, last_load=load)
+            snapshot.details.update(self._layout, layers=layers, last_load=load)
         self._layers, self._last_load = layers, load
         self._written_here[snapshot.name] = snapshot
 

@@ -74,12 +74,15 @@ def test_totals_run_across_partitions(spark):
     assert_same_rows(totals, [(*row, total) for row, total in zip(ordered, before)])
 
 
-def test_a_long_span_is_expanded_by_many_tasks(spark):
+@pytest.mark.parametrize("fan_out", [ordering.FAN_OUT, 30])
+def test_a_long_span_is_expanded_by_many_tasks(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(ordering, "FAN_OUT", fan_out)
     spans = spark.sql("VALUES (-5L, 999994L), (3L, 3L), (9L, 8L) AS spans(first, last)")
-    rows = ordering.explode_span(spans, F.col("first"), F.col("last"), "n", longest=10**6)
+    first, last = F.col("first"), F.col("last")
+    rows = ordering.explode_span(spans, first, last, "n", longest=10**6, rows=10**6 + 1)
     summary = rows.groupBy("first").agg(F.count("n"), F.count_distinct("n"), F.max("n"))
     assert_same_rows(summary, [(-5, 10**6, 10**6, 999_994), (3, 1, 1, 3)])
-    assert largest_share(rows) < 0.75
+    assert largest_share(rows) < 2 / spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.usefixtures("many_partitions")

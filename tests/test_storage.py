@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from arcwise.session import small_frame
-from arcwise.storage.keyed_table import KeyedTable
+from arcwise.storage.keyed_table import KeyedTable, read_keyed_table
 from arcwise.storage.scratch import shared_folder
 from arcwise.storage.snapshots import current_snapshot, new_snapshot, read_output
 from tests.support import assert_same_rows, rows_of
@@ -50,8 +50,8 @@ def test_many_upserts_keep_the_newest_rows_in_few_layers(spark, tmp_path):
         expected |= rows
         table.upsert(small_frame(spark, [(*key, load) for key in rows], SCHEMA), load)
 
-    reopened = KeyedTable(spark, str(tmp_path), SCHEMA, ["team", "member"])
-    assert_same_rows(reopened.read(), [(*key, value) for key, value in expected.items()])
+    stored = read_keyed_table(spark, str(tmp_path))
+    assert_same_rows(stored, [(*key, value) for key, value in expected.items()])
     assert len(current_snapshot(spark, str(tmp_path)).details["layers"]) <= 6
     assert len(list(tmp_path.glob("v*"))) < 16
 

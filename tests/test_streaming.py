@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from arcwise.storage.keyed_table import KeyedTable
+from arcwise.sources.tables import read_table, stream_table
+from arcwise.storage.keyed_table import KeyedTable, read_keyed_table
 from arcwise.streaming import final_results_sql as sql
-from arcwise.streaming.degrees import degrees_stream
+from arcwise.streaming.degrees import DegreeTable, degrees_stream
 from arcwise.streaming.memory import memory_timeline_stream, peak_rss_stream
 from arcwise.streaming.run_status import run_status_stream
 from arcwise.streaming.scenario_board import scenario_board_stream
@@ -39,7 +40,9 @@ def deliver(source: str, inbox: Path, table: str, delivery: int) -> None:
     order = random.Random(table).sample(range(rows.num_rows), rows.num_rows)
     folder = inbox / f"{table}.parquet"
     folder.mkdir(exist_ok=True)
-    pq.write_table(rows.take(order[delivery::DELIVERIES]), folder / f"{delivery}.parquet")
+    # A running query must never see half a file.
+    pq.write_table(rows.take(order[delivery::DELIVERIES]), inbox / "upload")
+    (inbox / "upload").rename(folder / f"{delivery}.parquet")
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -72,5 +75,24 @@ def test_shuffled_deliveries_and_a_crash_change_nothing(spark, small_tables, tmp
     assert_same_rows(job(spark, str(inbox), output_dir=output), expected)
 
 
+def test_a_running_query_publishes_after_every_file(spark, small_tables, tmp_path):
+    deliver(small_tables, tmp_path, "new_edges", 0)
+    arrivals = stream_table(spark, str(tmp_path), "new_edges", batch_bytes=1)
+    existing = read_table(spark, small_tables, "graph_edges")
+    query = DegreeTable(existing, arrivals, str(tmp_path / "output")).start()
+    degree_sums = []
+    try:
+        for delivery in range(1, DELIVERIES):
+            deliver(small_tables, tmp_path, "new_edges", delivery)
+            query.processAllAvailable()
+            published = read_keyed_table(spark, str(tmp_path / "output" / "result"))
+            degree_sums += published.groupBy().sum("degree").first()
+        assert sum(batch.numInputRows > 0 for batch in query.recentProgress) == DELIVERIES
+    finally:
+        query.stop()
+    assert degree_sums[0] < degree_sums[1]
+    assert_same_rows(published, run_sql(small_tables, sql.DEGREES_WITH_NEW_ARCS))
+
+
 def test_the_scenario_board_counts_every_kind_of_file(spark, any_tables):
     assert_same_rows(scenario_board_stream(spark, any_tables), expected_board(any_tables))
