@@ -24,6 +24,7 @@ from arcwise.operators.graph import (
 )
 from arcwise.operators.joins import stack
 from arcwise.operators.sizing import Extent, fits_broadcast, measure_extent, partitions_for
+from arcwise.session import small_frame
 from arcwise.storage.scratch import scratch_table
 
 # Ranges and targets meet in buckets of 2^5 positions. Wider buckets compare a target with more
@@ -257,8 +258,7 @@ def transposed_arrays(graph: Graph) -> tuple[DataFrame, DataFrame]:
     reversed_arcs = valid_subgraph(graph).edges.selectExpr("dst AS src", "src AS dst")
     offset_ids = graph.vertices.select("id")
     if graph.ids.count:
-        closing = graph.ids.high + 1
-        offset_ids = offset_ids.union(vertex_range(graph.spark, closing, closing + 1))
+        offset_ids = offset_ids.union(small_frame(graph.spark, [(graph.ids.high + 1,)], "id long"))
     return _encode(offset_ids, reversed_arcs)
 
 

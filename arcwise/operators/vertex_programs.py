@@ -13,8 +13,10 @@ from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pregel import VertexProgram, pregel, previous, run_program
 from arcwise.storage.scratch import checkpoint, scratch_table
 
-# How far labels spread before the vertices that share one are merged.
-SUPERSTEPS_PER_MERGE = 3
+# How far labels spread before the vertices that share one are merged: briefly on the whole graph,
+# and longer on the merged ones, where a superstep costs less than another merge.
+FIRST_SPREAD = 3
+LATER_SPREAD = 9
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,8 @@ def weak_components(graph: Graph) -> Labelling:
     levels = []
     vertices, ties = graph.vertices.select("id"), graph.edges
     while True:
-        last = pregel(Graph(vertices, both_directions(ties)), program, SUPERSTEPS_PER_MERGE)
+        spread = LATER_SPREAD if levels else FIRST_SPREAD
+        last = pregel(Graph(vertices, both_directions(ties)), program, spread)
         levels.append(last)
         if last.converged:
             break

@@ -19,7 +19,7 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,12 +28,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     path = posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    remove_at_exit(spark, path)
     return path
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run made removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder. Callers pass only folders that they made themselves in this run."""
+    """Remove a file or folder. Callers pass only those that they made themselves in this run."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 

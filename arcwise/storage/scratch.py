@@ -1,6 +1,7 @@
 """Intermediate data that outlives a lost executor.
 
-Everything here lies in the shared folder that the cluster names in `spark.checkpoint.dir`.
+Everything here lies in the shared folder that the cluster names in `spark.checkpoint.dir`, and
+lasts until it is released or the application ends.
 """
 
 from __future__ import annotations
@@ -43,7 +44,9 @@ def scratch_table(frame: DataFrame) -> DataFrame:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a reliable checkpoint: the quicker choice inside a loop."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    files.remove_at_exit(frame.sparkSession, _checkpoint_path(saved))
+    return saved
 
 
 def measured_checkpoint(
@@ -57,6 +60,8 @@ def measured_checkpoint(
 
 def release(checkpointed: DataFrame) -> None:
     """Remove the files behind a result of `checkpoint` that nothing will read again."""
-    path = checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile()
-    if path.isDefined():
-        files.remove(checkpointed.sparkSession, path.get())
+    files.remove(checkpointed.sparkSession, _checkpoint_path(checkpointed))
+
+
+def _checkpoint_path(checkpointed: DataFrame) -> str:
+    return checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
