@@ -156,4 +156,5 @@ def _parameter(value: float) -> Column:
 
     With a plain literal, each superstep would compile and warm up a new class.
     """
-    return F.get(F.lit([value]), (F.col("id") % 1).cast("int"))
+    unfoldable_zero = F.col("id").bitwiseAND(0).cast("int")
+    return F.get(F.lit([value]), unfoldable_zero)

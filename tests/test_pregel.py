@@ -75,12 +75,15 @@ def test_sending_never_shuffles_the_cached_arcs(spark, budget, join):
     assert ("Exchange" in above_join) == (join == "ShuffledHashJoin")
 
 
-def test_a_run_survives_the_loss_of_all_cached_data(spark):
+@pytest.mark.usefixtures("either_join")
+def test_a_run_survives_the_loss_of_all_cached_and_shuffled_data(spark):
     graph = make_graph(spark, range(4), CHAIN)
+    executor = spark._jvm.org.apache.spark.SparkEnv.get()
     with CachedArcs(graph.edges) as arcs:
         for last in supersteps(graph.vertices, arcs, summing_program(), 3):
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-                cached.unpersist(True)
+                executor.blockManager().removeRdd(cached.id())
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
     assert_same_rows(last.state, [(0, -1), (1, -1), (2, -1), (3, 1)])
 
 
