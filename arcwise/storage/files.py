@@ -42,6 +42,7 @@ def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder. Callers pass only those that they made themselves in this run."""
     file_system, location = _locate(spark, path)
     file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
 
 
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:

@@ -8,16 +8,27 @@ from __future__ import annotations
 
 import posixpath
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from arcwise.session import is_local
+from arcwise.session import is_local, session_settings
 from arcwise.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written nothing reads its shuffles again, but Spark would keep their files until
+# the next garbage collection.
+DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[set[DataFrame] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the application's checkpoint folder. Only a local session may leave it unset."""
@@ -38,15 +49,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def scratch_table(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into Parquet: the choice for large data that is scanned again."""
     folder = scratch_folder(frame.sparkSession, "table")
-    return files.write_table(frame, posixpath.join(folder, "rows.parquet"))
+    with session_settings(frame.sparkSession, DROP_SHUFFLE_FILES):
+        return _register(files.write_table(frame, posixpath.join(folder, "rows.parquet")), folder)
+
+
+def counted_table(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Make a `scratch_table` and count its rows in the same pass."""
+    table, observed = measured_table(frame, [F.count("*").alias("rows")])
+    return table, observed["rows"]
+
+
+def measured_table(frame: DataFrame, metrics: Sequence[Column]) -> tuple[DataFrame, dict[str, Any]]:
+    """Make a `scratch_table` and take named aggregates in the same pass."""
+    observation = Observation()
+    return scratch_table(frame.observe(observation, *metrics)), observation.get
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a reliable checkpoint: the quicker choice inside a loop."""
     shared_folder(frame.sparkSession)
     saved = frame.checkpoint()
-    files.remove_at_exit(frame.sparkSession, _checkpoint_path(saved))
-    return saved
+    folder = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    files.remove_at_exit(frame.sparkSession, folder)
+    return _register(saved, folder)
 
 
 def measured_checkpoint(
@@ -58,10 +83,38 @@ def measured_checkpoint(
     return checkpoint(observed.select(*columns) if columns else observed), observation.get
 
 
-def release(checkpointed: DataFrame) -> None:
-    """Remove the files behind a result of `checkpoint` that nothing will read again."""
-    files.remove(checkpointed.sparkSession, _checkpoint_path(checkpointed))
+def release(*stored: DataFrame) -> None:
+    """Remove the files behind scratch tables or checkpoints that nothing will read again."""
+    for frame in stored:
+        files.remove(frame.sparkSession, _folders.pop(frame))
+        (_scope.get() or set()).discard(frame)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release all tables and checkpoints that are made within a `with` block when it ends.
+
+    The block gets a function that exempts one of them, such as its result, and returns it. That
+    one then belongs to the enclosing block, if there is any.
+    """
+    outer, made = _scope.get(), set()
+
+    def keep(frame: DataFrame) -> DataFrame:
+        made.remove(frame)
+        if outer is not None:
+            outer.add(frame)
+        return frame
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        release(*(frame for frame in made if frame in _folders))
 
 
-def _checkpoint_path(checkpointed: DataFrame) -> str:
-    return checkpointed._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+def _register(frame: DataFrame, folder: str) -> DataFrame:
+    _folders[frame] = folder
+    if (made := _scope.get()) is not None:
+        made.add(frame)
+    return frame

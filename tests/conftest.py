@@ -8,9 +8,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from arcwise.session import build_session
+from arcwise.session import build_session, session_settings
 from tests.awkward_tables import TABLES
-from tests.support import session_settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

@@ -12,8 +12,9 @@ from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pregel import VertexProgram, pregel, previous, supersteps
 from arcwise.operators.sizing import BROADCAST_SETTING
 from arcwise.operators.vertex_programs import nearest_origins, weak_components
+from arcwise.session import session_settings
 from arcwise.storage.scratch import shared_folder
-from tests.support import assert_same_rows, make_graph, physical_plan, rows_of, session_settings
+from tests.support import assert_same_rows, make_graph, physical_plan, rows_of
 
 CHAIN = [(0, 1), (1, 2), (2, 3)]
 

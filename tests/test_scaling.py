@@ -10,7 +10,8 @@ from arcwise.operators import ordering, sizing
 from arcwise.operators.joins import lookup_join, plan_spread
 from arcwise.operators.run_analysis import SERIES, rerun_regressions
 from arcwise.plans import runs, table_graphs
-from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
+from arcwise.session import session_settings
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 
 @pytest.fixture
