@@ -46,7 +46,8 @@ class KeySpread:
         """
         if self.hot is None:
             return rows
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col(SLICES))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), F.col(SLICES))
         return self._with_slices(rows).select(*rows.columns, salt.alias(SALT))
 
     def replicate(self, table: DataFrame) -> DataFrame:
@@ -57,7 +58,11 @@ class KeySpread:
         return self._with_slices(table).select(*table.columns, salts.alias(SALT))
 
     def _with_slices(self, frame: DataFrame) -> DataFrame:
-        return frame.join(F.broadcast(self.hot), self.keys, "left").fillna({SLICES: 1})
+        """Add each row's number of slices. Null counts as a key, for outer joins shuffle it too."""
+        hot_keys = [f"_hot_{key}" for key in self.keys]
+        same = [F.col(key).eqNullSafe(F.col(hot)) for key, hot in zip(self.keys, hot_keys)]
+        sliced = frame.join(F.broadcast(self.hot.toDF(*hot_keys, SLICES)), same, "left")
+        return sliced.drop(*hot_keys).fillna({SLICES: 1})
 
 
 def plan_spread(frame: DataFrame, keys: Sequence[str]) -> KeySpread:

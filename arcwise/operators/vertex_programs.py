@@ -11,7 +11,7 @@ from arcwise.operators.graph import Graph, both_directions, distinct_ties, renam
 from arcwise.operators.joins import lookup_join
 from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pregel import VertexProgram, pregel, previous, run_program
-from arcwise.storage.scratch import checkpoint, scratch_table
+from arcwise.storage.scratch import checkpoint, counted_table, scratch_scope
 
 # How far labels spread before the vertices that share one are merged: briefly on the whole graph,
 # and longer on the merged ones, where a superstep costs less than another merge.
@@ -75,9 +75,34 @@ def weak_components(graph: Graph) -> Labelling:
     Spreading the smallest label takes as many supersteps as the longest chain has arcs. So after
     a few of them, vertices that share a label are merged and the program goes on with the much
     smaller graph between the labels, until no vertex is active. Labels are hashes of the ids,
-    which shortens even a sorted chain by a constant factor per merge; XXH64 of one 64-bit value
-    is a permutation, so labels never collide.
+    which shortens even a sorted chain by a constant factor per merge. XXH64 of one 64-bit value
+    is a permutation, so the labels of one level never collide; those of different levels can, so
+    a component is known by its last label together with the level at which it ended.
     """
+    with scratch_scope() as keep:
+        levels = _spread_and_merge(graph)
+        labels = levels[-1].state.select("id", "label", F.lit(len(levels) - 1).alias("level"))
+        for level in reversed(range(len(levels) - 1)):
+            fine, coarse = levels[level : level + 2]
+            merged = labels.toDF("label", "last_label", "last_level")
+            known = lookup_join(
+                fine.state, merged, ["label"], "left", table_rows=coarse.vertex_count
+            )
+            last_label = F.coalesce("last_label", "label").alias("label")
+            last_level = F.coalesce("last_level", F.lit(level)).alias("level")
+            labels = checkpoint(known.select("id", last_label, last_level))
+
+        key = ["level", "label"]
+        components = labels.groupBy(key).agg(
+            F.min("id").alias("component"), F.count("*").alias("component_size")
+        )
+        members = lookup_join(labels, components, key, table_rows=levels[0].vertex_count)
+        members = keep(checkpoint(members.drop(*key)))
+    return Labelling(members, sum(level.number for level in levels))
+
+
+def _spread_and_merge(graph: Graph) -> list[Superstep]:
+    """Return each level's labels. The ids of a level are the labels of the one before it."""
     program = VertexProgram(
         initial={"label": F.xxhash64("id")},
         messages={"offer": Message(F.col("label"), F.min)},
@@ -92,25 +117,12 @@ def weak_components(graph: Graph) -> Labelling:
         last = pregel(Graph(vertices, both_directions(ties)), program, spread)
         levels.append(last)
         if last.converged:
-            break
-        ties = rename_ends(ties, last.state, last.vertex_count)
-        ties = scratch_table(distinct_ties(ties))
+            return levels
+        ties, count = counted_table(distinct_ties(rename_ends(ties, last.state, last.vertex_count)))
+        if not count:
+            return levels
         vertices = both_directions(ties).select(F.col("src").alias("id")).distinct()
 
-    # Hand the final labels back down. A label that had no ties left is hashed like the others.
-    labels = levels[-1].state
-    for coarse, fine in zip(levels[::-1], levels[-2::-1]):
-        merged = labels.toDF("label", "merged")
-        known = lookup_join(fine.state, merged, ["label"], "left", table_rows=coarse.vertex_count)
-        final = F.coalesce("merged", F.xxhash64("label"))
-        labels = checkpoint(known.select("id", final.alias("label")))
-
-    components = labels.groupBy("label").agg(
-        F.min("id").alias("component"), F.count("*").alias("component_size")
-    )
-    members = lookup_join(labels, components, ["label"], table_rows=levels[0].vertex_count)
-    return Labelling(members.drop("label"), sum(level.number for level in levels))
-
 
 def estimate_reach(graph: Graph, hops: int, precision: int = 10) -> DataFrame:
     """Estimate how many vertices, itself included, have a path of at most `hops` arcs to each one.
