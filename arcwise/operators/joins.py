@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from arcwise.operators.sizing import fits_broadcast, max_partitions, measures_small, partitions_for
+from arcwise.operators.sizing import fits_broadcast, measures_small, partitions_for
 from arcwise.session import small_frame
+from arcwise.storage.scratch import measured_table
 
 SALT = "_salt"
 SLICES = "_slices"
 SAMPLE_FRACTION = 0.002
 MIN_SAMPLED_ROWS = 20
 SLICES_PER_PARTITION = 8
+USUAL_HOT_KEYS = 256
+TILE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -69,11 +72,13 @@ def plan_spread(frame: DataFrame, keys: Sequence[str]) -> KeySpread:
     """Estimate the size of `frame` and its hot keys. The sample steers placement, not results."""
     spark = frame.sparkSession
     sample = frame.select(F.struct(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0)
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).take(max_partitions(spark) + 1)
-    sampled = dict(largest)
+    largest_first = sample.rollup("key").count().orderBy(F.desc("count"))
+    sampled = dict(largest_first.take(USUAL_HOT_KEYS + 1))
     total = sampled.pop(None, 0)
     partitions = partitions_for(spark, int(total / SAMPLE_FRACTION))
     even_share = max(total / partitions, MIN_SAMPLED_ROWS)
+    if len(sampled) == USUAL_HOT_KEYS and min(sampled.values()) > even_share:
+        sampled = dict(largest_first.dropna(subset="key").take(partitions))
     hot = [
         (*key, math.ceil(SLICES_PER_PARTITION * count / even_share))
         for key, count in sampled.items()
@@ -107,6 +112,37 @@ def lookup_join(
     return spread.split(rows).join(spread.replicate(table), spread.columns, how).drop(SALT)
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Join two frames that can both have many rows per key.
+
+    Each key's rows are cut into blocks of about `tile_rows` on either side, and every pair of
+    blocks is a join key of its own. So no task has to produce the pairs of a large key alone.
+    """
+    sides = {"_left": left, "_right": right}
+    marked = (frame.select(*keys, F.lit(1).alias(side)) for side, frame in sides.items())
+    counts = (F.ceil(F.count(side) / tile_rows).alias(side) for side in sides)
+    blocks = stack(list(marked)).groupBy(*keys).agg(*counts).where("_left > 0 AND _right > 0")
+    blocks, measured = measured_table(
+        blocks, [F.count("*").alias("keys"), F.max(F.expr("_left * _right")).alias("tiles")]
+    )
+    spark = left.sparkSession
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), measured["tiles"] or 1)
+
+    def in_tiles(own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*sides[own].columns), F.col(own))
+        return (
+            lookup_join(sides[own], blocks, keys, table_rows=measured["keys"])
+            .withColumn(own, block)
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(partitions, *keys, *sides)
+        )
+
+    tiles = in_tiles("_left", "_right").join(in_tiles("_right", "_left"), [*keys, *sides])
+    return tiles.drop(*sides)
+
+
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

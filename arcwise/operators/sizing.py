@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +16,10 @@ from arcwise.session import is_local
 BROADCAST_SETTING = "spark.arcwise.broadcastBytes"
 MAX_BROADCAST_BYTES = 256 << 20
 HEAP_SHARE_FOR_BROADCAST = 1 / 64
+HEAP_SHARE_FOR_HASH_JOIN = 1 / 256
 
 MIN_ROWS_PER_TASK = 32_000
 ROWS_PER_TASK = 2_000_000
-MAX_TASKS_PER_CORE = 32
 
 FIELD_BYTES = 8
 FIXED_WIDTH_TYPES = (
@@ -47,8 +49,15 @@ class Extent:
 
 def measure_extent(frame: DataFrame, column: str) -> Extent:
     """Scan one column for its extent. That of no rows is the empty span from 0 to -1."""
-    count, low, high = frame.agg(F.count(column), F.min(column), F.max(column)).first()
-    return Extent(count, low, high) if count else Extent(0, 0, -1)
+    return measure_extents([frame], column)[0]
+
+
+def measure_extents(frames: Sequence[DataFrame], column: str) -> list[Extent]:
+    """Scan the same column of several frames for its extent in each, in one query."""
+    figures = F.count(column), F.min(column), F.max(column)
+    each = (frame.agg(F.lit(number), *figures) for number, frame in enumerate(frames))
+    rows = sorted(reduce(lambda above, below: above.union(below), each).collect())
+    return [Extent(count, low, high) if count else Extent(0, 0, -1) for _, count, low, high in rows]
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -62,24 +71,44 @@ def broadcast_budget(spark: SparkSession) -> int:
         return int(configured)
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return 0
+    return min(int(smallest_heap(spark) * HEAP_SHARE_FOR_BROADCAST), MAX_BROADCAST_BYTES)
+
+
+@lru_cache(maxsize=4)
+def smallest_heap(spark: SparkSession) -> int:
+    """Return the bytes of the smallest heap among the application's JVMs."""
     heap = spark._jvm.Runtime.getRuntime().maxMemory()
-    if not is_local(spark):
-        heap = min(heap, spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20)
-    return min(int(heap * HEAP_SHARE_FOR_BROADCAST), MAX_BROADCAST_BYTES)
+    if is_local(spark):
+        return heap
+    return min(heap, spark._jsc.getConf().getSizeAsMb("spark.executor.memory", "1g") << 20)
 
 
-def fits_broadcast(frame: DataFrame, rows: int, value_bytes: int | None = None) -> bool:
-    """Tell whether `rows` rows of `frame` are certain to fit the broadcast budget.
+def max_row_bytes(frame: DataFrame, value_bytes: int | None = None) -> float:
+    """Bound the size of a row.
 
-    A string, binary or nested column has no known size, so it never fits unless the caller
-    vouches that no such value exceeds `value_bytes`.
+    A string, binary or nested column has no known size, so the bound is infinite unless the
+    caller vouches that no such value exceeds `value_bytes`.
     """
     fields = frame.schema.fields
     unsized = sum(not isinstance(field.dataType, FIXED_WIDTH_TYPES) for field in fields)
     if unsized and value_bytes is None:
-        return False
-    row_bytes = FIELD_BYTES * (len(fields) + 1) + unsized * (value_bytes or 0)
-    return rows * row_bytes < broadcast_budget(frame.sparkSession)
+        return math.inf
+    return FIELD_BYTES * (len(fields) + 1) + unsized * (value_bytes or 0)
+
+
+def fits_broadcast(frame: DataFrame, rows: int, value_bytes: int | None = None) -> bool:
+    """Tell whether `rows` rows of `frame` are certain to fit the broadcast budget."""
+    return rows * max_row_bytes(frame, value_bytes) < broadcast_budget(frame.sparkSession)
+
+
+def shuffled_join_strategy(spark: SparkSession, total_bytes: float, partitions: int) -> str:
+    """Name the hint for joining a table that is spread evenly over `partitions`.
+
+    A hash join is quicker but cannot spill, so it is chosen only if each task's share is known
+    to be small beside the heap. Otherwise it is a sort-merge join.
+    """
+    fits = total_bytes / partitions < smallest_heap(spark) * HEAP_SHARE_FOR_HASH_JOIN
+    return "shuffle_hash" if fits else "merge"
 
 
 def measures_small(frame: DataFrame) -> bool:
@@ -97,16 +126,9 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame, rows) else frame
 
 
-def max_partitions(spark: SparkSession) -> int:
-    """Return the most partitions that `partitions_for` hands out in this session."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-
-
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """Choose a partition count where adaptive execution cannot, as for cached or exploded rows."""
     cores = spark.sparkContext.defaultParallelism
     if rows < cores * MIN_ROWS_PER_TASK:
         return max(1, math.ceil(rows / MIN_ROWS_PER_TASK))
-    waves = math.ceil(rows / (cores * ROWS_PER_TASK))
-    return min(waves * cores, max_partitions(spark))
+    return cores * math.ceil(rows / (cores * ROWS_PER_TASK))

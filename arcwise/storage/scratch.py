@@ -74,6 +74,12 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return _register(saved, folder)
 
 
+def counted_checkpoint(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Make a `checkpoint` and count its rows in the same pass."""
+    saved, observed = measured_checkpoint(frame, [F.count("*").alias("rows")])
+    return saved, observed["rows"]
+
+
 def measured_checkpoint(
     frame: DataFrame, metrics: Sequence[Column], columns: Sequence[Column] = ()
 ) -> tuple[DataFrame, dict[str, Any]]:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +17,9 @@ from pyspark.sql.types import StructType
 
 from arcwise.operators.csr import Csr
 from arcwise.operators.graph import Graph
-from arcwise.session import small_frame
+from arcwise.session import session_settings, small_frame
 from arcwise.sources.tables import SCHEMAS
+from arcwise.storage.scratch import shared_folder
 
 ALL_SCHEMAS = {**SCHEMAS, "graph_vertices": "id long, handle string, posts long, verified boolean"}
 
@@ -86,3 +89,17 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a query without adaptive execution, and count the rows that its table scans give out."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = (leaves.apply(number) for number in range(leaves.size()))
+    scans = (node for node in nodes if re.search("parquet|InMemory", node.nodeName()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    return set(Path(urlparse(shared_folder(spark)).path).iterdir())

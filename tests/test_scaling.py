@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arcwise.operators import ordering, sizing
-from arcwise.operators.joins import lookup_join, plan_spread
+from arcwise.operators.joins import lookup_join, plan_spread, tiled_join
 from arcwise.operators.run_analysis import SERIES, rerun_regressions
 from arcwise.plans import runs, table_graphs
 from arcwise.session import session_settings
@@ -49,6 +49,26 @@ def test_a_hot_key_is_dealt_over_partitions(skewed):
     assert largest_share(spread.split(skewed).repartition(8, *spread.columns)) < 0.3
 
 
+def test_a_hot_null_key_is_dealt_over_partitions_too(skewed):
+    nulls = skewed.selectExpr("nullif(key, 7) AS key")
+    spread = plan_spread(nulls, ["key"])
+    assert largest_share(spread.split(nulls).repartition(8, *spread.columns)) < 0.3
+
+
+def test_a_join_that_cannot_spill_is_chosen_only_for_small_shares(spark):
+    assert sizing.shuffled_join_strategy(spark, 10**12, 10**6) == "shuffle_hash"
+    assert sizing.shuffled_join_strategy(spark, 10**12, 10**3) == "merge"
+    assert sizing.partitions_for(spark, 10**12) >= 10**12 / sizing.ROWS_PER_TASK
+
+
+def test_the_pairs_of_one_large_key_are_made_by_many_tasks(spark):
+    left = spark.range(300).selectExpr("least(id, 3) AS key", "id AS a")
+    right = spark.range(1, 200).selectExpr("least(id, 3) AS key", "id AS b")
+    tiled = tiled_join(left, right, ["key"], tile_rows=50)
+    assert_same_rows(tiled, left.join(right, "key"))
+    assert largest_share(tiled) < 0.35
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how):
