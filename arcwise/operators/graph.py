@@ -33,7 +33,7 @@ class Graph:
         self.vertices = vertices
         self.edges = edges
         self.directed = directed
-        self._ids = ids
+        self.known_ids = ids
 
     @property
     def spark(self) -> SparkSession:
@@ -48,13 +48,13 @@ class Graph:
     @property
     def ids(self) -> Extent:
         """The count and range of the vertex ids, measured on first use unless given."""
-        if self._ids is None:
-            self._ids = measure_extent(self.vertices, "id")
-        return self._ids
+        if self.known_ids is None:
+            self.known_ids = measure_extent(self.vertices, "id")
+        return self.known_ids
 
     def with_edges(self, edges: DataFrame) -> Graph:
         """Return the same vertices with other arcs."""
-        return Graph(self.vertices, edges, self.directed, self._ids)
+        return Graph(self.vertices, edges, self.directed, self.known_ids)
 
     @contextmanager
     def cached(self) -> Iterator[Graph]:

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwise.operators.graph import Graph, complete_arcs
 from arcwise.operators.joins import KeySpread, lookup_join, plan_spread
-from arcwise.operators.sizing import fits_broadcast
+from arcwise.operators.sizing import broadcast_budget, max_row_bytes, shuffled_join_strategy
 
-# Takes the rows of the vertices that send, and returns `id` and what that vertex received.
-Sender = Callable[[DataFrame], DataFrame]
+# Up to so many senders are named in a filter, by which the cache skips its other batches.
+FEW_SENDERS = 32
+ARCS_PER_CACHED_BATCH = 10_000
+
+
+class Sender(Protocol):
+    """One superstep's sending."""
+
+    def __call__(self, senders: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Take `at_most` rows of vertices that send, and return `id` and what it received."""
 
 
 @dataclass(frozen=True)
@@ -43,9 +54,21 @@ def messages_fit_broadcast(
     messages: Mapping[str, Message], vertices: DataFrame, count: int
 ) -> bool:
     """Tell whether the messages of `count` rows like `vertices` are certain to fit a broadcast."""
-    bounds = [message.max_bytes for message in messages.values()]
-    value_bytes = None if None in bounds else max(bounds)
-    return fits_broadcast(vertices.select(_outgoing(messages)), count, value_bytes)
+    return count * _message_bytes(messages, vertices) < broadcast_budget(vertices.sparkSession)
+
+
+class _Layout(NamedTuple):
+    arcs: DataFrame
+    spread: KeySpread
+    size: int
+
+    def arcs_of(self, senders: DataFrame, count: int) -> DataFrame:
+        """Return the arcs, narrowed to those of the senders if that skips most cached batches."""
+        batches_per_partition = self.size / self.spread.partitions / ARCS_PER_CACHED_BATCH
+        if count > min(FEW_SENDERS, batches_per_partition / 2):
+            return self.arcs
+        matches = (F.col("src") == row.id for row in senders.select("id").take(FEW_SENDERS))
+        return self.arcs.where(reduce(operator.or_, matches, F.lit(False)))
 
 
 class CachedArcs:
@@ -53,49 +76,81 @@ class CachedArcs:
 
     While one message per vertex fits a broadcast they are partitioned by destination, and sending
     needs no shuffle at all. Beyond that they are partitioned by source, and only the senders and
-    the partly reduced messages are shuffled. Either way a hub's arcs are salted over partitions.
+    the partly reduced messages are shuffled. Either way a hub's arcs are salted over partitions,
+    and each partition is sorted by source, so that a few senders need only a few cached batches.
+
+    If the arcs come from a cache already, name that in `replaces`. It then serves the first
+    superstep as it is, and is dropped as soon as a second one has made the partitioning pay.
     """
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, replaces: DataFrame | None = None):
         self._edges = complete_arcs(edges)
-        self._layouts: dict[str, tuple[DataFrame, KeySpread]] = {}
+        self._replaces = replaces
+        self._sent = False
+        self._layouts: dict[str, _Layout] = {}
+
+    @classmethod
+    def of(cls, graph: Graph) -> CachedArcs:
+        """Take over the arcs of a graph, and the cache of `Graph.cached` if it has one."""
+        return cls(graph.arcs, graph.edges if graph.edges.is_cached else None)
 
     def __enter__(self) -> CachedArcs:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        for arcs, _ in self._layouts.values():
-            arcs.unpersist()
+        for layout in self._layouts.values():
+            layout.arcs.unpersist()
         self._layouts.clear()
 
-    def sender(self, messages: Mapping[str, Message], vertices: DataFrame, count: int) -> Sender:
-        """Return the function that sends `messages` from up to `count` rows like `vertices`."""
-        outgoing, reduced = _outgoing(messages), _reduced(messages)
-        small = messages_fit_broadcast(messages, vertices, count)
-        arcs, spread = self._layout("dst" if small else "src")
-        receiver = F.col("dst").alias("id")
-
-        def by_broadcast(senders: DataFrame) -> DataFrame:
-            sent = arcs.join(F.broadcast(senders.select(outgoing)), "src")
-            return sent.groupBy(receiver).agg(*reduced)
-
-        def by_shuffle(senders: DataFrame) -> DataFrame:
-            copies = spread.replicate(senders.select(outgoing))
-            copies = copies.repartition(spread.partitions, *spread.columns).hint("shuffle_hash")
-            return arcs.join(copies, spread.columns).groupBy(receiver).agg(*reduced)
+    def prepare(self, vertices: DataFrame, count: int) -> None:
+        """Fill the cache now, for messages of one number from each of `count` vertices."""
+        small = messages_fit_broadcast({"number": Message(F.lit(0.0), F.sum)}, vertices, count)
+        self._layout("dst" if small else "src")
 
-        return by_broadcast if small else by_shuffle
-
-    def _layout(self, key: str) -> tuple[DataFrame, KeySpread]:
+    def sender(self, messages: Mapping[str, Message], vertices: DataFrame, count: int) -> Sender:
+        """Return the function that sends `messages` from up to `count` rows like `vertices`.
+
+        It chooses its join anew for every call, from the number of senders.
+        """
+        spark, outgoing, reduced = vertices.sparkSession, _outgoing(messages), _reduced(messages)
+        row_bytes, budget = _message_bytes(messages, vertices), broadcast_budget(spark)
+        key = "dst" if count * row_bytes < budget else "src"
+
+        def send(senders: DataFrame, at_most: int | None = None) -> DataFrame:
+            sending, values = count if at_most is None else at_most, senders.select(outgoing)
+            is_first, self._sent = not self._sent, True
+            if key == "dst" and is_first and self._replaces is not None:
+                sent = self._edges.join(F.broadcast(values), "src")
+            elif sending * row_bytes < budget:
+                sent = self._layout(key).arcs_of(senders, sending).join(F.broadcast(values), "src")
+            else:
+                arcs, spread, _ = self._layout(key)
+                strategy = shuffled_join_strategy(spark, sending * row_bytes, spread.partitions)
+                copies = spread.replicate(values).repartition(spread.partitions, *spread.columns)
+                sent = arcs.join(copies.hint(strategy), spread.columns)
+            return sent.groupBy(F.col("dst").alias("id")).agg(*reduced)
+
+        return send
+
+    def _layout(self, key: str) -> _Layout:
         if key not in self._layouts:
             spread = plan_spread(self._edges, [key])
             arcs = spread.split(self._edges).repartition(spread.partitions, *spread.columns)
-            self._layouts[key] = arcs.persist(), spread
+            arcs = arcs.sortWithinPartitions("src").persist()
             # Only a filled cache tells the planner how it is partitioned.
-            arcs.count()
+            self._layouts[key] = _Layout(arcs, spread, arcs.count())
+            if self._replaces is not None:
+                self._replaces.unpersist()
+                self._replaces = None
         return self._layouts[key]
 
 
+def _message_bytes(messages: Mapping[str, Message], vertices: DataFrame) -> float:
+    bounds = [message.max_bytes for message in messages.values()]
+    value_bytes = None if None in bounds else max(bounds)
+    return max_row_bytes(vertices.select(_outgoing(messages)), value_bytes)
+
+
 def _outgoing(messages: Mapping[str, Message]) -> list[Column]:
     values = (message.value.alias(name) for name, message in messages.items())
     return [F.col("id").alias("src"), *values]

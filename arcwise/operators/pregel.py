@@ -118,9 +118,10 @@ def supersteps(
     small = messages_fit_broadcast(program.messages, state, step.vertex_count)
     strategy = "shuffle_hash" if small else "merge"
     advance = _transition(program, program.update, program.active)
+    skip_inactive = program.skip_inactive
     while not step.converged and step.number != max_iter:
-        senders = state.where(ACTIVE) if program.skip_inactive else state
-        outdated, informed = state, state.join(send(senders).hint(strategy), "id", "left")
+        sent = send(state.where(ACTIVE), metrics[ACTIVE_COUNT]) if skip_inactive else send(state)
+        outdated, informed = state, state.join(sent.hint(strategy), "id", "left")
         for name in program.shared:
             informed = informed.withColumn(name, _parameter(metrics[name]))
         state, metrics = advance(informed)

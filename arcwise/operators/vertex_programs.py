@@ -8,16 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwise.operators.graph import Graph, both_directions, distinct_ties, rename_ends
-from arcwise.operators.joins import lookup_join
+from arcwise.operators.joins import lookup_join, stack
 from arcwise.operators.messages import CachedArcs, Message
-from arcwise.operators.pregel import VertexProgram, pregel, previous, run_program
-from arcwise.storage.scratch import checkpoint, counted_table, scratch_scope
+from arcwise.operators.pregel import Superstep, VertexProgram, pregel, previous
+from arcwise.operators.sizing import fits_broadcast
+from arcwise.storage.scratch import (
+    checkpoint,
+    counted_checkpoint,
+    counted_table,
+    release,
+    scratch_scope,
+)
 
 # How far labels spread before the vertices that share one are merged: briefly on the whole graph,
 # and longer on the merged ones, where a superstep costs less than another merge.
 FIRST_SPREAD = 3
 LATER_SPREAD = 9
 
+# So many frontiers are kept apart before they are merged, which keeps the plans short.
+FRONTIERS_PER_FOLD = 32
+
 
 @dataclass(frozen=True)
 class Labelling:
@@ -44,29 +54,39 @@ def smooth_scores(graph: Graph, start: Column, iterations: int) -> DataFrame:
 def nearest_origins(graph: Graph, is_origin: Column) -> Labelling:
     """Find each vertex's fewest `hops` from any origin, and the smallest `origin_id` that near.
 
-    Both are null where no origin has a path. Only the vertices reached last send, and as all of
-    them are equally far out, the first messages that a vertex gets settle it.
+    Both are null where no origin has a path. Only the vertices reached last are active, and as
+    all of them are equally far out, the first messages that a vertex gets settle it for good. So
+    a superstep stores just the vertices that it reaches, and ends the search if there are none.
     """
-    program = VertexProgram(
-        initial={
-            "hops": F.when(is_origin, 0).cast("long"),
-            "origin_id": F.when(is_origin, F.col("id")),
-        },
-        messages={
-            "offered_hops": Message(F.col("hops") + 1, F.min),
-            "offered_origin": Message(F.col("origin_id"), F.min),
-        },
-        update={
-            "hops": F.coalesce("hops", "offered_hops"),
-            "origin_id": F.coalesce("origin_id", "offered_origin"),
-        },
-        active=F.col("hops").isNotNull() & previous("hops").isNull(),
-        initially_active=F.col("hops").isNotNull(),
-        skip_inactive=True,
-    )
+    messages = {
+        "hops": Message(F.col("hops") + 1, F.min),
+        "origin_id": Message(F.col("origin_id"), F.min),
+    }
+    origins = graph.vertices.where(is_origin).selectExpr("id", "0L AS hops", "id AS origin_id")
+    frontier, active = counted_checkpoint(origins)
+    settled, iterations = [frontier], 0
     with CachedArcs(graph.arcs) as arcs:
-        last = run_program(graph.vertices, arcs, program)
-    return Labelling(last.state, last.number)
+        send = arcs.sender(messages, frontier, graph.ids.count)
+        while active:
+            frontier, active = _unsettled(send(frontier, active), stack(settled))
+            if len(settled) == FRONTIERS_PER_FOLD:
+                folded, settled = settled, [checkpoint(stack(settled).hint("rebalance", "id"))]
+                release(*folded)
+            settled.append(frontier)
+            iterations += 1
+    return Labelling(graph.vertices.select("id").join(stack(settled), "id", "left"), iterations)
+
+
+def _unsettled(offers: DataFrame, settled: DataFrame) -> tuple[DataFrame, int]:
+    """Store the offers to vertices that are not settled, without moving those if offers are few."""
+    count = offers.persist().count()
+    try:
+        known = settled.select("id")
+        if fits_broadcast(known, count):
+            known = F.broadcast(known.join(F.broadcast(offers.select("id")), "id", "semi"))
+        return counted_checkpoint(offers.join(known, "id", "anti"))
+    finally:
+        offers.unpersist()
 
 
 def weak_components(graph: Graph) -> Labelling:

@@ -7,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from arcwise.operators import vertex_programs
 from arcwise.operators.graph import Graph
 from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pregel import VertexProgram, pregel, previous, supersteps
@@ -14,7 +15,7 @@ from arcwise.operators.sizing import BROADCAST_SETTING
 from arcwise.operators.vertex_programs import nearest_origins, weak_components
 from arcwise.session import session_settings
 from arcwise.storage.scratch import shared_folder
-from tests.support import assert_same_rows, make_graph, physical_plan, rows_of
+from tests.support import assert_same_rows, make_graph, physical_plan, rows_of, rows_scanned
 
 CHAIN = [(0, 1), (1, 2), (2, 3)]
 
@@ -117,3 +118,49 @@ def test_the_smallest_of_the_nearest_origins_wins(spark):
     found = sorted(rows_of(nearest.vertices.where("id >= 10")))
     assert found == [(10, 1, 1), (11, 1, 2), (12, 2, 2), (13, None, None)]
     assert nearest.iterations == 3
+
+
+def test_components_that_end_at_different_levels_stay_apart(spark):
+    hashed = [vertex for (vertex,) in rows_of(spark.range(400).select(F.xxhash64("id")))]
+    graph = make_graph(spark, [*range(400), *hashed], zip(range(399), range(1, 400)))
+    expected = [(vertex, 0, 400) for vertex in range(400)] + [(lone, lone, 1) for lone in hashed]
+    assert_same_rows(weak_components(graph).vertices, expected)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_a_hop_stores_only_the_vertices_that_it_reaches(spark, monkeypatch):
+    stored, store = [], vertex_programs.counted_checkpoint
+
+    def counting(frame):
+        stored.append(store(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(vertex_programs, "counted_checkpoint", counting)
+    monkeypatch.setattr(vertex_programs, "FRONTIERS_PER_FOLD", 2)
+    graph = make_graph(spark, range(100), [*CHAIN, (1, 0), (1, 4), (3, 1)])
+    nearest = nearest_origins(graph, F.col("id") == 0).vertices
+    assert [rows for _, rows in stored] == [1, 1, 2, 1, 0]
+    assert_same_rows(nearest.dropna(), [(0, 0, 0), (1, 1, 0), (2, 2, 0), (4, 2, 0), (3, 3, 0)])
+
+
+def test_a_lone_sender_is_broadcast_and_reads_few_of_the_cached_arcs(spark):
+    vertices = spark.range(100_000)
+    edges = spark.range(2_000_000).selectExpr("id % 100000 AS src", "id % 7 AS dst")
+    with session_settings(spark, {BROADCAST_SETTING: "1000"}), CachedArcs(edges) as arcs:
+        send = arcs.sender({"heard": Message(F.lit(1), F.sum)}, vertices, 100_000)
+        heard = send(vertices.where("id = 4242"), 1)
+        assert 0 < rows_scanned(heard) < 1_000_000
+        assert "BroadcastHashJoin" in physical_plan(heard)
+        assert_same_rows(heard, edges.where("src = 4242").groupBy("dst").count())
+
+
+def test_arcs_that_are_cached_already_are_never_held_twice(spark):
+    def caches():
+        return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    before, held = caches(), []
+    with make_graph(spark, range(4), CHAIN).cached() as graph, CachedArcs.of(graph) as arcs:
+        for last in supersteps(graph.vertices, arcs, summing_program(), 3):
+            held.append(caches() - before)
+    assert [len(own) for own in held[1:]] == [1, 1, 1] and held[1] != held[2] == held[3]
+    assert_same_rows(last.state, [(0, -1), (1, -1), (2, -1), (3, 1)])
