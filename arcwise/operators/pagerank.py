@@ -28,8 +28,8 @@ from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pregel import Superstep, VertexProgram, previous, run_program
 from arcwise.storage.scratch import measured_checkpoint, release
 
-# The cap on iterations of a variant that stops by tolerance when the caller sets none.
-ITERATION_LIMIT = 100_000
+# `pagerank_pregel` is defined to end after so many iterations; no other variant has a cap.
+PREGEL_MAX_ITER = 100_000
 
 # A change that equals the tolerance but for floating-point noise does not count as above it.
 DELTA_SLACK = 1e-12
@@ -60,11 +60,6 @@ class RankSettings:
         if self.max_iter is not None and self.max_iter < 0:
             raise ValueError(f"max_iter must not be negative, as {self.max_iter} is")
 
-    @property
-    def cap(self) -> int:
-        """The most iterations to run."""
-        return ITERATION_LIMIT if self.max_iter is None else self.max_iter
-
 
 DEFAULT_SETTINGS = RankSettings()
 
@@ -81,6 +76,15 @@ class Ranking:
     iterations: int
     converged: bool
 
+    @property
+    def figures(self) -> dict[str, int | bool]:
+        """What a result line says of the ranking. `converged` is false if a cap ended it."""
+        return {
+            "iterations": self.iterations,
+            "score_count": self.score_count,
+            "converged": self.converged,
+        }
+
     def with_iterations(self, *columns: str | Column) -> DataFrame:
         """Select columns of the ranks, and repeat `iterations` in every row."""
         return self.ranks.select(*columns, F.lit(self.iterations).cast("long").alias("iterations"))
@@ -136,9 +140,9 @@ def rescaled(last: Superstep, rank_sum: float = 1.0) -> Ranking:
     return Ranking(ranks, last.vertex_count, last.number, last.converged)
 
 
-def run_on_all(graph: Graph, program: VertexProgram, max_iter: int, *keep: str) -> Superstep:
+def run_on_all(graph: Graph, program: VertexProgram, max_iter: int | None, *keep: str) -> Superstep:
     """Run a program on all vertices, which have an `out_degree` and the attributes in `keep`."""
-    with CachedArcs(graph.arcs) as arcs:
+    with CachedArcs.of(graph) as arcs:
         return run_program(all_out_degrees(graph, keep), arcs, program, max_iter)
 
 
@@ -148,8 +152,15 @@ def pagerank_pregel(graph: Graph, settings: RankSettings = DEFAULT_SETTINGS) ->
     A source is scored whether or not it is listed as a vertex, while N counts the listed ones.
     What flows to a sink is lost, and the ranks are not rescaled.
     """
-    with CachedArcs(graph.arcs) as arcs:
-        return rank_by_vote(with_out_degree(graph).vertices, arcs, graph.ids.count, settings)
+    with CachedArcs.of(graph) as arcs:
+        return rank_sources(graph, arcs, settings)
+
+
+def rank_sources(graph: Graph, arcs: CachedArcs, settings: RankSettings) -> Ranking:
+    """Run `pagerank_pregel` over the graph's cached arcs."""
+    if settings.max_iter is None:
+        settings = replace(settings, max_iter=PREGEL_MAX_ITER)
+    return rank_by_vote(with_out_degree(graph).vertices, arcs, graph.ids.count, settings)
 
 
 def rank_by_vote(
@@ -161,15 +172,22 @@ def rank_by_vote(
         return Ranking(nothing.where(F.lit(False)), 0, 0, True)
     program = power_iteration(settings.reset, F.lit(1 / vertex_count))
     program = replace(program, active=rank_change() > settings.tol)
-    last = run_program(sources, arcs, program, settings.cap)
+    last = run_program(sources, arcs, program, settings.max_iter)
     return Ranking(last.state, last.vertex_count, last.number, last.converged)
 
 
 def pagerank_fixed(graph: Graph, settings: RankSettings) -> Ranking:
     """Rank all vertices for exactly `max_iter` iterations, whatever the tolerance."""
+    with CachedArcs.of(graph) as arcs:
+        return rank_for_iterations(graph, arcs, settings)
+
+
+def rank_for_iterations(graph: Graph, arcs: CachedArcs, settings: RankSettings) -> Ranking:
+    """Run `pagerank_fixed` over the graph's cached arcs."""
     if settings.max_iter is None:
         raise ValueError("a fixed number of iterations needs max_iter")
-    last = run_on_all(graph, power_iteration(settings.reset, F.lit(1.0)), settings.max_iter)
+    program = power_iteration(settings.reset, F.lit(1.0))
+    last = run_program(all_out_degrees(graph), arcs, program, settings.max_iter)
     return rescaled(last, graph.ids.count)
 
 
@@ -194,11 +212,12 @@ def rank_by_gains(graph: Graph, weighted_arcs: CachedArcs, settings: RankSetting
     latest, counted = measured_checkpoint(latest, counts)
     send = weighted_arcs.sender({"gain": message}, latest, graph.ids.count)
     earlier, iterations = [], 0
-    while counted["senders"] and iterations < settings.cap:
+    while counted["senders"] and iterations != settings.max_iter:
         if len(earlier) == GAINS_PER_FOLD:
             earlier = [_add_gains(earlier)[0]]
         earlier.append(latest)
-        latest, counted = measured_checkpoint(send(latest.where(sends)), counts)
+        gains = send(latest.where(sends), counted["senders"])
+        latest, counted = measured_checkpoint(gains, counts)
         iterations += counted["receivers"] > 0
 
     values, value_sum = _add_gains([*earlier, latest])
@@ -210,8 +229,7 @@ def _add_gains(gains: list[DataFrame]) -> tuple[DataFrame, float]:
     """Replace checkpointed gains by their sum per vertex, and also return the sum of all."""
     sums = stack(gains).groupBy("id").agg(total("gain"))
     sums, measured = measured_checkpoint(sums, [total("gain")])
-    for added in gains:
-        release(added)
+    release(*gains)
     return sums, measured["gain"]
 
 
@@ -228,7 +246,7 @@ def pagerank_probability(
         metrics={**program.metrics, "change": NORMS[norm](rank_change())},
         halt=lambda metrics: metrics["change"] <= settings.tol,
     )
-    return rescaled(run_on_all(graph, program, settings.cap))
+    return rescaled(run_on_all(graph, program, settings.max_iter))
 
 
 def pagerank_personalized(graph: Graph, seeds: Column, iterations: int, reset: float) -> Ranking:

@@ -76,7 +76,7 @@ def convergence_trace(graph: Graph, settings: RankSettings) -> DataFrame:
     program = pagerank.power_iteration(settings.reset, pagerank.uniform(graph))
     program = replace(program, metrics=figures)
     with CachedArcs(graph.arcs) as arcs:
-        steps = supersteps(pagerank.all_out_degrees(graph), arcs, program, settings.cap)
+        steps = supersteps(pagerank.all_out_degrees(graph), arcs, program, settings.max_iter)
         rows = [(step.number, *map(step.metrics.get, figures)) for step in steps if step.number]
     return small_frame(
         graph.spark,
@@ -135,7 +135,7 @@ def variant_shares(graph: Graph, settings: RankSettings, iterations: int) -> dic
     def has_stopped(variant: str, step: Superstep) -> bool:
         if variant == "fixed":
             return step.number == iterations
-        return step.number == settings.cap or step.number and step.metrics[variant] <= settings.tol
+        return step.number == settings.max_iter or step.number and step.metrics[variant] <= settings.tol
 
     variants = ("fixed", "pregel", "probability")
     stops: dict[str, Superstep] = {}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arcwise.operators import pagerank
 from arcwise.operators.graph import Graph
-from arcwise.operators.pagerank import DEFAULT_SETTINGS, ITERATION_LIMIT, Ranking
+from arcwise.operators.pagerank import DEFAULT_SETTINGS, Ranking
 
 
 def pagerank_within(
@@ -48,7 +48,7 @@ def pagerank_within(
         halt=lambda metrics: metrics["error"] <= absolute,
     )
     attributes = [start] if start else []
-    return pagerank.rescaled(pagerank.run_on_all(graph, program, ITERATION_LIMIT, *attributes))
+    return pagerank.rescaled(pagerank.run_on_all(graph, program, None, *attributes))
 
 
 def leading_vertices(graph: Graph, count: int, relative: float, absolute: float) -> DataFrame:

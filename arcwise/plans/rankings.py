@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arcwise.functions.payload import result_line
 from arcwise.operators import pagerank, rank_analysis
 from arcwise.operators.baskets import pagerank_baskets
 from arcwise.operators.graph import both_directions, distinct_ties
-from arcwise.operators.pagerank import DEFAULT_SETTINGS, RankSettings
+from arcwise.operators.pagerank import DEFAULT_SETTINGS, Ranking, RankSettings
 from arcwise.plans.table_graphs import valid_member_graph
 from arcwise.sources.graph_files import read_member_graph
 from arcwise.sources.tables import read_table
@@ -29,7 +30,7 @@ def tables_pagerank_pregel(
 ) -> DataFrame:
     """Rank every source of an arc by message passing, until all of them vote to stop."""
     ranking = pagerank.pagerank_pregel(read_member_graph(spark, data_dir), settings)
-    return ranking.with_iterations("id", "out_degree", "rank")
+    return _reported(ranking).with_iterations("id", "out_degree", "rank")
 
 
 def pagerank_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def pagerank_top_vertices(
 ) -> DataFrame:
     """List the highest-ranked members with their names and in-degrees."""
     graph = valid_member_graph(spark, data_dir)
-    ranks = pagerank.pagerank_probability(graph, settings).ranks
+    ranks = _reported(pagerank.pagerank_probability(graph, settings)).ranks
     leaders = rank_analysis.top_vertices(graph, ranks, count)
     return leaders.select("place", "id", "handle", "in_degree", "rank")
 
@@ -54,7 +55,7 @@ def pagerank_undirected(
     graph = valid_member_graph(spark, data_dir, read_once=True)
     ties = scratch_table(distinct_ties(graph.edges))
     ranking = pagerank.pagerank_probability(graph.with_edges(both_directions(ties)), settings)
-    return ranking.with_iterations("id", F.col("out_degree").alias("neighbors"), "rank")
+    return _reported(ranking).with_iterations("id", F.col("out_degree").alias("neighbors"), "rank")
 
 
 def pagerank_copurchase(
@@ -64,7 +65,7 @@ def pagerank_copurchase(
     lines = read_table(spark, data_dir, "lineitem")
     lines = lines.selectExpr("l_orderkey AS basket", "l_partkey AS item")
     ranking = pagerank_baskets(lines, read_table(spark, data_dir, "part").count(), settings)
-    return ranking.with_iterations("id", "rank")
+    return _reported(ranking).with_iterations("id", "rank")
 
 
 def pagerank_personalized(
@@ -133,3 +134,8 @@ def pagerank_tolerance_sweep(
     """Show what each stop rule and tolerance costs in iterations and leaves in error."""
     graph = valid_member_graph(spark, data_dir)
     return rank_analysis.tolerance_sweep(graph, tolerances, cap, reset)
+
+
+def _reported(ranking: Ranking) -> Ranking:
+    print(result_line(ranking.figures), flush=True)
+    return ranking
