@@ -1,10 +1,12 @@
 """PageRank on a co-occurrence graph: two items are tied if some basket holds both.
 
 A basket of k items implies k^2 arcs, which are written out only while k is small. The items of
-large baskets are grouped into classes that lie in exactly the same large baskets, and rank flows
-from class to class as sums. One basket with a third of all rows is then a single class, and the
-ranks are still exactly those of the full graph. The work grows with the square of the number of
-classes within a basket, so it is large only where many large baskets overlap.
+large baskets are grouped into classes that lie in exactly the same large baskets. Each class has
+a home, the basket with the most classes, and gets the rank of all its items as one sum. Only the
+links that a class's home does not cover are listed. The ranks are exactly those of the full graph.
+
+The largest basket thus costs no pair at all. A smaller one costs, for each of its classes that is
+at home elsewhere, one link per class of the basket outside that home.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from pyspark.sql import functions as F
 
 from arcwise.functions.numbers import total
 from arcwise.operators.graph import ENDS, both_directions, degrees, look_up_ends
-from arcwise.operators.joins import lookup_join
+from arcwise.operators.joins import lookup_join, tiled_join
 from arcwise.operators.messages import CachedArcs, Message, Sender
 from arcwise.operators.pagerank import Ranking, RankSettings, rank_by_vote
-from arcwise.storage.scratch import scratch_table
+from arcwise.storage.scratch import counted_table, release, scratch_scope, scratch_table
 
 # The most lines in a basket whose ties are written out, and the longest array that is collected.
 SMALL_BASKET = 256
@@ -44,7 +46,7 @@ def pagerank_baskets(
             lookup_join(members, large, ["basket"], how, table_rows=large_count)
             for how in ("semi", "anti")
         )
-        classes = _Classes.of(scratch_table(in_large.distinct()), small_basket)
+        classes = _Classes.of(in_large, small_basket)
         ties = scratch_table(classes.uncovered(_ties_within(in_small)))
         by_class = classes.neighbor_sums(classes.members.select("id", F.lit(1).alias("value")))
         neighbors = degrees(ties).union(by_class).groupBy("id").agg(total("degree"))
@@ -66,59 +68,93 @@ def _ties_within(members: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Classes:
     """The ties that large baskets make.
 
-    `members` gives each of `size` items (`id`) its `class`. `links` (`src`, `dst`) pairs the
-    classes that share a large basket, in both directions and each with itself.
+    `members` gives each of `size` items (`id`) its `class` and that class's `home`. `present`
+    lists the classes of each `basket`. `links` leads from a class (`src`) to each class (`dst`)
+    that shares a basket with it and whose home lacks it.
     """
 
     members: DataFrame
+    present: DataFrame
     links: DataFrame
     size: int
+    _last_sums: DataFrame | None = None
 
     @classmethod
     def of(cls, in_large: DataFrame, max_baskets: int) -> _Classes:
         """Group items by their set of baskets. One in very many of them is a class of its own."""
-        counts = in_large.groupBy("item").count()
-        ubiquitous = counts.where(F.col("count") > max_baskets).select("item")
-        signatures = (
-            lookup_join(in_large, ubiquitous, ["item"], "anti")
-            .groupBy(F.col("item").alias("id"))
-            .agg(F.sort_array(F.collect_list("basket")).cast("string").alias("baskets"))
-        )
-        names = signatures.groupBy("baskets").agg(F.min("id").alias("class"))
-        members = lookup_join(signatures, names, ["baskets"]).select("id", "class")
-        members = scratch_table(members.union(ubiquitous.select("item", "item")))
-        size = members.count()
-
-        present = lookup_join(in_large, members.toDF("item", "class"), ["item"], table_rows=size)
-        present = present.select("basket", "class").distinct()
-        links = present.toDF("basket", "src").join(present.toDF("basket", "dst"), "basket")
-        return cls(members, scratch_table(links.select(*ENDS).distinct()), size)
+        with scratch_scope() as keep:
+            in_large = scratch_table(in_large.distinct())
+            counts = in_large.groupBy("item").count()
+            ubiquitous = counts.where(F.col("count") > max_baskets).select("item")
+            signatures = (
+                lookup_join(in_large, ubiquitous, ["item"], "anti")
+                .groupBy("item")
+                .agg(F.sort_array(F.collect_list("basket")).cast("string").alias("baskets"))
+            )
+            names = signatures.groupBy("baskets").agg(F.min("item").alias("class"))
+            classed = lookup_join(signatures, names, ["baskets"]).select("item", "class")
+            classed, size = counted_table(classed.union(ubiquitous.select("item", "item")))
+
+            present = lookup_join(in_large, classed, ["item"], table_rows=size)
+            present, rows = counted_table(present.select("basket", "class").distinct())
+            sizes = present.groupBy("basket").count()
+            sized = lookup_join(present, sizes, ["basket"], table_rows=rows)
+            home = F.max(F.struct("count", "basket"))["basket"].alias("home")
+            homes = scratch_table(sized.groupBy("class").agg(home))
+            members = lookup_join(classed, homes, ["class"], table_rows=size)
+            members = scratch_table(members.selectExpr("item AS id", "class", "home"))
+            links = scratch_table(_links_beyond_homes(present, rows, homes))
+            return cls(keep(members), keep(present), keep(links), size)
 
     def uncovered(self, ties: DataFrame) -> DataFrame:
         """Drop the ties that a large basket makes as well."""
         ties = look_up_ends(ties, self.members, self.size, "left")
-        links = self.links.toDF("src_class", "dst_class")
-        # An item outside all large baskets stands for itself; no class has its name.
-        ties = ties.withColumns({f"{end}_class": F.coalesce(f"{end}_class", end) for end in ENDS})
-        return lookup_join(ties, links, links.columns, "anti").select(*ENDS)
+        at_home = self.present.toDF("dst_home", "src_class")
+        for covered in (at_home, self.links.toDF("src_class", "dst_class")):
+            ties = lookup_join(ties, covered, covered.columns, "anti")
+        return ties.select(*ENDS)
 
     def neighbor_sums(self, values: DataFrame) -> DataFrame:
-        """From every member's `id` and `value`, get the `sum` over the other members tied to it."""
+        """From every member's `id` and `value`, get the `sum` over the other members tied to it.
+
+        The result can be read until the next call.
+        """
         valued = self.members.join(values, "id")
-        sent = valued.groupBy(F.col("class").alias("src")).agg(F.sum("value").alias("sent"))
-        received = scratch_table(
-            lookup_join(self.links, sent, ["src"], table_rows=self.size)
-            .groupBy(F.col("dst").alias("class"))
-            .agg(F.sum("sent").alias("received"))
-        )
+        sent = valued.groupBy("class", "home").agg(F.sum("value").alias("sent"))
+
+        def sum_by(pairs: DataFrame, key: str) -> DataFrame:
+            joined = lookup_join(pairs, sent.drop("home"), ["class"], table_rows=self.size)
+            return joined.groupBy(key).agg(F.sum("sent").alias("received"))
+
+        in_homes = sum_by(self.present.toDF("home", "class"), "home")
+        from_home = lookup_join(sent, in_homes, ["home"], table_rows=self.present.count())
+        by_link = sum_by(self.links.toDF("class", "dst"), "dst")
+        both = from_home.select("class", "received").union(by_link)
+        received = scratch_table(both.groupBy("class").agg(total("received")))
+        if self._last_sums is not None:
+            release(self._last_sums)
+        self._last_sums = received
         sums = lookup_join(valued, received, ["class"], table_rows=self.size)
         return sums.select("id", (F.col("received") - F.col("value")).alias("sum"))
 
 
+def _links_beyond_homes(present: DataFrame, rows: int, homes: DataFrame) -> DataFrame:
+    """Link each class that is a guest in a basket to the classes there that its home lacks.
+
+    What a home lacks is worked out once per basket and home, not once per guest.
+    """
+    guests = lookup_join(present, homes, ["class"], table_rows=rows).where("home != basket")
+    guests = scratch_table(guests.selectExpr("basket", "home", "class AS dst"))
+    visited = tiled_join(guests.drop("dst").distinct(), present.toDF("basket", "src"), ["basket"])
+    at_home = present.toDF("home", "src")
+    lacking = lookup_join(visited, at_home, at_home.columns, "anti", table_rows=rows)
+    return tiled_join(guests, scratch_table(lacking), ["basket", "home"]).select(*ENDS).distinct()
+
+
 class _ArcsAndClasses(CachedArcs):
     """Sends one summed message both along written-out arcs and between classes."""
 
@@ -130,9 +166,9 @@ class _ArcsAndClasses(CachedArcs):
         along_arcs = super().sender(messages, vertices, count)
         ((name, message),) = messages.items()
 
-        def send(senders: DataFrame) -> DataFrame:
+        def send(senders: DataFrame, at_most: int | None = None) -> DataFrame:
             values = senders.select("id", message.value.alias("value"))
-            both = along_arcs(senders).union(self._classes.neighbor_sums(values))
+            both = along_arcs(senders, at_most).union(self._classes.neighbor_sums(values))
             return both.groupBy("id").agg(total(name))
 
         return send

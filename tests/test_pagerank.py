@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from arcwise.operators import pagerank
-from arcwise.operators.baskets import pagerank_baskets
+from arcwise.operators.baskets import SMALL_BASKET, _Classes, pagerank_baskets
 from arcwise.operators.pagerank import RankSettings
 from arcwise.operators.rank_bounds import pagerank_within
 from arcwise.session import small_frame
 from tests.brute_force import true_ranks
-from tests.support import assert_same_rows, make_graph, rows_of
+from tests.support import assert_same_rows, make_graph, rows_of, scratch_entries
 
 # A parallel arc, a loop, a sink (2), an isolated vertex (4) and one that only sends (5).
 ARCS = [(0, 1), (0, 1), (0, 2), (1, 3), (3, 0), (3, 2), (3, 3), (5, 0)]
@@ -130,3 +130,16 @@ def test_a_basket_of_ten_billion_arcs_is_never_written_out(spark):
     ranks = pagerank_baskets(lines, 100_000, RankSettings()).ranks
     summary = ranks.selectExpr("count(*)", "min(out_degree)", "min(rank)", "max(rank)")
     assert_same_rows(summary, [(100_000, 99_999, 1e-5, 1e-5)])
+
+
+def test_a_huge_basket_costs_no_pairs_however_many_others_overlap_it(spark):
+    huge = spark.range(100_000).selectExpr("-1L AS basket", "id AS item")
+    overlapping = spark.range(600 * 300).selectExpr("id div 300", "pmod(xxhash64(id), 100000)")
+    classes = _Classes.of(huge.union(overlapping), SMALL_BASKET)
+    assert classes.links.isEmpty()
+
+    ones = classes.members.selectExpr("id", "1 AS value")
+    classes.neighbor_sums(ones)
+    after_one_round = len(scratch_entries(spark))
+    assert rows_of(classes.neighbor_sums(ones).groupBy("sum").count()) == [(99_999, 100_000)]
+    assert len(scratch_entries(spark)) <= after_one_round
