@@ -5,22 +5,14 @@ Inputs have one row per run, with its settings and its graph's `n_nodes` and `n_
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arcwise.functions.numbers import GIB, heap_bytes, zero_below
-from arcwise.storage.scratch import checkpoint
+from arcwise.operators.grouped_regression import fit_and_score, sigmoid
 
 FIT_NOISE = 1e-6
 
-# So many of the commonest engines get coefficients of their own; the rest use the shared ones.
-ENGINES_WITH_OWN_TERMS = 16
-
 # Sizes enter the models as logarithms of their ratio to these, which centres the features.
 TYPICAL_EDGES = 1e7
 TYPICAL_NODES = 1e6
@@ -56,8 +48,8 @@ def fit_time_scaling(runs: DataFrame) -> DataFrame:
 def forecast_peak_memory(runs: DataFrame, trains: Column) -> DataFrame:
     """Learn `peak_rss_bytes` from the runs where `trains` holds, and predict it for the others.
 
-    The model is a ridge regression of the peak's logarithm, curved in the graph's size because a
-    fixed overhead dominates on small graphs. Returns `run_id`, `actual_bytes`, `predicted_bytes`.
+    Each engine gets a ridge regression of the peak's logarithm, curved in the graph's size since
+    a fixed overhead dominates on small graphs. Returns `run_id`, `actual_bytes`, `predicted_bytes`.
     """
     size, heap = _log_edges(), _log_heap()
     reader_limit = heap_bytes(F.regexp_replace("db_memory_limit", "[bB]$", ""))
@@ -71,8 +63,8 @@ def forecast_peak_memory(runs: DataFrame, trains: Column) -> DataFrame:
         F.ln(reader_limit / GIB),
     ]
     sampled = runs.where(F.col("peak_rss_bytes") > 0)
-    learner = LinearRegression(regParam=1e-3, solver="normal")
-    scored = _fit_and_score(learner, sampled, trains, terms, "peak_rss_bytes", F.ln)
+    sampled = sampled.withColumn("label", F.ln("peak_rss_bytes"))
+    scored = fit_and_score(sampled, "engine", terms, trains, keep=["run_id", "peak_rss_bytes"])
     log_bytes = F.least(F.greatest("score", F.lit(0.0)), F.lit(MAX_LOG_BYTES))
     return scored.select(
         "run_id",
@@ -84,14 +76,13 @@ def forecast_peak_memory(runs: DataFrame, trains: Column) -> DataFrame:
 def estimate_heap_risk(runs: DataFrame, trains: Column) -> DataFrame:
     """Learn `out_of_memory` from the runs where `trains` holds, and give the others a `risk`.
 
-    The model is a logistic regression on arcs per byte of heap, with a threshold for each engine.
+    Each engine gets a logistic regression on arcs per byte of heap.
     """
     heap = _log_heap()
     terms = [_log_edges() - heap, heap.isNull().cast("double")]
-    learner = LogisticRegression(regParam=1e-3, tol=1e-4, family="binomial")
-    scored = _fit_and_score(learner, runs, trains, terms, "out_of_memory", lambda oom: oom)
-    risk = 1 / (1 + F.exp(-F.col("score")))
-    return scored.select("run_id", "out_of_memory", risk.alias("risk"))
+    labelled, keep = runs.withColumn("label", F.col("out_of_memory")), ["run_id", "out_of_memory"]
+    scored = fit_and_score(labelled, "engine", terms, trains, keep=keep, logistic=True)
+    return scored.select(*keep, sigmoid(F.col("score")).alias("risk"))
 
 
 def _log_edges() -> Column:
@@ -100,44 +91,3 @@ def _log_edges() -> Column:
 
 def _log_heap() -> Column:
     return F.ln(heap_bytes(F.col("driver_memory")) / TYPICAL_HEAP)
-
-
-def _fit_and_score(
-    learner: LinearRegression | LogisticRegression,
-    runs: DataFrame,
-    trains: Column,
-    terms: list[Column],
-    outcome: str,
-    label_of: Callable[[Column], Column],
-) -> DataFrame:
-    """Fit a linear model on the training runs, and add its `score` to the others.
-
-    The features are the `terms`, null counting as 0, once for all runs and once more, with an
-    intercept, for each engine. Without a training run there is no model and no row.
-    """
-    runs = checkpoint(
-        runs.select(
-            "run_id",
-            "engine",
-            outcome,
-            trains.alias("trains"),
-            F.array(*(F.coalesce(term, F.lit(0.0)) for term in terms)).alias("terms"),
-        )
-    )
-    by_engine = runs.where("trains").groupBy("engine").count()
-    commonest = by_engine.orderBy(F.desc("count"), "engine").take(ENGINES_WITH_OWN_TERMS)
-    if not commonest:
-        return runs.where(F.lit(False)).withColumn("score", F.lit(0.0))
-
-    own, zeros = F.array_append("terms", 1.0), F.array_repeat(F.lit(0.0), len(terms) + 1)
-    blocks = (F.when(F.col("engine") == row.engine, own).otherwise(zeros) for row in commonest)
-    features = F.concat("terms", *blocks)
-    model = learner.fit(
-        runs.where("trains").select(
-            array_to_vector(features).alias("features"),
-            label_of(F.col(outcome)).cast("double").alias("label"),
-        )
-    )
-    products = F.zip_with(features, F.lit(model.coefficients.toArray()), lambda x, w: x * w)
-    score = F.aggregate(products, F.lit(model.intercept), lambda so_far, product: so_far + product)
-    return runs.where("NOT trains").withColumn("score", score)

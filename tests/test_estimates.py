@@ -5,7 +5,9 @@ import statistics
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from arcwise.operators.run_models import estimate_heap_risk, forecast_peak_memory
 from arcwise.plans import csr_graphs, run_studies, table_graphs
 from arcwise.plans.csr_graphs_sql import CSR_GRAPH, RANGES
 from arcwise.plans.runs_sql import RUN_FIGURES
@@ -133,3 +135,24 @@ def test_models_give_usable_numbers_after_very_few_runs(spark, awkward_tables, t
 @pytest.mark.parametrize("model", [run_studies.peak_memory_forecast, run_studies.heap_failure_risk])
 def test_models_without_training_runs_return_nothing(spark, awkward_tables, model):
     assert model(spark, awkward_tables, training_end="2020-01-01").isEmpty()
+
+
+def test_any_number_of_engines_are_modelled_equally_well(spark):
+    # Made-up runs of twenty engines, each with its own appetite for memory.
+    runs = spark.range(1200).selectExpr(
+        "id AS run_id",
+        "string(id % 20) AS engine",
+        "bigint(1e5 * pow(1.6, id div 20 * 7 % 20)) AS n_edges",
+        "n_edges div 10 AS n_nodes",
+        "'8g' AS driver_memory",
+        "'' AS db_memory_limit",
+        "bigint((1 + id % 20) * 50 * pow(n_edges, 0.8 + id % 20 / 100)) AS peak_rss_bytes",
+        "peak_rss_bytes > 1e9 AS out_of_memory",
+    )
+    trains = F.col("run_id") < 1000
+    forecasts, risks = (rows_of(m(runs, trains)) for m in (forecast_peak_memory, estimate_heap_risk))
+    assert len(forecasts) == len(risks) == 200
+    assert all(0.95 < predicted / actual < 1.05 for _, actual, predicted in forecasts)
+    for engine in range(20):
+        own = [(risk - ran_out) ** 2 for run_id, ran_out, risk in risks if run_id % 20 == engine]
+        assert statistics.mean(own) < 0.05
