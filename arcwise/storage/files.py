@@ -18,16 +18,35 @@ def write_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def input_files(frame: DataFrame) -> DataFrame:
+    """Return the `uri` of each file that Spark has listed for a frame.
+
+    The list goes from Spark's own file index straight to the executors, not into Python or a plan.
+    """
+    spark = frame.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listed = sequences.unsafeWrapArray(frame._jdf.inputFiles())
+    spread = spark._jsc.sc().parallelize(listed, spark.sparkContext.defaultParallelism, text.clsTag())
+    uris = spark._jsparkSession.createDataset(spread, text).toDF()
+    return DataFrame(uris, spark).toDF("uri")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any that are missing above it."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Create a uniquely named folder under `parent` that is removed when the application ends."""
     path = posixpath.join(parent, f"{label}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    make_folder(spark, path)
     remove_at_exit(spark, path)
     return path
 
@@ -45,12 +64,30 @@ def remove(spark: SparkSession, path: str) -> None:
     file_system.cancelDeleteOnExit(location)
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files that this run has just written to `folder` another suffix."""
+    for match in _matches(spark, folder, f"part-*{old}"):
+        name = match.getPath().getName().removesuffix(old) + new
+        file_system, renamed = _locate(spark, posixpath.join(folder, name))
+        if not file_system.rename(match.getPath(), renamed):
+            raise OSError(f"could not name a file {name} in {folder}")
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """Return the alphabetically last name in `folder` that matches a glob pattern, if any."""
+    matches = _matches(spark, folder, pattern)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
+def names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Return the names in `folder` that match a glob pattern, in alphabetical order."""
+    return [match.getPath().getName() for match in _matches(spark, folder, pattern) or []]
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
     literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
     file_system, location = _locate(spark, posixpath.join(literal_folder, pattern))
-    matches = file_system.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+    return file_system.globStatus(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

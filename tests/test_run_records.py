@@ -175,3 +175,19 @@ def test_every_file_of_a_large_csv_has_the_header(spark, tmp_path):
     assert len(files) == 3
     assert sorted(int(row["n"]) for file in files for row in file) == list(range(count))
     assert {row["odd, name"] for file in files for row in file} == {' x\r\n"\\ '}
+
+
+def test_records_with_any_number_of_keys_are_written(spark, tmp_path):
+    keys = "transform(sequence(id * 1000, id * 1000 + 999), n -> concat('k', n))"
+    records = spark.range(21).selectExpr("id", f"map_from_arrays({keys}, {keys}) AS cells")
+    columns = result_files.write_runs_csv(records, ["id"], str(tmp_path / "out"))
+    assert_same_rows(columns, [(f"k{n}", n + 1, 1) for n in range(21_000)])
+    rows = [row for file in read_csv_folder(str(tmp_path / "out")) for row in file]
+    assert [len(row) for row in rows] == [21_000] * 21
+    assert all(sum(key == cell for key, cell in row.items()) == 1000 for row in rows)
+
+
+@pytest.mark.parametrize("text", ["", "#", '"', "a\x00b\n\x00,\\", "é\r"])
+def test_a_lone_cell_is_written_as_it_is(spark, tmp_path, text):
+    result_files.write_csv(spark.range(0, 1, 1, 1), {"only": F.lit(text)}, str(tmp_path / "out"))
+    assert read_csv_folder(str(tmp_path / "out")) == [[{"only": text}]]
