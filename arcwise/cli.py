@@ -59,7 +59,8 @@ def export(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def validate(spark: SparkSession, args: argparse.Namespace) -> int:
     """Check CSR arrays; fail if they break a rule."""
-    counts = csr_validate(spark, args.source, output_dir=args.output)
+    reader = {"prefix": args.prefix, "memory_limit": args.memory_limit}
+    counts = csr_validate(spark, args.source, output_dir=args.output, **reader)
     counts.orderBy("rule").show()
     return int(not counts.where("violations > 0").isEmpty())
 
@@ -132,8 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add(export, source, session)
     options.add_argument("--output", required=True, help="folder for the tables")
 
-    options = add(validate, session)
-    options.add_argument("--source", required=True, help=SOURCE_HELP)
+    options = add(validate, source, session)
     options.add_argument("--output", help="folder for the offending rows")
 
     options = add(report, session)

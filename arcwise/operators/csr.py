@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from arcwise.functions.numbers import total
@@ -23,13 +23,21 @@ from arcwise.operators.graph import (
     valid_subgraph,
 )
 from arcwise.operators.joins import stack
-from arcwise.operators.sizing import Extent, fits_broadcast, measure_extent, partitions_for
+from arcwise.operators.sizing import (
+    FIELD_BYTES,
+    Extent,
+    broadcast_budget,
+    max_row_bytes,
+    measure_extent,
+    measure_extents,
+    partitions_for,
+    shuffled_join_strategy,
+)
 from arcwise.session import small_frame
-from arcwise.storage.scratch import scratch_table
+from arcwise.storage.scratch import measured_table
 
-# Ranges and targets meet in buckets of 2^5 positions. Wider buckets compare a target with more
-# ranges; narrower ones copy a range more often.
-BUCKET_BITS = 5
+# Ranges and targets meet in buckets of 2^6 positions, so that a 64-bit mask can describe one.
+BUCKET_BITS = 6
 
 SPAN_FIGURES = (
     "count(first) AS count",
@@ -37,7 +45,7 @@ SPAN_FIGURES = (
     "coalesce(max(last - first + 1), 0) AS widest",
     "min(first) AS low",
     "max(last) AS high",
-    "bool_or(stop_idx < start_idx) AS any_falling",
+    "bool_or(falls) AS any_falling",
 )
 
 
@@ -107,12 +115,13 @@ def declared_vertices(metadata: DataFrame) -> tuple[DataFrame, Extent | None]:
     return vertex_range(metadata.sparkSession, start, stop), Extent(stop - start, start, stop - 1)
 
 
-def csr_ranges(indptr: DataFrame) -> DataFrame:
+def csr_ranges(indptr: DataFrame, positions: Extent | None = None) -> DataFrame:
     """Pair each offset with the next, as `src`, `start_idx` and `stop_idx`.
 
-    The last offset only closes a range. Empty and falling ranges stay as they are.
+    The last offset only closes a range. Empty and falling ranges stay as they are. The extent of
+    the offsets' `positions` is measured unless it is given.
     """
-    if measure_extent(indptr, "pos").gap_free:
+    if (positions or measure_extent(indptr, "pos")).gap_free:
         numbered = indptr.withColumn("place", F.col("pos"))
     else:
         numbered = ordering.with_row_number(indptr, ["pos"], "place")
@@ -172,7 +181,7 @@ class _Ownership:
     @classmethod
     def measure(cls, indptr: DataFrame, indices: DataFrame) -> _Ownership:
         """Store the spans, and take their `SPAN_FIGURES` on the way."""
-        targets = measure_extent(indices, "pos")
+        offsets, targets = measure_extents([indptr, indices], "pos")
         if targets.high - targets.low > 2 * targets.count:
             indptr, indices = _close_gaps(indptr, indices)
             targets = Extent(targets.count, 0, targets.count - 1)
@@ -182,19 +191,17 @@ class _Ownership:
         owns = (start < stop) & (start <= targets.high) & (stop > targets.low)
         first = F.when(owns, F.greatest(start, F.lit(targets.low)))
         last = F.when(owns, F.least(stop - 1, F.lit(targets.high)))
-        figures = Observation()
-        ranges = csr_ranges(indptr).withColumns({"first": first, "last": last})
-        ranges = ranges.observe(figures, *map(F.expr, SPAN_FIGURES))
-        spans = scratch_table(ranges.select("src", "first", "last").dropna())
-        return cls(spans, indices, targets, **figures.get)
+        ranges = csr_ranges(indptr, offsets).where(start != stop)
+        ranges = ranges.select("src", first, last, stop < start).toDF("src", "first", "last", "falls")
+        ranges, figures = measured_table(ranges, list(map(F.expr, SPAN_FIGURES)))
+        return cls(ranges.drop("falls").dropna(), indices, targets, **figures)
 
     def edges(self, bucket_bits: int) -> DataFrame:
         """Join every target to the spans that hold its position."""
+        buckets = ((self.targets.high - self.targets.low) >> bucket_bits) + 2
         # A span is copied once for each bucket boundary in it; only overlapping ones share those.
-        if self.any_falling:
-            span_rows = 2 * self.count + (self.width_sum >> bucket_bits)
-        else:
-            span_rows = self.count + ((self.targets.high - self.targets.low) >> bucket_bits) + 1
+        copies = self.count + (self.width_sum >> bucket_bits) if self.any_falling else buckets
+        span_rows = self.count + copies
         spans = ordering.explode_span(
             self.spans,
             F.shiftright("first", bucket_bits),
@@ -203,15 +210,35 @@ class _Ownership:
             longest=(self.widest >> bucket_bits) + 2,
             rows=span_rows,
         )
+        if self.any_falling or bucket_bits > BUCKET_BITS:
+            met = self._meet_targets(spans, span_rows * max_row_bytes(spans), bucket_bits)
+            return met.where("pos BETWEEN first AND last").selectExpr("src", "target AS dst")
+
+        # Spans that never fall lie end to end. A bucket is then one row, with its owners and a
+        # bit for each position at which one begins, and counting bits finds a target's owner.
+        place = f"greatest(first - shiftleft(bucket, {bucket_bits}), 0)"
+        by_bucket = spans.groupBy("bucket").agg(
+            F.expr(f"bit_or(shiftleft(1L, int({place}))) AS starts"),
+            F.sort_array(F.collect_list("src")).alias("owners"),
+        )
+        size = buckets * max_row_bytes(by_bucket, 2 * FIELD_BYTES) + span_rows * FIELD_BYTES
+        begun = f"bit_count(shiftleft(starts, 63 - int(pos & {(1 << bucket_bits) - 1})))"
+        return (
+            self._meet_targets(by_bucket, size, bucket_bits)
+            .where(F.col("pos").between(self.low, self.high))
+            .selectExpr(f"owners[{begun} - 1] AS src", "target AS dst")
+        )
+
+    def _meet_targets(self, table: DataFrame, size: float, bucket_bits: int) -> DataFrame:
+        """Join the targets to a table of at most `size` bytes on their `bucket`."""
+        spark = table.sparkSession
         elements = self.indices.withColumn("bucket", F.shiftright("pos", bucket_bits))
-        if fits_broadcast(spans, span_rows):
-            spans = F.broadcast(spans)
-        else:
-            partitions = partitions_for(spans.sparkSession, self.targets.count + span_rows)
-            spans = spans.repartition(partitions, "bucket").hint("shuffle_hash")
-            elements = elements.repartition(partitions, "bucket")
-        owners = elements.join(spans, "bucket").where("pos BETWEEN first AND last")
-        return owners.selectExpr("src", "target AS dst")
+        if size < broadcast_budget(spark):
+            return elements.join(F.broadcast(table), "bucket")
+        partitions = partitions_for(spark, self.targets.count + int(size) // FIELD_BYTES)
+        strategy = "merge" if self.any_falling else shuffled_join_strategy(spark, size, partitions)
+        elements, table = (side.repartition(partitions, "bucket") for side in (elements, table))
+        return elements.join(table.hint(strategy), "bucket")
 
 
 def _close_gaps(indptr: DataFrame, indices: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,7 @@
 """Jobs on a graph stored as CSR arrays: convert it, check it, profile it and rank it.
 
 `source` is a folder with `graph_metadata`, `csr_indptr` and `csr_indices`, or a database file.
+For such a file every job takes `prefix`, to choose one of its graphs, and a `memory_limit`.
 Exported tables are kept in `export_dir`, or go to scratch space without one. A ranking job also
 stores its result if it is given an `output_dir`; see `EngineRun.save`.
 """
@@ -8,6 +9,7 @@ stores its result if it is given an `output_dir`; see `EngineRun.save`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,47 +21,47 @@ from arcwise.operators.pagerank import DEFAULT_SETTINGS, RankSettings
 from arcwise.operators.rank_bounds import leading_vertices
 from arcwise.plans.engines import Workload, run_engine
 from arcwise.session import small_frame
-from arcwise.sources.graph_files import export_csr, read_csr, read_csr_part
+from arcwise.sources.graph_files import Reader, export_csr, read_csr, read_csr_part
 from arcwise.storage.snapshots import new_snapshot
 
 DECLARED_FIELDS = {"n_nodes": "long", "n_edges": "long", "directed": "boolean"}
 
 
-def read_graph_metadata(spark: SparkSession, source: str) -> DataFrame:
+def read_graph_metadata(spark: SparkSession, source: str, **reader: Unpack[Reader]) -> DataFrame:
     """Return the graph's declared `n_nodes`, `n_edges` and `directed` as one row."""
-    return arrays.summarize_metadata(read_csr_part(spark, source, "metadata"))
+    return arrays.summarize_metadata(read_csr_part(spark, source, "metadata", **reader))
 
 
-def csr_vertices(spark: SparkSession, source: str) -> DataFrame:
+def csr_vertices(spark: SparkSession, source: str, **reader: Unpack[Reader]) -> DataFrame:
     """List every vertex id that the metadata declares, isolated ones included."""
-    vertices, _ = arrays.declared_vertices(read_csr_part(spark, source, "metadata"))
+    vertices, _ = arrays.declared_vertices(read_csr_part(spark, source, "metadata", **reader))
     return vertices
 
 
-def csr_ranges(spark: SparkSession, source: str) -> DataFrame:
+def csr_ranges(spark: SparkSession, source: str, **reader: Unpack[Reader]) -> DataFrame:
     """Give each vertex (`src`) the range of positions that holds its neighbours."""
-    return arrays.csr_ranges(read_csr_part(spark, source, "indptr"))
+    return arrays.csr_ranges(read_csr_part(spark, source, "indptr", **reader))
 
 
-def csr_edges(spark: SparkSession, source: str) -> DataFrame:
+def csr_edges(spark: SparkSession, source: str, **reader: Unpack[Reader]) -> DataFrame:
     """Decode the arrays into one row per arc, without exporting anything."""
-    csr = read_csr(spark, source)
+    csr = read_csr(spark, source, **reader)
     return arrays.csr_to_edges(csr.indptr, csr.indices)
 
 
 def csr_export_tables(
-    spark: SparkSession, source: str, *, export_dir: str | None = None
+    spark: SparkSession, source: str, *, export_dir: str | None = None, **reader: Unpack[Reader]
 ) -> DataFrame:
     """Export vertex and edge tables with a manifest, and return the edges as read back."""
-    graph, _ = export_csr(read_csr(spark, source), export_dir)
+    graph, _ = export_csr(read_csr(spark, source, **reader), export_dir)
     return graph.edges
 
 
 def graph_load_profile(
-    spark: SparkSession, source: str, *, export_dir: str | None = None
+    spark: SparkSession, source: str, *, export_dir: str | None = None, **reader: Unpack[Reader]
 ) -> DataFrame:
     """Export and load the graph, and return its declared size beside the measured one."""
-    payload = run_engine(spark, "load", Workload(source, export_dir=export_dir)).payload
+    payload = run_engine(spark, "load", Workload(source, export_dir=export_dir, **reader)).payload
     return _payload_row(spark, payload, "vertex_count", "edge_count", "degree_count", "degree_sum")
 
 
@@ -70,9 +72,11 @@ def csr_pagerank_pregel(
     settings: RankSettings = DEFAULT_SETTINGS,
     export_dir: str | None = None,
     output_dir: str | None = None,
+    **reader: Unpack[Reader],
 ) -> DataFrame:
     """Export the graph, and rank the sources of its arcs until they all vote to stop."""
-    run = run_engine(spark, "pregel", Workload(source, settings, export_dir=export_dir), output_dir)
+    workload = Workload(source, settings, export_dir=export_dir, **reader)
+    run = run_engine(spark, "pregel", workload, output_dir)
     return run.ranking.with_iterations("id", "rank")
 
 
@@ -84,9 +88,10 @@ def csr_pagerank_delta(
     tol: float = DEFAULT_SETTINGS.tol,
     export_dir: str | None = None,
     output_dir: str | None = None,
+    **reader: Unpack[Reader],
 ) -> DataFrame:
     """Export the graph, and rank all its vertices by passing on only changes above `tol`."""
-    workload = Workload(source, RankSettings(reset, tol), export_dir=export_dir)
+    workload = Workload(source, RankSettings(reset, tol), export_dir=export_dir, **reader)
     return run_engine(spark, "delta", workload, output_dir).ranking.with_iterations("id", "rank")
 
 
@@ -98,9 +103,11 @@ def csr_pagerank_fixed(
     iterations: int = 10,
     export_dir: str | None = None,
     output_dir: str | None = None,
+    **reader: Unpack[Reader],
 ) -> DataFrame:
     """Export the graph, and rank all its vertices for a fixed number of iterations."""
-    workload = Workload(source, RankSettings(reset, max_iter=iterations), export_dir=export_dir)
+    settings = RankSettings(reset, max_iter=iterations)
+    workload = Workload(source, settings, export_dir=export_dir, **reader)
     return run_engine(spark, "delta", workload, output_dir).ranking.ranks.select("id", "rank")
 
 
@@ -110,9 +117,10 @@ def csr_pagerank_probability(
     *,
     settings: RankSettings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
+    **reader: Unpack[Reader],
 ) -> DataFrame:
     """Rank all vertices straight from the arrays, with scores that sum to 1."""
-    run = run_engine(spark, "native", Workload(source, settings), output_dir)
+    run = run_engine(spark, "native", Workload(source, settings, **reader), output_dir)
     return run.ranking.with_iterations("id", "rank")
 
 
@@ -122,9 +130,10 @@ def pagerank_summary(
     *,
     engine: str = "delta",
     settings: RankSettings = DEFAULT_SETTINGS,
+    **reader: Unpack[Reader],
 ) -> DataFrame:
     """Rank the graph with one engine, and return one row on the work done and the rows made."""
-    payload = run_engine(spark, engine, Workload(source, settings)).payload
+    payload = run_engine(spark, engine, Workload(source, settings, **reader)).payload
     return _payload_row(spark, payload, "iterations", "score_count", "result_edge_count")
 
 
@@ -135,51 +144,62 @@ def pagerank_top_approx(
     count: int = 20,
     relative_error: float = 0.1,
     absolute_error: float = 0.0005,
+    **reader: Unpack[Reader],
 ) -> DataFrame:
     """Find the leading vertices to a stated error, without waiting for all ranks to settle."""
-    graph = graphs.valid_subgraph(arrays.graph_from_csr(read_csr(spark, source)))
+    graph = graphs.valid_subgraph(arrays.graph_from_csr(read_csr(spark, source, **reader)))
     with graph.cached():
         return leading_vertices(graph, count, relative_error, absolute_error)
 
 
-def csr_vertex_roles(spark: SparkSession, source: str) -> DataFrame:
+def csr_vertex_roles(spark: SparkSession, source: str, **reader: Unpack[Reader]) -> DataFrame:
     """List every declared vertex with its degrees, as isolated, sink, source or inner."""
-    csr = read_csr(spark, source)
+    csr = read_csr(spark, source, **reader)
     vertices, _ = arrays.declared_vertices(csr.metadata)
     return graphs.vertex_roles(vertices, arrays.csr_arc_ends(csr.indptr, csr.indices))
 
 
-def degree_distribution(spark: SparkSession, source: str) -> DataFrame:
+def degree_distribution(spark: SparkSession, source: str, **reader: Unpack[Reader]) -> DataFrame:
     """Show how out-, in- and total degrees are spread over all vertices."""
-    return graphs.degree_histogram(csr_vertex_roles(spark, source))
+    return graphs.degree_histogram(csr_vertex_roles(spark, source, **reader))
 
 
-def csr_validate(spark: SparkSession, source: str, *, output_dir: str | None = None) -> DataFrame:
+def csr_validate(
+    spark: SparkSession, source: str, *, output_dir: str | None = None, **reader: Unpack[Reader]
+) -> DataFrame:
     """Write the rows that break a rule of CSR to `violations`, and count them by rule."""
+    csr = read_csr(spark, source, **reader)
     with new_snapshot(spark, output_dir) as snapshot:
-        violations = snapshot.write("violations", find_violations(read_csr(spark, source)))
+        violations = snapshot.write("violations", find_violations(csr))
     return count_violations(violations)
 
 
-def csr_transpose(spark: SparkSession, source: str) -> DataFrame:
+def csr_transpose(spark: SparkSession, source: str, **reader: Unpack[Reader]) -> DataFrame:
     """Return the elements of the arrays that describe the graph with every arc reversed."""
-    indptr, indices = arrays.transposed_arrays(arrays.graph_from_csr(read_csr(spark, source)))
+    graph = arrays.graph_from_csr(read_csr(spark, source, **reader))
+    indptr, indices = arrays.transposed_arrays(graph)
     return arrays.array_elements(indptr=indptr, indices=indices)
 
 
 def degree_quantiles_approx(
-    spark: SparkSession, source: str, *, quantiles: Sequence[float] = (0.5, 0.9, 0.99, 0.999)
+    spark: SparkSession,
+    source: str,
+    *,
+    quantiles: Sequence[float] = (0.5, 0.9, 0.99, 0.999),
+    **reader: Unpack[Reader],
 ) -> DataFrame:
     """Estimate percentiles of range widths ('out') and of arcs per target ('in'), undecoded."""
-    widths = csr_ranges(spark, source).selectExpr("'out'", "stop_idx - start_idx")
-    arrivals = read_csr_part(spark, source, "indices").groupBy("target").count()
+    widths = csr_ranges(spark, source, **reader).selectExpr("'out'", "stop_idx - start_idx")
+    arrivals = read_csr_part(spark, source, "indices", **reader).groupBy("target").count()
     degrees = widths.union(arrivals.selectExpr("'in'", "count")).toDF("direction", "degree")
     return sketches.estimate_quantiles(degrees, "direction", "degree", quantiles, "vertices")
 
 
-def hub_targets_approx(spark: SparkSession, source: str, *, share: float = 0.001) -> DataFrame:
+def hub_targets_approx(
+    spark: SparkSession, source: str, *, share: float = 0.001, **reader: Unpack[Reader]
+) -> DataFrame:
     """Find the targets that receive at least `share` of all arcs."""
-    return sketches.frequent_targets(read_csr_part(spark, source, "indices"), share)
+    return sketches.frequent_targets(read_csr_part(spark, source, "indices", **reader), share)
 
 
 def _payload_row(spark: SparkSession, payload: dict, *counts: str) -> DataFrame:

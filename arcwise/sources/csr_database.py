@@ -38,7 +38,7 @@ def read_csr_database(
 
     config = {"threads": 1, **({"memory_limit": memory_limit} if memory_limit else {})}
     with duckdb.connect(path, read_only=True, config=config) as database:
-        prefix = prefix or _only_prefix(database)
+        prefix = _checked_prefix(database, prefix)
 
         def read(suffix: str, **types: str) -> DataFrame:
             return _read_in_order(spark, database, path, config, _quoted(prefix + suffix), types)
@@ -85,12 +85,17 @@ def _read_in_order(
     return renumbered.select("pos", *types)
 
 
-def _only_prefix(database) -> str:
+def _checked_prefix(database, prefix: str | None) -> str:
+    """Return the prefix of the graph to read, refusing one whose tables the file lacks."""
     tables = [name for (name,) in database.sql("SHOW TABLES").fetchall()]
     prefixes = [name.removesuffix(INDPTR_SUFFIX) for name in tables if name.endswith(INDPTR_SUFFIX)]
-    if len(prefixes) != 1:
+    if not prefix and len(prefixes) != 1:
         raise ValueError(f"expected one graph in the database file, found {prefixes}")
-    return prefixes[0]
+    prefix = prefix or prefixes[0]
+    needed = (prefix + suffix for suffix in (METADATA_SUFFIX, INDPTR_SUFFIX, INDICES_SUFFIX))
+    if missing := [name for name in needed if name not in tables]:
+        raise ValueError(f"the database file lacks {', '.join(missing)}; its graphs are {prefixes}")
+    return prefix
 
 
 def _casts(types: dict[str, str]) -> str:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from typing import NamedTuple
+from typing import NamedTuple, TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,13 @@ CSR_TABLES = {"metadata": "graph_metadata", "indptr": "csr_indptr", "indices": "
 DATABASE_SUFFIXES = (".duckdb", ".db")
 
 
+class Reader(TypedDict, total=False):
+    """Which graph of a database file to read, and within how much memory; see `read_csr`."""
+
+    prefix: str | None
+    memory_limit: str | None
+
+
 class Manifest(NamedTuple):
     """An exported graph's declared size, and where its two tables lie."""
 
@@ -39,10 +46,12 @@ def read_csr(
     return Csr(*(read_csr_part(spark, source, part) for part in CSR_TABLES))
 
 
-def read_csr_part(spark: SparkSession, source: str, part: str) -> DataFrame:
+def read_csr_part(
+    spark: SparkSession, source: str, part: str, **reader: Unpack[Reader]
+) -> DataFrame:
     """Read just the 'metadata', 'indptr' or 'indices' of a source of `read_csr`."""
     if source.endswith(DATABASE_SUFFIXES):
-        return getattr(read_csr_database(spark, source), part)
+        return getattr(read_csr_database(spark, source, **reader), part)
     snapshot = current_snapshot(spark, source)
     return read_table(spark, snapshot.path("") if snapshot else source, CSR_TABLES[part])
 
@@ -68,7 +77,7 @@ def write_graph_parquet(
         paths = snapshot.path("edges.parquet"), snapshot.path("vertices.parquet")
         manifest = Manifest(*size, *paths)
         snapshot.details.update(manifest._asdict())
-    return Graph(vertices, edges, size.directed), manifest
+    return Graph(vertices, edges, size.directed, graph.known_ids), manifest
 
 
 def export_csr(csr: Csr, target: str | None) -> tuple[Graph, Manifest]:

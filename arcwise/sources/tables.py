@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BATCH_BYTES_PER_CORE = 256 << 20
 
@@ -37,8 +40,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table's declared columns as their declared types, refusing it if one is missing."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    stored = read_columns(spark, data_dir, name, declared.names)
+    return stored.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+
+
+def read_columns(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
+    """Read columns of a table in the types that it stores, refusing it if one is missing."""
+    stored = spark.read.parquet(table_path(data_dir, name))
+    missing = [column for column in columns if column not in map(str.lower, stored.columns)]
+    if missing:
+        raise ValueError(f"the table {name} lacks {', '.join(missing)}; it has {stored.columns}")
+    return stored.select(*columns)
 
 
 def stream_table(

@@ -1,6 +1,7 @@
 """Decoding, encoding, checking, exporting and importing CSR graphs."""
 
 import hashlib
+import inspect
 
 import duckdb
 import pyarrow as pa
@@ -13,12 +14,20 @@ from pyspark.sql import functions as F
 from arcwise.operators import csr as arrays
 from arcwise.operators.csr_checks import find_violations
 from arcwise.operators.graph import arc_ends, degree_summary, graph_from_tables, with_out_degree
+from arcwise.plans import csr_graphs
 from arcwise.plans.table_graphs import graph_tables_load
 from arcwise.session import small_frame
 from arcwise.sources import graph_files
 from arcwise.sources.tables import SCHEMAS
 from arcwise.storage.snapshots import current_snapshot, read_output
-from tests.support import assert_same_rows, make_csr, make_graph, physical_plan, rows_of
+from tests.support import (
+    assert_same_rows,
+    make_csr,
+    make_graph,
+    physical_plan,
+    rows_of,
+    write_tables,
+)
 
 INDPTR, INDICES = [0, 3, 4, 4, 7, 7, 8], [1, 1, 2, 3, 0, 2, 3, 0]
 ARCS = [(0, 1), (0, 1), (0, 2), (1, 3), (3, 0), (3, 2), (3, 3), (5, 0)]
@@ -193,3 +202,30 @@ def test_a_database_with_several_graphs_needs_a_prefix(spark, database_file):
     with pytest.raises(ValueError, match="expected one graph"):
         graph_files.read_csr(spark, str(database_file))
     assert graph_files.read_csr(spark, str(database_file), "ring").metadata.count() == 1
+
+
+def test_jobs_pass_the_prefix_and_the_memory_limit_to_the_reader(spark, database_file):
+    with duckdb.connect(str(database_file)) as database:
+        database.execute("CREATE TABLE other_indptr_edges (ptr BIGINT)")
+    jobs = [job for name, job in vars(csr_graphs).items() if inspect.isfunction(job) and name[0] != "_"]
+    for job in (job for job in jobs if job.__module__ == csr_graphs.__name__):
+        with pytest.raises(ValueError, match="lacks other_metadata"):
+            job(spark, str(database_file), prefix="other")
+        with pytest.raises(duckdb.Error):
+            job(spark, str(database_file), prefix="ring", memory_limit="no size")
+    size = csr_graphs.read_graph_metadata(spark, str(database_file), prefix="ring", memory_limit="64MB")
+    assert rows_of(size) == [(150_000, 300_000, False)]
+
+
+def test_unsigned_arrays_decode_and_a_missing_column_is_refused(spark, tmp_path):
+    def write_array(name, column, values):
+        table = pa.table({"pos": range(len(values)), column: pa.array(values, pa.uint64())})
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+
+    tables = write_tables(tmp_path, graph_metadata=[(0, 6, 8, True)])
+    write_array("csr_indptr", "ptr", INDPTR)
+    write_array("csr_indices", "target", INDICES)
+    assert_same_rows(csr_graphs.csr_edges(spark, tables), ARCS)
+    write_array("csr_indices", "destination", INDICES)
+    with pytest.raises(ValueError, match="csr_indices lacks target"):
+        csr_graphs.csr_validate(spark, tables)
