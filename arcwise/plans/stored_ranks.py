@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterable
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,18 +95,27 @@ class RankedGraph:
         )
 
     def add_arcs(self, delivery: str, edges: DataFrame) -> None:
-        """Store arcs beside the earlier ones, unless a delivery of this name is already stored."""
-        stored = self._deliveries()
-        if delivery not in stored:
-            with new_snapshot(self.spark, self._graph_dir) as snapshot:
-                snapshot.write("edges", edges.select("src", "dst"))
-                snapshot.details["deliveries"] = {**stored, delivery: snapshot.name}
+        """Store the arcs of a delivery that are not stored under its name yet.
+
+        A delivery may be given again, unchanged or grown. One that lacks arcs which were stored
+        under its name is refused, since it cannot be told which of its arcs are new.
+        """
+        arcs, earlier = edges.select("src", "dst"), self._deliveries().get(delivery, [])
+        if earlier:
+            stored = self._read_versions(earlier)
+            if fingerprint(stored) == fingerprint(arcs):
+                return
+            if not stored.exceptAll(arcs).isEmpty():
+                raise ValueError(f"delivery {delivery!r} has lost arcs; give new arcs a new name")
+            arcs = arcs.exceptAll(stored)
+        with new_snapshot(self.spark, self._graph_dir) as snapshot:
+            snapshot.write("edges", arcs)
+            grown = {delivery: [*earlier, snapshot.name]}
+            snapshot.details["deliveries"] = self._deliveries() | grown
 
     def edges(self) -> DataFrame:
         """Return all stored arcs."""
-        versions = self._deliveries().values()
-        paths = (posixpath.join(self._graph_dir, name, "edges.parquet") for name in versions)
-        return self.spark.read.schema(SCHEMAS["graph_edges"]).parquet(*paths)
+        return self._read_versions(chain.from_iterable(self._deliveries().values()))
 
     def ranks(self) -> DataFrame:
         """Return the stored rank table."""
@@ -116,7 +127,7 @@ class RankedGraph:
         `vertices` must include both ends of every stored arc. The iteration starts from the stored
         ranks, and nothing is done if no arcs came since those.
         """
-        load = len(self._deliveries())
+        load = sum(map(len, self._deliveries().values()))
         if self._ranks.has_load(load):
             return
         earlier = self.ranks().selectExpr("id", "rank AS old_rank")
@@ -127,7 +138,12 @@ class RankedGraph:
         ranking = pagerank_within(graph, max_error, start="start" if mass else None)
         self._ranks.upsert(ranking.ranks.join(earlier, "id", "left"), load)
 
-    def _deliveries(self) -> dict[str, str]:
+    def _read_versions(self, versions: Iterable[str]) -> DataFrame:
+        paths = (posixpath.join(self._graph_dir, name, "edges.parquet") for name in versions)
+        return self.spark.read.schema(SCHEMAS["graph_edges"]).parquet(*paths)
+
+    def _deliveries(self) -> dict[str, list[str]]:
+        """Return the versions that hold the arcs of each delivery."""
         snapshot = current_snapshot(self.spark, self._graph_dir)
         return snapshot.details["deliveries"] if snapshot else {}
 
@@ -157,7 +173,8 @@ def pagerank_refresh(
 ) -> DataFrame:
     """Store and rank the graph if that is still to do, then add `new_edges` and rank again.
 
-    `delivery` names this set of new arcs: run again under the same name, they are not added twice.
+    `delivery` names this set of new arcs. Run again under the same name, only the rows that
+    `new_edges` has gained are added.
     """
     store = RankedGraph(spark, output_dir or scratch_folder(spark, "ranks"))
     graph = read_member_graph(spark, data_dir)

@@ -6,7 +6,7 @@ from arcwise.operators.pagerank import RankSettings, pagerank_probability
 from arcwise.plans.stored_ranks import RankedGraph, pagerank_refresh, resumable_pagerank
 from arcwise.storage.snapshots import current_snapshot, new_snapshot
 from tests.brute_force import true_ranks
-from tests.support import assert_same_rows, make_graph, rows_of, run_sql
+from tests.support import assert_same_rows, make_graph, rows_of, run_sql, write_tables
 
 ARCS = [(0, 1), (0, 1), (0, 2), (1, 3), (3, 0), (3, 2), (3, 3), (5, 0)]
 
@@ -50,3 +50,19 @@ def test_a_refresh_meets_its_error_and_adds_its_arcs_once(spark, any_tables, tmp
         assert all(row[column] > 0 for row in refreshed)
     assert_same_rows(pagerank_refresh(spark, any_tables, output_dir=str(tmp_path)), refreshed)
     assert_same_rows(RankedGraph(spark, str(tmp_path)).edges(), old + new)
+
+
+def test_a_grown_delivery_adds_its_new_arcs_and_a_changed_one_is_refused(spark, tmp_path):
+    members, store = [(vertex, None, None, None) for vertex in range(6)], str(tmp_path / "store")
+
+    def refresh(name, arrivals):
+        given = {"graph_vertices": members, "graph_edges": ARCS, "new_edges": arrivals}
+        return pagerank_refresh(spark, write_tables(tmp_path / name, **given), output_dir=store)
+
+    refresh("first", [(2, 4)])
+    grown = [(2, 4), (2, 4), (4, 5)]
+    ranks, truth = rows_of(refresh("grown", grown)), true_ranks(list(range(6)), ARCS + grown)
+    assert sum(abs(rank - truth[vertex]) for vertex, _, rank in ranks) <= 0.001
+    with pytest.raises(ValueError, match="has lost arcs"):
+        refresh("changed", [(1, 5)])
+    assert_same_rows(RankedGraph(spark, store).edges(), ARCS + grown)
