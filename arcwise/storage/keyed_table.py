@@ -7,13 +7,14 @@ a small load never rewrites a large table.
 
 from __future__ import annotations
 
+import operator
 import posixpath
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from arcwise.operators.sizing import broadcast_if_small
 from arcwise.storage.scratch import checkpoint, release
@@ -21,6 +22,9 @@ from arcwise.storage.snapshots import Snapshot, current_snapshot, discard, new_s
 
 MIN_LAYERS_TO_FOLD = 4
 
+# The keys that a load touches are described to the scan by at most so many ranges.
+KEY_RANGES = 128
+
 
 def read_keyed_table(spark: SparkSession, root: str) -> DataFrame:
     """Read the current rows of a table that another job keeps, without knowing its schema."""
@@ -59,16 +63,16 @@ class KeyedTable:
     def matching(self, probe: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Return the current rows that share the key `columns` with some row of `probe`.
 
-        The range of the first column reaches the scan, which skips unrelated row groups.
+        The ranges in which the first column's values lie reach the scan. Layers are sorted by key,
+        so it skips the pages between those ranges: one old key does not cost all keys since.
         """
         if not self._layers:
             return self.read()
-        first = F.col(columns[0])
-        rows, low, high = probe.agg(F.count("*"), F.min(first), F.max(first)).first()
+        rows, in_ranges = _key_ranges(probe, columns[0])
         wanted = broadcast_if_small(probe.select(*columns).distinct(), rows)
         return self._newest_rows(
             list(self._layers),
-            lambda stored: stored.where(first.between(low, high)).join(wanted, [*columns], "semi"),
+            lambda stored: stored.where(in_ranges).join(wanted, [*columns], "semi"),
         )
 
     def touched(self, columns: Sequence[str]) -> DataFrame:
@@ -134,3 +138,14 @@ class KeyedTable:
             discard(self._written_here.pop(name))
         clustered = self._newest_rows(folded).repartitionByRange(*self.keys)
         self._add_layer(clustered, self._last_load, replaces=folded)
+
+
+def _key_ranges(probe: DataFrame, column: str) -> tuple[int, Column]:
+    """Count the rows of `probe`, and return a test of ranges that all values of a column pass."""
+    key = F.col(column)
+    rows, low, high = probe.agg(F.count("*"), F.min(key), F.max(key)).first()
+    if low == high or not isinstance(probe.schema[column].dataType, IntegralType):
+        return rows, key.between(low, high)
+    stretch = F.floor((key.cast("double") - float(low)) / float(high - low) * (KEY_RANGES - 1))
+    ranges = probe.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    return rows, reduce(operator.or_, (key.between(first, last) for _, first, last in ranges))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import posixpath
+import re
 import time
 import uuid
 from collections.abc import Iterator
@@ -22,6 +23,7 @@ from arcwise.storage import files
 from arcwise.storage.scratch import scratch_folder
 
 COMMITS = "_commits"
+VERSION_NAME = re.compile(r"v(\d+)-\d{8}T\d{6}-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,22 @@ def read_output(spark: SparkSession, root: str, table: str) -> DataFrame:
     return snapshot.read(table)
 
 
+def superseded_versions(spark: SparkSession, root: str) -> list[str]:
+    """List the folders under `root` that its current version no longer needs.
+
+    They are earlier versions that the current one does not build on, and the remains of jobs that
+    stopped before it was written. A version that may still be in the making is not listed. Nothing
+    is removed: delete them once no reader of an earlier version is running.
+    """
+    current = current_snapshot(spark, root)
+    if current is None:
+        return []
+    needed = json.dumps([current.name, current.details])
+    versions = (VERSION_NAME.fullmatch(name) for name in files.names(spark, root, "v*"))
+    earlier = (found[0] for found in versions if found and int(found[1]) <= current.version)
+    return [posixpath.join(root, name) for name in earlier if name not in needed]
+
+
 def discard(own: Snapshot) -> None:
     """Remove a version that this run wrote itself and has since replaced."""
     files.remove(own.spark, _commit_path(own.root, own.version))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from arcwise.storage.keyed_table import KeyedTable
-from arcwise.storage.scratch import scratch_folder
+from arcwise.storage.scratch import scratch_folder, scratch_scope
 
 
 class MaintainedTable(ABC):
@@ -43,7 +43,7 @@ class MaintainedTable(ABC):
         writer = (
             self.stream.writeStream.outputMode("update")
             .option("checkpointLocation", posixpath.join(self.root, "progress"))
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_release)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -51,3 +51,7 @@ class MaintainedTable(ABC):
         """Process all rows that have arrived so far, stop, and return the result."""
         self.start(availableNow=True).awaitTermination()
         return self.result.read()
+
+    def _apply_and_release(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_id)

@@ -7,9 +7,14 @@ import pytest
 
 from arcwise.session import small_frame
 from arcwise.storage.keyed_table import KeyedTable, read_keyed_table
-from arcwise.storage.scratch import shared_folder
-from arcwise.storage.snapshots import current_snapshot, new_snapshot, read_output
-from tests.support import assert_same_rows, rows_of
+from arcwise.storage.scratch import checkpoint, scratch_scope, scratch_table, shared_folder
+from arcwise.storage.snapshots import (
+    current_snapshot,
+    new_snapshot,
+    read_output,
+    superseded_versions,
+)
+from tests.support import assert_same_rows, rows_of, rows_scanned, scratch_entries
 
 SCHEMA = "team long, member long, value long"
 
@@ -64,3 +69,33 @@ def test_a_replayed_load_is_skipped_and_still_names_its_groups(spark, tmp_path):
     table.upsert(small_frame(spark, [(2, 1, 99)], SCHEMA), 1)
     assert_same_rows(table.read(), [(1, 1, 10), (1, 2, 21), (2, 1, 30)])
     assert_same_rows(table.touched(["team"]), [(1, 1, 10), (1, 2, 21)])
+
+
+def test_one_old_key_does_not_read_the_keys_in_between(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["team", "member"])
+    table.upsert(spark.range(1_000_000).selectExpr("id div 2 AS team", "id AS member", "0L AS value"))
+    table.upsert(small_frame(spark, [(3, 6, 1), (499_990, 0, 1)], SCHEMA))
+    touched = table.touched(["team"])
+    assert 0 < rows_scanned(touched) < 50_000
+    assert_same_rows(touched.groupBy("team").count(), [(3, 2), (499_990, 3)])
+
+
+def test_versions_that_earlier_runs_left_behind_are_listed(spark, tmp_path):
+    root = str(tmp_path)
+    assert superseded_versions(spark, root) == []
+    for load in range(6):
+        restarted = KeyedTable(spark, root, SCHEMA, ["team", "member"])
+        restarted.upsert(small_frame(spark, [(load, 0, 0)], SCHEMA), load)
+    needed = current_snapshot(spark, root).details["layers"]
+    unused = {str(folder) for folder in tmp_path.glob("v*") if folder.name not in needed}
+    assert set(superseded_versions(spark, root)) == unused and len(unused) == 4
+
+
+def test_a_scope_releases_all_but_what_is_kept_even_after_an_error(spark):
+    before = scratch_entries(spark)
+    with pytest.raises(InterruptedError), scratch_scope():
+        with scratch_scope() as keep:
+            kept = keep(scratch_table(checkpoint(spark.range(3))))
+        assert len(scratch_entries(spark) - before) == 1 and kept.count() == 3
+        raise InterruptedError
+    assert scratch_entries(spark) <= before
