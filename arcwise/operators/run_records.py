@@ -98,12 +98,15 @@ def assemble_runs(runs: DataFrame, samples: DataFrame, logs: DataFrame) -> DataF
     overrides `error`.
     """
     peaks = peak_rss(process_tree_rss(samples, runs)).select("run_id", "peak_rss_bytes", "samples")
-    return (
-        runs.join(peaks, "run_id", "left")
-        .fillna({"peak_rss_bytes": 0, "samples": 0})
-        .withColumn("peak_rss_human", bytes_text(F.col("peak_rss_bytes")))
-        .join(extract_run_results(logs), "run_id", "left")
-    )
+    measured = runs.join(peaks, "run_id", "left").fillna({"peak_rss_bytes": 0, "samples": 0})
+    return with_results(measured, logs)
+
+
+def with_results(measured: DataFrame, logs: DataFrame) -> DataFrame:
+    """Complete runs that have their `peak_rss_bytes` and `samples`, or nulls, as assembled ones."""
+    peak = F.col("peak_rss_bytes")
+    described = measured.withColumn("peak_rss_human", F.when(peak.isNotNull(), bytes_text(peak)))
+    return described.join(extract_run_results(logs), "run_id", "left")
 
 
 def typed_records(assembled: DataFrame) -> DataFrame:

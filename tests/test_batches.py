@@ -1,13 +1,16 @@
 """Engines report their figures, and batches and the command line record them."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from arcwise import cli
+from arcwise.operators.pagerank import RankSettings
 from arcwise.plans import batches, engines
 from arcwise.plans.engines import Workload
+from arcwise.sources.event_logs import prepare_event_log, read_peak_memory
 from arcwise.storage.snapshots import read_output
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -94,9 +97,54 @@ def test_an_isolated_engine_is_measured_with_its_jvm(spark, graph_tables):
     (run,) = batches.engine_resource_benchmark(spark, graph_tables, engines=["load"]).collect()
     assert (run.status, run.cause) == ("ok", None)
     assert run.peak_rss_bytes > 200 * 1024**2 and run.samples > 1
+    assert 0 < run.peak_heap_bytes <= 1024**3
     assert run.degree_seconds > 0 and run.pagerank_seconds is None
 
 
 def test_an_isolated_engine_fails_under_too_small_a_heap(spark, graph_tables):
     runs = batches.engine_resource_benchmark(spark, graph_tables, engines=["load"], heap="64m")
-    assert rows_of(runs.select("status", "total_seconds")) == [("failed", None)]
+    figures = runs.select("status", "cause", "total_seconds", "peak_rss_bytes")
+    assert rows_of(figures) == [("failed", "other", None, None)]
+
+
+def test_an_isolated_engine_that_runs_out_of_heap_says_so(spark, graph_tables):
+    huge_batches = {"spark.sql.parquet.columnarReaderBatchSize": "200000000"}
+    runs = batches.engine_resource_benchmark(
+        spark, graph_tables, engines=["delta"], heap="512m", spark_settings=huge_batches
+    )
+    assert rows_of(runs.select("status", "cause")) == [("failed", "out_of_memory")]
+
+
+def test_memory_that_was_not_measured_stays_empty(spark, graph_tables):
+    batch = batches.run_batch(spark, Workload(graph_tables), ["load"])
+    written = spark.read.csv(batch.csv_path, header=True)
+    assert rows_of(written.select("peak_rss_bytes", "peak_rss_human", "samples")) == [(None,) * 3]
+
+
+def test_the_peaks_of_all_executors_in_a_stage_are_added_up(spark, tmp_path):
+    # Events made up for the test: stage, executor, heap bytes, resident bytes of the JVM.
+    reports = [(0, "a", 10, 100), (0, "a", 30, 120), (0, "b", 20, 110), (1, "a", 40, 200)]
+    others = {"ProcessTreePythonRSSMemory": 2, "ProcessTreeOtherRSSMemory": 1}
+    events = (
+        {
+            "Stage ID": stage,
+            "Task Info": {"Executor ID": executor},
+            "Task Executor Metrics": {"JVMHeapMemory": heap, "ProcessTreeJVMRSSMemory": rss, **others},
+        }
+        for stage, executor, heap, rss in reports
+    )
+    folder = prepare_event_log(spark, str(tmp_path), 7, 0.1)["spark.eventLog.dir"]
+    Path(folder, "app").write_text("\n".join([*map(json.dumps, events), '{"cut off']))
+    assert rows_of(read_peak_memory(spark, str(tmp_path))) == [(7, 236, 40, 4)]
+
+
+def test_the_delta_engine_stores_its_weighted_arcs_without_being_asked(spark, graph_tables):
+    run = engines.run_engine(spark, "delta", Workload(graph_tables, RankSettings(tol=0.1)))
+    stored = spark.read.parquet(*run.weighted_edges.inputFiles())
+    assert (run.payload["result_edge_count"], run.payload["converged"]) == (stored.count(), True)
+    assert_same_rows(stored.groupBy("src").sum("weight"), [(vertex, 1.0) for vertex in range(4)])
+
+
+def test_a_run_that_ends_on_its_cap_says_so(spark, graph_tables, capsys):
+    engines.run_engine(spark, "native", Workload(graph_tables, RankSettings(max_iter=1)))
+    assert '"converged": false' in capsys.readouterr().out
