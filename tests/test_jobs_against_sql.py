@@ -15,6 +15,7 @@ from arcwise.plans import (
     table_graphs,
     table_graphs_sql,
 )
+from arcwise.storage import files
 from arcwise.streaming import degrees, final_results_sql, memory, run_status
 from tests.support import assert_matches_sql, physical_plan
 
@@ -96,12 +97,31 @@ SIZE_DEPENDENT_JOBS = [
 ]
 
 
+def assert_no_nested_loop(frame) -> None:
+    plan = physical_plan(frame)
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.fixture(autouse=True)
+def stored_frames_have_no_nested_loop(spark, monkeypatch):
+    """Check each frame before it is stored, for afterwards its plan is a bare scan."""
+
+    def checking(store):
+        def check_and_store(frame, *arguments):
+            assert_no_nested_loop(frame)
+            return store(frame, *arguments)
+
+        return check_and_store
+
+    for owner, name in ((files, "write_table"), (type(spark.range(0)), "checkpoint")):
+        monkeypatch.setattr(owner, name, checking(getattr(owner, name)))
+
+
 @pytest.mark.parametrize("job", SQL_BY_JOB)
 def test_job_matches_its_sql(spark, any_tables, job):
     result = job(spark, any_tables)
     assert_matches_sql(result, any_tables, SQL_BY_JOB[job])
-    plan = physical_plan(result)
-    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert_no_nested_loop(result)
 
 
 @pytest.mark.usefixtures("no_broadcast")
