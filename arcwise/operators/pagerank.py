@@ -240,13 +240,17 @@ def pagerank_probability(
 
     `norm` is the one of `NORMS` in which an iteration's changes are held against the tolerance.
     """
+    return rescaled(run_on_all(graph, until_settled(graph, settings, norm), settings.max_iter))
+
+
+def until_settled(graph: Graph, settings: RankSettings, norm: str = "l2") -> VertexProgram:
+    """The program of `pagerank_probability`, which halts when its changes are small enough."""
     program = power_iteration(settings.reset, uniform(graph))
-    program = replace(
+    return replace(
         program,
         metrics={**program.metrics, "change": NORMS[norm](rank_change())},
         halt=lambda metrics: metrics["change"] <= settings.tol,
     )
-    return rescaled(run_on_all(graph, program, settings.max_iter))
 
 
 def pagerank_personalized(graph: Graph, seeds: Column, iterations: int, reset: float) -> Ranking:

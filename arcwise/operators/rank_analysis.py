@@ -86,6 +86,31 @@ def convergence_trace(graph: Graph, settings: RankSettings) -> DataFrame:
     )
 
 
+def leader_stability(graph: Graph, sizes: Sequence[int], settings: RankSettings) -> DataFrame:
+    """Rank until the changes' L2 norm is within the tolerance, and tell when the leaders settled.
+
+    There is one row for each number of leaders in `sizes`, as `top_k`. `stable_iteration` is the
+    first from which their set stays the same. `first_repeat` is the first that leaves it as it
+    was, or else the last, and `missed_leaders` counts the final leaders that stopping there loses.
+    """
+    program = pagerank.until_settled(graph, settings)
+    order, leaders = [F.round("rank", TIE_DECIMALS).desc(), F.col("id")], {}
+    with CachedArcs(graph.arcs) as arcs:
+        for step in supersteps(pagerank.all_out_degrees(graph), arcs, program, settings.max_iter):
+            if step.number:
+                best = step.state.orderBy(*order).take(max(sizes))
+                leaders[step.number] = [row.id for row in best]
+
+    rows, last = [], len(leaders)
+    for size in sizes if leaders else ():
+        top = {number: set(ids[:size]) for number, ids in leaders.items()}
+        stable = 1 + max((number for number in top if top[number] != top[last]), default=0)
+        repeat = min((number for number in top if top[number] == top.get(number - 1)), default=last)
+        rows.append((size, last, stable, repeat, len(top[last] - top[repeat])))
+    names = ("top_k", "iterations", "stable_iteration", "first_repeat", "missed_leaders")
+    return small_frame(graph.spark, rows, ", ".join(f"{name} long" for name in names))
+
+
 def tolerance_sweep(graph: Graph, tolerances: Sequence[float], cap: int, reset: float) -> DataFrame:
     """For each norm and tolerance, find when it stops and how far that is from iteration `cap`.
 

@@ -136,6 +136,17 @@ def pagerank_tolerance_sweep(
     return rank_analysis.tolerance_sweep(graph, tolerances, cap, reset)
 
 
+def pagerank_top_stability(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sizes: Sequence[int] = (10, 100, 1000),
+    settings: RankSettings = SETTLED_VALUES,
+) -> DataFrame:
+    """Find the iteration from which the leading members stay the same, as a cheaper stop rule."""
+    return rank_analysis.leader_stability(valid_member_graph(spark, data_dir), sizes, settings)
+
+
 def _reported(ranking: Ranking) -> Ranking:
     print(result_line(ranking.figures), flush=True)
     return ranking

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from arcwise.operators import run_analysis, run_models
 from arcwise.operators import run_records as records
 from arcwise.operators.joins import lookup_join
+from arcwise.operators.phase_memory import memory_by_phase
 from arcwise.operators.process_trees import process_tree_rss
 from arcwise.operators.run_analysis import succeeded
 from arcwise.operators.sketches import estimate_quantiles
@@ -52,6 +53,14 @@ def phase_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_analysis.phase_breakdown(runs)
 
 
+def phase_peak_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay each run's memory over its phases, to show which of them causes the peak."""
+    runs = read_table(spark, data_dir, "bench_runs")
+    totals = process_tree_rss(read_table(spark, data_dir, "process_samples"), runs, ["started_at"])
+    fields = [f"{phase}_seconds" for phase in records.PHASES]
+    return memory_by_phase(_with_fields(data_dir, runs, *fields), totals)
+
+
 def rerun_regressions(
     spark: SparkSession, data_dir: str, *, history: int = 5, slower_above: float = 1.25
 ) -> DataFrame:

@@ -13,6 +13,8 @@ from arcwise.operators.graph import Graph
 from arcwise.operators.joins import side_by_side
 from arcwise.operators.messages import Message, aggregate_messages
 from arcwise.operators.sketches import estimate_graph_size
+from arcwise.operators.strong_components import label_strong_components
+from arcwise.operators.triangles import count_triangles
 from arcwise.sources.graph_files import read_member_graph, write_csr
 from arcwise.sources.tables import read_table
 from arcwise.storage.scratch import scratch_table
@@ -104,6 +106,16 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.vertices
 
 
+def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label the groups of members who all reach one another, and mark those that trap rank."""
+    return label_strong_components(valid_member_graph(spark, data_dir))
+
+
+def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the triangles at every member, and how closely knit each one's friends are."""
+    return count_triangles(valid_member_graph(spark, data_dir, read_once=True))
+
+
 def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each member's nearest verified member, and print the number of supersteps it took."""
     graph = valid_member_graph(spark, data_dir)

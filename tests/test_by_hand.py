@@ -11,17 +11,26 @@ from tests.support import assert_same_rows, rows_of, write_tables
 
 GIB = 1024**3
 START = datetime(2025, 1, 1)
+SECOND_TICK = timedelta(seconds=2)
 
-# Run id, batch, engine, graph, reader limit, heap, exit code, peak in GiB, payload.
+# Run id, batch, engine, graph, reader limit, heap, exit code, peak in GiB.
 RUNS = [
-    (1, 1, "native", "small", None, None, 0, 2, {"total_seconds": 10, "load_seconds": 2}),
-    (2, 1, "pregel", "small", None, "8g", 0, 6, {"total_seconds": 40, "score_count": 9}),
-    (3, 2, "native", "small", "1GB", None, 0, 1, {"total_seconds": 10, "load_seconds": 6}),
-    (4, 2, "pregel", "small", None, "4096M", 1, 4, None),
-    (5, 3, "pregel", "small", None, "8g", 0, 8, {"total_seconds": 60, "score_count": 11}),
-    (6, 4, "native", "large", None, None, 0, 3, {"total_seconds": 100, "build_seconds": 24}),
-    (7, 4, "pregel", "large", None, "huge", -9, None, None),
+    (1, 1, "native", "small", None, None, 0, 2),
+    (2, 1, "pregel", "small", None, "8g", 0, 6),
+    (3, 2, "native", "small", "1GB", None, 0, 1),
+    (4, 2, "pregel", "small", None, "4096M", 1, 4),
+    (5, 3, "pregel", "small", None, "8g", 0, 8),
+    (6, 4, "native", "large", None, None, 0, 3),
+    (7, 4, "pregel", "large", None, "huge", -9, None),
 ]
+PAYLOADS = {
+    1: {"total_seconds": 10, "load_seconds": 2, "build_seconds": 0},
+    2: {"total_seconds": 40, "score_count": 9},
+    3: {"total_seconds": 10, "load_seconds": 6},
+    5: {"total_seconds": 60, "score_count": 11},
+    6: {"total_seconds": 100, "prepare_seconds": 2, "build_seconds": 22},
+    7: {"count_seconds": -1},
+}
 
 # Members 1 and 2 follow the sink 3, and 4 is alone. From the second iteration on, 3 has the value
 # (1 + 2 * 0.85) * 0.15 / 4 and each other member 0.15 / 4.
@@ -83,7 +92,7 @@ EXPECTED = {
     runs.benchmark_publish: [
         ("small", "native", 3, "ok", 1.0, 6.0, 10.0),
         ("small", "pregel", 5, "ok", 8.0, None, 60.0),
-        ("large", "native", 6, "ok", 3.0, None, 100.0),
+        ("large", "native", 6, "ok", 3.0, 2.0, 100.0),
         ("large", "pregel", 7, "failed", 0.0, None, None),
     ],
     run_studies.engine_statistics: [
@@ -100,7 +109,15 @@ EXPECTED = {
     run_studies.smallest_sufficient_heap: [("small", "pregel", 2, 1, 8 * GIB, 4 * GIB, 8 * GIB)],
     run_studies.phase_breakdown: [
         ("native", "load", 2, 8.0, 4.0, 0.25),
-        ("native", "build", 1, 24.0, 24.0, 0.75),
+        ("native", "prepare", 1, 2.0, 2.0, 2 / 32),
+        ("native", "build", 2, 22.0, 11.0, 22 / 32),
+    ],
+    run_studies.phase_peak_memory: [
+        (1, "load", "native", 1, 500, 500.0, False),
+        (1, "build", "native", 0, None, None, False),
+        (3, "load", "native", 2, GIB, GIB / 2 + 250, True),
+        (6, "prepare", "native", 1, 500, 500.0, False),
+        (6, "build", "native", 1, 3 * GIB, 3.0 * GIB, True),
     ],
     run_studies.rerun_regressions: [(5, 60.0, 1, 40.0, 1.5, True)],
     run_studies.payload_count_audit: [(5, "score_count", 11, 10)],
@@ -111,14 +128,14 @@ EXPECTED = {
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory) -> str:
     records, samples, logs = [], [], [(4, 1, "java.lang.OutOfMemoryError")]
-    for run, batch, engine, graph, limit, heap, exit_code, peak, payload in RUNS:
+    for run, batch, engine, graph, limit, heap, exit_code, peak in RUNS:
         began = START + timedelta(days=run)
         settings = (0.15, 0.01, None, limit, heap, None, 0.1)
         records.append((run, batch, engine, graph, *settings, 50, began, exit_code))
         if peak:
-            samples += [(run, 0, 50, 1, 500, began), (run, 1, 50, 1, 100, began)]
+            samples += [(run, 0, 50, 1, 500, began), (run, 1, 50, 1, 100, began + SECOND_TICK)]
             samples += [(run, 1, 51, 50, peak * GIB - 100, began), (run, 1, 99, 1, GIB, began)]
-        if payload:
+        if payload := PAYLOADS.get(run):
             logs.append((run, 2, f"RESULT_JSON={json.dumps(payload)}"))
     return write_tables(
         tmp_path_factory.mktemp("by_hand"),
