@@ -18,10 +18,11 @@ from arcwise.operators.sizing import partitions_for
 from arcwise.session import small_frame
 from arcwise.sources.tables import SCHEMAS
 
-# What follows the graph's prefix in the names of its three tables.
+# What follows the graph's prefix in the names of its tables.
 METADATA_SUFFIX = "_metadata"
 INDPTR_SUFFIX = "_indptr_edges"
 INDICES_SUFFIX = "_indices_edges"
+MAPPING_SUFFIX = "_mapping_user"
 
 # One row group of the file, so that a range of row ids reads nothing twice.
 ROWS_PER_READ = 122_880
@@ -36,7 +37,7 @@ def read_csr_database(
     """
     import duckdb
 
-    config = {"threads": 1, **({"memory_limit": memory_limit} if memory_limit else {})}
+    config = _reader_settings(memory_limit)
     with duckdb.connect(path, read_only=True, config=config) as database:
         prefix = _checked_prefix(database, prefix)
 
@@ -56,6 +57,22 @@ def read_csr_database(
     return Csr(metadata, indptr, indices)
 
 
+def read_id_mapping(
+    spark: SparkSession, path: str, prefix: str | None = None, memory_limit: str | None = None
+) -> DataFrame:
+    """Read the original `id` of each vertex number (`pos`), from a graph's fourth table."""
+    import duckdb
+
+    config = _reader_settings(memory_limit)
+    with duckdb.connect(path, read_only=True, config=config) as database:
+        table = _quoted(_checked_prefix(database, prefix, MAPPING_SUFFIX) + MAPPING_SUFFIX)
+        return _read_in_order(spark, database, path, config, table, {"id": "bigint"})
+
+
+def _reader_settings(memory_limit: str | None) -> dict:
+    return {"threads": 1, **({"memory_limit": memory_limit} if memory_limit else {})}
+
+
 def _read_in_order(
     spark: SparkSession, database, path: str, config: dict, table: str, types: dict[str, str]
 ) -> DataFrame:
@@ -85,14 +102,14 @@ def _read_in_order(
     return renumbered.select("pos", *types)
 
 
-def _checked_prefix(database, prefix: str | None) -> str:
+def _checked_prefix(database, prefix: str | None, *further: str) -> str:
     """Return the prefix of the graph to read, refusing one whose tables the file lacks."""
     tables = [name for (name,) in database.sql("SHOW TABLES").fetchall()]
     prefixes = [name.removesuffix(INDPTR_SUFFIX) for name in tables if name.endswith(INDPTR_SUFFIX)]
     if not prefix and len(prefixes) != 1:
         raise ValueError(f"expected one graph in the database file, found {prefixes}")
     prefix = prefix or prefixes[0]
-    needed = (prefix + suffix for suffix in (METADATA_SUFFIX, INDPTR_SUFFIX, INDICES_SUFFIX))
+    needed = (prefix + end for end in (METADATA_SUFFIX, INDPTR_SUFFIX, INDICES_SUFFIX, *further))
     if missing := [name for name in needed if name not in tables]:
         raise ValueError(f"the database file lacks {', '.join(missing)}; its graphs are {prefixes}")
     return prefix

@@ -19,6 +19,7 @@ from arcwise.plans.table_graphs import graph_tables_load
 from arcwise.session import small_frame
 from arcwise.sources import graph_files
 from arcwise.sources.tables import SCHEMAS
+from arcwise.sources.unsigned_arrays import ingest_arrays
 from arcwise.storage.snapshots import current_snapshot, read_output
 from tests.support import (
     assert_same_rows,
@@ -229,3 +230,13 @@ def test_unsigned_arrays_decode_and_a_missing_column_is_refused(spark, tmp_path)
     write_array("csr_indices", "destination", INDICES)
     with pytest.raises(ValueError, match="csr_indices lacks target"):
         csr_graphs.csr_validate(spark, tables)
+
+
+def test_unsigned_values_are_accepted_up_to_the_largest_signed_one(spark, tmp_path):
+    targets = pa.array([2**63 - 1, 2**63, 7], pa.uint64())
+    pq.write_table(pa.table({"pos": [0, 1], "ptr": [0, 3]}), tmp_path / "csr_indptr.parquet")
+    pq.write_table(pa.table({"pos": [0, 1, 2], "target": targets}), tmp_path / "csr_indices.parquet")
+    output = str(tmp_path / "out")
+    assert ingest_arrays(spark, str(tmp_path), output_dir=output).count() == 5
+    assert_same_rows(read_output(spark, output, "csr_indices"), [(0, 2**63 - 1), (2, 7)])
+    assert rows_of(read_output(spark, output, "quarantine")) == [("indices", 1, str(2**63))]
