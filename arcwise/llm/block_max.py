@@ -34,7 +34,9 @@ class BlockMaxIndex:
         self._maxima = np.zeros((term_count, blocks))
         np.maximum.at(self._maxima.reshape(-1), cells, weights)
 
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Return the numbers and scores of the `k` best vectors that share a term with a query.
 
         They are ordered by falling score, and equal scores by number.

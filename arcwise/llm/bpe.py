@@ -134,15 +134,16 @@ class MergeTable:
 
 
 class ByteBpe:
-    """A byte-level BPE tokenizer, read from a `tokenizers` JSON file, that works on Arrow arrays."""
+    """A byte-level BPE tokenizer for Arrow arrays, read from a `tokenizers` JSON file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         _require_plain_byte_bpe(spec)
         vocabulary, symbols = spec["model"]["vocab"], byte_symbols()
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
-        self._merges = MergeTable([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
+        pairs = (one.split(" ") if isinstance(one, str) else one for one in spec["model"]["merges"])
+        merges = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
+        self._merges = MergeTable(merges)
         self._splitter = ByteLevel(add_prefix_space=False)
         self._cache = ChunkCache(pa.list_(pa.int32()))
 

@@ -25,7 +25,8 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     source, target = columns / math.sqrt(height), np.empty(columns.shape, columns.dtype)
     source = np.ascontiguousarray(source)
     for level in range(height.bit_length() - 1):
-        halves, out = (both.reshape(height >> level + 1, 2, count << level) for both in (source, target))
+        shape = height >> (level + 1), 2, count << level
+        halves, out = source.reshape(shape), target.reshape(shape)
         np.add(halves[:, 0], halves[:, 1], out=out[:, 0])
         np.subtract(halves[:, 0], halves[:, 1], out=out[:, 1])
         source, target = target, source
@@ -33,7 +34,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
 
 
 class CrossPolytopeHash:
-    """`tables` independent tables, each of `hashes` hashes, for vectors of up to `width` numbers."""
+    """Independent `tables`, each of several `hashes`, for vectors of up to `width` numbers."""
 
     def __init__(self, dimensions: int, tables: int, hashes: int, probes: int, seed: int = 0):
         self.width = max(MIN_WIDTH, 1 << (dimensions - 1).bit_length())
@@ -89,7 +90,7 @@ class CrossPolytopeHash:
 
 
 def _nearest_axes(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return each row's nearest signed axes, and how much less it leans to each than to the first."""
+    """Return each row's nearest signed axes, and how far each falls short of the first."""
     sizes, rows = np.abs(rotated, order="C"), np.arange(len(rotated))
     axes, leanings = [], []
     for _ in range(AXES_TRIED):
@@ -101,7 +102,7 @@ def _nearest_axes(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def visits(guests: np.ndarray, hosts: np.ndarray) -> np.ndarray:
-    """Tell for pairs, given as rows of one table's buckets, whether a guest probes a host's home."""
+    """Tell for pairs, as rows of one table's buckets, whether a guest probes a host's home."""
     return (guests == hosts[:, :1]).any(axis=1)
 
 

@@ -149,11 +149,9 @@ def _screened_rows(docs: DataFrame, ratio: Fraction, width: int) -> DataFrame:
     )
     size = F.col("n_shingles")
     may_link = (size > 0) & _reaches(size - F.col("unshared"), size, ratio)
-    return scratch_table(
-        shingled.select("*", *fingerprint("segments")).withColumns(
-            {"segments": F.when(may_link, F.col("segments")), "node": F.monotonically_increasing_id()}
-        )
-    )
+    keyed = shingled.select("*", *fingerprint("segments"))
+    screened = keyed.withColumn("segments", F.when(may_link, F.col("segments")))
+    return scratch_table(screened.withColumn("node", F.monotonically_increasing_id()))
 
 
 def _distinct_sets(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -185,15 +183,14 @@ def _likely_partners(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """
     firsts = F.array_compact(F.transform("segments", lambda segment: F.get(segment, 0)))
     oddness = F.struct(F.col("unshared") / F.col("size"), -F.col("copies"), "doc_id", "node")
+    described = ("node", "component", "size")
     postings = scratch_table(
-        sets.select(
-            F.explode(firsts).alias("shingle"), "node", "component", "size", oddness.alias("oddness")
-        )
+        sets.select(F.explode(firsts).alias("shingle"), *described, oddness.alias("oddness"))
     )
-    described = ("node", "component", "size")
+    most_typical = (F.min_by(name, "oddness").alias(name) for name in described)
     leaders, count = counted_table(
         postings.groupBy("shingle")
-        .agg(*(F.min_by(name, "oddness").alias(name) for name in described), F.count("*").alias("n"))
+        .agg(*most_typical, F.count("*").alias("n"))
         .where("n > 1")
     )
     followers, leaders = _as_end(postings, "src", *described), _as_end(leaders, "dst", *described)

@@ -132,13 +132,16 @@ def _features(words: pa.Array, kind: int) -> tuple[pa.Array, np.ndarray]:
     return (words, np.arange(len(words))) if kind == WHOLE_WORD else character_grams(words, kind)
 
 
-def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, settings: LanguageSettings = LanguageSettings()
+) -> LanguageModel:
     """Count the words and n-grams of every whole `text` that has a `lang`, repeated rows too."""
     labelled = docs.where(F.isnotnull("lang")).select("lang", "text")
     words = map_slices(labelled, _count_words, "lang string, word string, count long")
     words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
     count_features = partial(_count_features, longest_gram=settings.longest_gram)
-    features = map_slices(words, count_features, "lang string, kind int, feature string, count long")
+    schema = "lang string, kind int, feature string, count long"
+    features = map_slices(words, count_features, schema)
 
     with scratch_scope():
         features = features.groupBy("lang", "kind", "feature").agg(F.sum("count").alias("count"))
@@ -172,7 +175,8 @@ def _count_words(batch: pa.RecordBatch) -> Iterator[pa.Table]:
 def _count_features(batch: pa.RecordBatch, longest_gram: int) -> Iterator[pa.Table]:
     for kind in range(longest_gram + 1):
         features, words = _features(batch["word"], kind)
-        rows = pa.table(batch.select(["lang", "count"]).take(words)).append_column("feature", features)
+        rows = pa.table(batch.select(["lang", "count"]).take(words))
+        rows = rows.append_column("feature", features)
         sums = rows.group_by(["lang", "feature"], use_threads=False).aggregate([("count", "sum")])
         kinds = pa.repeat(kind, len(sums))
         yield sums.rename_columns({"count_sum": "count"}).append_column("kind", kinds)

@@ -83,7 +83,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_corpus_table(spark, data_dir, "documents")).drop("key_a", "key_b")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document with byte-level BPE, and digest the ids and the text."""
     tokenizer = ByteBpe(tokenizer_path("byte_bpe_50k.json", tokenizer_dir))
     return encode_and_decode(_texts(spark, data_dir), tokenizer).select(
@@ -108,7 +110,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Place every piece of every document in a sequence of 2048 tokens."""
     pieces = training_pieces(_texts(spark, data_dir), tokenizer_dir)
     return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)

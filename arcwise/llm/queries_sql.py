@@ -6,7 +6,8 @@ WITH rules (verdict, host, path) AS (
         ('allow', 'www.example.com', '/en/'), ('block', 'net', '/es/'), ('block', 'net', '/fr/')
 ), addresses AS (
     SELECT page_id, CASE WHEN contains(url, '://')
-        THEN split_part(split_part(url[strpos(url, '://') + 3:], '?', 1), '#', 1) ELSE '' END AS rest
+        THEN split_part(split_part(url[strpos(url, '://') + 3:], '?', 1), '#', 1)
+        ELSE '' END AS rest
     FROM pages
 ), parsed AS (
     SELECT page_id, rest[length(split_part(rest, '/', 1)) + 1:] AS path,

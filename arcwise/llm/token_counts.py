@@ -96,7 +96,8 @@ class WordPieceCounter:
 
 
 def _sums(counts: list[np.ndarray], bounds: np.ndarray) -> pa.StructArray:
-    return pa.StructArray.from_arrays([np.diff(offsets_of(each)[bounds]) for each in counts], COUNTS)
+    sums = [np.diff(offsets_of(each)[bounds]) for each in counts]
+    return pa.StructArray.from_arrays(sums, COUNTS)
 
 
 def read_word_pieces(path: str) -> list[str]:

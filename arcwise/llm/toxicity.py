@@ -112,7 +112,7 @@ class ExampleIndex:
     """Labelled examples that can be searched by text."""
 
     def __init__(self, space: TermSpace, examples: pa.Table):
-        """Index `examples` (`doc_id`, `toxic`, `vector`); among equally near ones the first wins."""
+        """Index `examples` (`doc_id`, `toxic`, `vector`); of equally near ones the first wins."""
         offsets, terms, weights = _unpack(examples["vector"].combine_chunks())
         self.space = space
         self._index = BlockMaxIndex(owners(np.diff(offsets)), terms, weights, len(space.terms))
@@ -158,7 +158,7 @@ def _evidence(spark: SparkSession, examples: ExampleIndex, text: Column | str, k
 
 
 def _vote(evidence: Column) -> Column:
-    """Return the toxic share of the votes. One clean vote is added, so distant ones count little."""
+    """Return the toxic share of the votes. One clean vote is added, so far ones count little."""
 
     def weight(voters: Column) -> Column:
         return F.aggregate(voters, F.lit(0.0), lambda total, one: total + one.similarity**2)

@@ -195,7 +195,8 @@ def _purities(paths: DataFrame, path_count: int, settings: TemplateSettings) ->
         purity = F.try_divide(bad, F.col(f"{prefix}labelled") + settings.prior_weight)
         return F.struct(F.array_join(segments, "/").alias("template"), purity.alias("purity"))
 
-    chosen = F.when(_fits_pool(settings), template("merged", "pool_")).otherwise(template("leaf", ""))
+    own, pooled = template("leaf", ""), template("merged", "pool_")
+    chosen = F.when(_fits_pool(settings), pooled).otherwise(own)
     return counted.select(*PATH_KEY, chosen.alias("chosen")).select(*PATH_KEY, "chosen.*")
 
 

@@ -22,7 +22,7 @@ ODD_TEXTS = [
     "1234 ... !!!",
     "two  spaces,\ttabs\n\nand trailing ones  ",
     "It's ÉCOLE İstanbul ΟΔΟΣ e\u0301 straße\u00a0nbsp\u2003em \u3000 wide \x85 next",
-    "emoji 🙂🙂 and 漢字かな交じり文 привет мир \x00 nul \ufeff",
+    "emoji 🙂🙂 and 漢字かな交じり文 привет мир \x00 nul \ufeff non\uffffcharacter",
     "a  <|endoftext|> b<|endoftext|><|startoftext|> <|endof",
     "a" * 5000,
     "very long text " * 20_000,
@@ -31,7 +31,8 @@ ODD_TEXTS = [
 # Names that the operators use for results or working columns.
 CLASHING = (
     *("_row", "_salt", "key", "key_a", "node", "owner", "size", "results", "computed", "rule_0"),
-    *("score", "ids", "length", "piece", "offset", "kept", "host", "secrets", "n_words", "segments"),
+    *("score", "ids", "length", "piece", "offset", "kept", "host", "secrets", "n_words"),
+    "segments",
     "with.dot",
 )
 
@@ -40,7 +41,9 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def random_text(rng: random.Random, words: int, syllables: str = "ba de fi go hu ka le mi no") -> str:
+def random_text(
+    rng: random.Random, words: int, syllables: str = "ba de fi go hu ka le mi no"
+) -> str:
     parts = syllables.split()
     return " ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(words))
 
@@ -54,7 +57,8 @@ def make_documents(
 ) -> DataFrame:
     nulls = [None] * len(texts)
     lengths = [text and len(text) or None for text in texts]
-    rows = zip(ids or range(len(texts)), texts, langs or nulls, sources or nulls, lengths, strict=True)
+    ids = ids or range(len(texts))
+    rows = zip(ids, texts, langs or nulls, sources or nulls, lengths, strict=True)
     return small_frame(spark, rows, DOCUMENTS).repartition(3)
 
 

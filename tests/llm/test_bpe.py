@@ -17,7 +17,7 @@ from arcwise.session import small_frame
 from tests.llm.corpus import make_documents, odd_documents, random_text
 from tests.support import assert_same_rows
 
-TRICKY_PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2003", "'s", "'", "the", "é", "7", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n\t  'é7", "  ", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.one_of(st.sampled_from(TRICKY_PARTS), st.text(max_size=6))).map("".join)
 
 
@@ -38,18 +38,19 @@ def library_ids(library, text):
 @settings(max_examples=300, deadline=None)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_any_text_is_encoded_as_by_the_library(ours, library, texts):
-    assert ours.encode(pa.array(texts)).to_pylist() == [library_ids(library, text) for text in texts]
+    assert ours.encode(pa.array(texts)).to_pylist() == [library_ids(library, one) for one in texts]
 
 
 @pytest.mark.parametrize("length", [2, 63, 64, 65, 66, 1000, 30_000])
 def test_words_on_both_sides_of_the_short_limit(ours, library, length):
     words = [random_text(random.Random(length), length).replace(" ", "")[:length], "=" * length]
-    assert ours.encode(pa.array(words)).to_pylist() == [library_ids(library, word) for word in words]
+    assert ours.encode(pa.array(words)).to_pylist() == [library_ids(library, one) for one in words]
 
 
 def test_odd_rows_survive_a_round_trip(spark, ours, library):
     docs = odd_documents(spark)
-    for result in (encode_and_decode(docs, ours), decode_documents(encode_documents(docs, ours), ours)):
+    in_two_steps = decode_documents(encode_documents(docs, ours), ours)
+    for result in (encode_and_decode(docs, ours), in_two_steps):
         rows = result.collect()
         assert len(rows) == docs.count()
         for row in rows:
@@ -84,7 +85,8 @@ def test_a_full_cache_forgets_without_changing_results():
 
     for start in range(0, 300, 30):
         numbers = [0, *range(start, start + 40), 0]
-        assert cache.map(parse, pa.array(map(str, numbers), pa.large_string())).to_pylist() == numbers
+        chunks = pa.array(map(str, numbers), pa.large_string())
+        assert cache.map(parse, chunks).to_pylist() == numbers
     assert asked.count("0") == 1
     assert asked.count("35") == 2
 

@@ -72,7 +72,8 @@ def test_large_groups_are_tiled_without_losing_or_doubling_links(spark, either_j
 def test_odd_rows_and_empty_tables(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, 1.0]), (21, [1.0, 0.0, 0.0])]
-    embeddings = with_clashing_columns(small_frame(spark, [*enumerate(unusable), *usable], EMBEDDINGS))
+    rows = [*enumerate(unusable), *usable]
+    embeddings = with_clashing_columns(small_frame(spark, rows, EMBEDDINGS))
     expected = [(n, 0, n, True) for n in (*range(12), 21)]
     expected += [(20, 2, 20, True), (20, 2, 20, True), (None, 2, 20, False)]
     assert_same_rows(deduplicate_embeddings(embeddings), expected)

@@ -36,7 +36,7 @@ def all_classes(docs, percent=75, width=5):
 
 
 def drifting_texts(seed, count):
-    """Return texts that each change an earlier one a little, so that many lie near any threshold."""
+    """Return texts that each change an earlier one a little, so many lie near any threshold."""
     rng = random.Random(seed)
     footer = random_text(rng, 25).split()
     texts = [random_text(rng, size).split() + footer for size in (0, 3, 40, 90)]
@@ -67,7 +67,8 @@ def test_pairs_equal_all_pairs_under_other_settings(spark):
 
 
 def test_the_threshold_short_texts_and_letter_case(spark):
-    texts = ["a b c d e f g h", "A B C D E F G", "p q r s t u v", "p q r s t u", "é x", "É x", "é\tX "]
+    texts = ["a b c d e f g h", "A B C D E F G", "p q r s t u v", "p q r s t u"]
+    texts += ["é x", "É x", "é\tX "]
     classes = near_duplicate_classes(make_documents(spark, texts)).drop("component_size")
     expected = [(0, 4, 0), (1, 3, 0), (2, 3, 2), (3, 2, 3), (4, 1, 4), (5, 1, 5), (6, 1, 4)]
     assert_same_rows(classes, expected)

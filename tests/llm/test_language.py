@@ -21,7 +21,7 @@ SETTINGS = LanguageSettings(longest_gram=3, min_share=0.004)
 @pytest.fixture(scope="module")
 def training():
     rng = random.Random(0)
-    return [(lang, random_text(rng, 60, parts)) for lang, parts in SYLLABLES.items() for _ in range(9)]
+    return [(lang, random_text(rng, 60, SYLLABLES[lang])) for lang in [*SYLLABLES] * 9]
 
 
 @pytest.fixture(scope="module")
@@ -60,14 +60,15 @@ def word_score(word, lang, gains):
 
 def test_scores_equal_backing_off_word_by_word(spark, training, model):
     rng, gains = random.Random(1), gains_by_feature(training)
-    texts = [random_text(rng, size, parts).title() for parts in SYLLABLES.values() for size in (1, 40)]
+    texts = [random_text(rng, n, parts).title() for parts in SYLLABLES.values() for n in (1, 40)]
     texts += ["bade, KÝŽU; thou!", "xbx", "qqq 漢字"]
     for row in identify_languages(make_documents(spark, texts), model).collect():
         words = words_in(row.text)
         means = {lang: fmean(word_score(word, lang, gains) for word in words) for lang in SYLLABLES}
         best = max(means, key=means.get)
         assert row.lang_pred == best
-        assert row.score == pytest.approx(math.exp(means[best]) / sum(map(math.exp, means.values())))
+        share = math.exp(means[best]) / sum(map(math.exp, means.values()))
+        assert row.score == pytest.approx(share)
 
 
 def test_only_texts_without_letters_are_undetermined(spark, model):
@@ -96,5 +97,6 @@ def test_empty_tables(spark):
 
 def test_the_query_is_right_on_held_out_documents(spark, medium_tables):
     docs = read_corpus_table(spark, medium_tables, "documents")
-    rows = language_predictions(spark, medium_tables).where("held_out").join(docs, "doc_id").collect()
+    held_out = language_predictions(spark, medium_tables).where("held_out")
+    rows = held_out.join(docs, "doc_id").collect()
     assert fmean(row.lang_pred == row.lang for row in rows) >= 0.97

@@ -3,8 +3,10 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,16 +20,26 @@ from arcwise.llm.word_tokenizer import WordTokenizer
 from tests.llm.corpus import make_documents, odd_documents, random_text
 from tests.support import assert_same_rows
 
+TRICKY_PARTS = [" ", "\n", "\u00a0", "\u0301", "\uffff", "'s", "The", "ΟΣ", "12", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def encode():
     return WordTokenizer(tokenizer_path("word_bpe_49k.json")).encode
 
 
+@cache
+def library():
+    return Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+
+
+def library_ids(text):
+    return library().encode(text or "", add_special_tokens=False).ids
+
+
 def library_pieces(docs, capacity):
-    library = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
     for row in docs.collect():
-        ids = [*library.encode(row.text or "", add_special_tokens=False).ids, 0]
+        ids = [*library_ids(row.text), 0]
         for piece, start in enumerate(range(0, len(ids), capacity)):
             own = ids[start : start + capacity]
             yield row.doc_id, piece, start, len(own), np.array(own, "<u4").tobytes()
@@ -91,6 +103,13 @@ def test_a_length_outside_the_capacity_is_refused(length):
         plan_packing({length: 1}, 24)
 
 
+@settings(max_examples=300, deadline=None)
+@given(parts=st.lists(st.sampled_from(TRICKY_PARTS) | st.text(max_size=5)))
+def test_words_encoded_apart_give_the_ids_of_the_whole_text(encode, parts):
+    text = "".join(parts)
+    assert encode(pa.array([text])).to_pylist() == [library_ids(text)]
+
+
 def test_odd_rows_keep_every_token(spark, encode, either_join):
     docs = odd_documents(spark)
     packed = pack_pieces(cut_pieces(docs, encode, 64, 0), 64)
@@ -101,7 +120,8 @@ def test_odd_rows_keep_every_token(spark, encode, either_join):
 def test_sequences_hold_their_pieces_whatever_the_partitioning(spark, encode):
     rng = random.Random(1)
     docs = make_documents(spark, [random_text(rng, rng.randrange(40)) for _ in range(200)])
-    packed, again = (pack_pieces(cut_pieces(docs.repartition(n), encode, 64, 0), 64) for n in (1, 5))
+    pieces = cut_pieces(docs, encode, 64, 0)
+    packed, again = (pack_pieces(pieces.repartition(count), 64) for count in (1, 5))
     assert_same_rows(packed, again)
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     for piece in packed.collect():

@@ -1,8 +1,6 @@
 """Every stage acts on its input, passes odd rows, and fits the next."""
 
 import random
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
 
@@ -10,9 +8,8 @@ import corpus_pipeline
 from arcwise.llm import stages
 from arcwise.llm.tables import read_corpus_table
 from arcwise.session import small_frame
-from arcwise.storage.scratch import shared_folder
 from tests.llm.corpus import make_documents, odd_documents, random_text
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, scratch_entries
 
 CLEAN, TOXIC = range(60), range(60, 80)
 NO_LETTERS, COPY, NEAR_COPY, LEAKY = range(80, 84)
@@ -24,17 +21,17 @@ def planted(spark, tmp_path_factory):
     rng, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
     texts = [random_text(rng, 60) for _ in CLEAN] + [f"{random_text(rng, 60)} zork" for _ in TOXIC]
     texts += ["12 34 !!", texts[0], f"{texts[1]} bade", f"{random_text(rng, 60)} password=madeup1"]
-    make_documents(spark, texts, langs=["aa"] * len(texts)).write.parquet(f"{folder}/documents.parquet")
+    docs = make_documents(spark, texts, langs=["aa"] * len(texts))
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n in TOXIC)) for n in range(0, 80, 2)]
     small_frame(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
 def test_only_clean_redacted_documents_are_packed(spark, planted):
-    scratch = Path(urlparse(shared_folder(spark)).path)
-    before = set(scratch.iterdir())
+    before = scratch_entries(spark)
     packed = corpus_pipeline.run(spark, planted)
-    assert len(set(scratch.iterdir()) - before) == 1
+    assert len(scratch_entries(spark) - before) == 1
 
     docs = read_corpus_table(spark, planted, "documents")
     kept = docs.where(docs.doc_id.isin(*CLEAN, LEAKY))
@@ -43,7 +40,8 @@ def test_only_clean_redacted_documents_are_packed(spark, planted):
 
 
 @pytest.mark.parametrize(
-    ("name", "dropped"), [("toxicity", 0), ("language_id", 5), ("jaccard_join", 1), ("secret_scan", 0)]
+    ("name", "dropped"),
+    [("toxicity", 0), ("language_id", 5), ("jaccard_join", 1), ("secret_scan", 0)],
 )
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, planted, name, dropped):
     docs = odd_documents(spark)
@@ -68,7 +66,8 @@ def test_noise_goes_but_a_wrong_or_missing_language_label_stays(spark, planted):
     rng, syllables = random.Random(1), {"aa": "ba de fi", "bb": "ký žu ře", "cc": "th ou st"}
     langs = [*syllables] * 10
     texts = [random_text(rng, 50, syllables[lang]) for lang in [*langs, "aa", "aa"]]
-    docs = make_documents(spark, [*texts, "qqq xxx 漢字", None], langs=[*langs, "bb", None, None, "aa"])
+    labels = [*langs, "bb", None, None, "aa"]
+    docs = make_documents(spark, [*texts, "qqq xxx 漢字", None], langs=labels)
     kept = stages.remove_unidentified(spark, docs, planted)
     assert sorted(row.doc_id for row in kept.collect()) == list(range(32))
 

@@ -24,7 +24,7 @@ def pieces():
 def greedy_pieces(word, vocabulary):
     found, mark = [], ""
     while word:
-        sizes = [size for size in range(1, 33) if size <= len(word) and mark + word[:size] in vocabulary]
+        sizes = [n for n in range(1, min(len(word), 32) + 1) if mark + word[:n] in vocabulary]
         if not sizes:
             return []
         found.append(word[: sizes[-1]])
@@ -41,7 +41,7 @@ def test_counts_equal_those_of_greedy_matching(starts, insides, word):
 
 def test_one_failure_link_pops_several_pieces():
     counter = WordPieceCounter(["a", "abcdx", "##b", "##c", "##cdy", "##dz"])
-    assert [counter.count_word(word) for word in ("abcdz", "abcdx", "abcdy", "abcd")] == [4, 1, 3, 0]
+    assert list(map(counter.count_word, ["abcdz", "abcdx", "abcdy", "abcd"])) == [4, 1, 3, 0]
 
 
 def test_a_vocabulary_can_be_a_text_file(tmp_path):

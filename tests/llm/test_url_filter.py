@@ -56,7 +56,8 @@ def test_templates_generalise_merge_and_smooth(spark, either_join):
     pages += [(f"http://forum.test/post/{n}.html", False) for n in range(20)]
     pages += [(f"http://shop.test/{part}/{n}", True) for part in ("tag", "find") for n in range(4)]
     pages += [(f"http://tiny.test/tag/{n}", True) for n in range(4)]
-    unseen = ["forum.test/user/ivy/ads", "forum.test/post/99.html", "shop.test/tag/9", "tiny.test/tag/9"]
+    unseen = ["forum.test/user/ivy/ads", "forum.test/post/99.html"]
+    unseen += ["shop.test/tag/9", "tiny.test/tag/9"]
     unseen += [f"shop.test/item/{n}" for n in range(3)]
     results = judged(spark, [*pages, *((f"http://{url}", None) for url in unseen)])
     assert [results[f"http://{url}"] for url in unseen[:5]] == [
