@@ -192,7 +192,8 @@ class _Ownership:
         first = F.when(owns, F.greatest(start, F.lit(targets.low)))
         last = F.when(owns, F.least(stop - 1, F.lit(targets.high)))
         ranges = csr_ranges(indptr, offsets).where(start != stop)
-        ranges = ranges.select("src", first, last, stop < start).toDF("src", "first", "last", "falls")
+        falls = (stop < start).alias("falls")
+        ranges = ranges.select("src", first.alias("first"), last.alias("last"), falls)
         ranges, figures = measured_table(ranges, list(map(F.expr, SPAN_FIGURES)))
         return cls(ranges.drop("falls").dropna(), indices, targets, **figures)
 

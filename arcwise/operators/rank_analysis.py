@@ -160,7 +160,8 @@ def variant_shares(graph: Graph, settings: RankSettings, iterations: int) -> dic
     def has_stopped(variant: str, step: Superstep) -> bool:
         if variant == "fixed":
             return step.number == iterations
-        return step.number == settings.max_iter or step.number and step.metrics[variant] <= settings.tol
+        settled = step.number and step.metrics[variant] <= settings.tol
+        return settled or step.number == settings.max_iter
 
     variants = ("fixed", "pregel", "probability")
     stops: dict[str, Superstep] = {}

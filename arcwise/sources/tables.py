@@ -46,7 +46,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
 
-def read_columns(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]) -> DataFrame:
+def read_columns(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str]
+) -> DataFrame:
     """Read columns of a table in the types that it stores, refusing it if one is missing."""
     stored = spark.read.parquet(table_path(data_dir, name))
     missing = [column for column in columns if column not in map(str.lower, stored.columns)]

@@ -27,7 +27,8 @@ def input_files(frame: DataFrame) -> DataFrame:
     sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
     text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     listed = sequences.unsafeWrapArray(frame._jdf.inputFiles())
-    spread = spark._jsc.sc().parallelize(listed, spark.sparkContext.defaultParallelism, text.clsTag())
+    slices = spark.sparkContext.defaultParallelism
+    spread = spark._jsc.sc().parallelize(listed, slices, text.clsTag())
     uris = spark._jsparkSession.createDataset(spread, text).toDF()
     return DataFrame(uris, spark).toDF("uri")
 

@@ -124,12 +124,13 @@ def test_memory_that_was_not_measured_stays_empty(spark, graph_tables):
 def test_the_peaks_of_all_executors_in_a_stage_are_added_up(spark, tmp_path):
     # Events made up for the test: stage, executor, heap bytes, resident bytes of the JVM.
     reports = [(0, "a", 10, 100), (0, "a", 30, 120), (0, "b", 20, 110), (1, "a", 40, 200)]
+    jvm = "ProcessTreeJVMRSSMemory"
     others = {"ProcessTreePythonRSSMemory": 2, "ProcessTreeOtherRSSMemory": 1}
     events = (
         {
             "Stage ID": stage,
             "Task Info": {"Executor ID": executor},
-            "Task Executor Metrics": {"JVMHeapMemory": heap, "ProcessTreeJVMRSSMemory": rss, **others},
+            "Task Executor Metrics": {"JVMHeapMemory": heap, jvm: rss, **others},
         }
         for stage, executor, heap, rss in reports
     )

@@ -79,7 +79,10 @@ EXPECTED = {
         *((run[0], run[7] * GIB, 2, 1, 100, run[7] * GIB - 100) for run in RUNS[:6]),
         (7, 0, 0, None, 0, 0),
     ],
-    runs.failed_runs: [(4, 2, "pregel", 1, "out_of_memory", 1), (7, 4, "pregel", -9, "signal", None)],
+    runs.failed_runs: [
+        (4, 2, "pregel", 1, "out_of_memory", 1),
+        (7, 4, "pregel", -9, "signal", None),
+    ],
     runs.batch_summary: [
         (1, 1, "native", "ok", "2.00 GiB", "10.00s", 0),
         (2, 1, "pregel", "ok", "6.00 GiB", "40.00s", 0),
@@ -142,7 +145,7 @@ def tables(spark, tmp_path_factory) -> str:
         graph_metadata=[(0, 3, 3, True)],
         csr_indptr=enumerate([0, 2, 3, 3]),
         csr_indices=enumerate([1, 2, 2]),
-        graph_vertices=[(1, "a", 10, True), (2, "b", 40, False), (3, "c", 5, None), (4, *[None] * 3)],
+        graph_vertices=zip([1, 2, 3, 4], [*"abc", None], [10, 40, 5, None], [True, *[None] * 3]),
         graph_edges=[(1, 3), (1, 3), (2, 3), (None, 4)],
         graph_catalog=[("small", 10, 100, True), ("large", 1000, 10_000, True)],
         bench_runs=records,

@@ -208,13 +208,15 @@ def test_a_database_with_several_graphs_needs_a_prefix(spark, database_file):
 def test_jobs_pass_the_prefix_and_the_memory_limit_to_the_reader(spark, database_file):
     with duckdb.connect(str(database_file)) as database:
         database.execute("CREATE TABLE other_indptr_edges (ptr BIGINT)")
-    jobs = [job for name, job in vars(csr_graphs).items() if inspect.isfunction(job) and name[0] != "_"]
+    functions = inspect.getmembers(csr_graphs, inspect.isfunction)
+    jobs = [job for name, job in functions if not name.startswith("_")]
     for job in (job for job in jobs if job.__module__ == csr_graphs.__name__):
         with pytest.raises(ValueError, match="lacks other_metadata"):
             job(spark, str(database_file), prefix="other")
         with pytest.raises(duckdb.Error):
             job(spark, str(database_file), prefix="ring", memory_limit="no size")
-    size = csr_graphs.read_graph_metadata(spark, str(database_file), prefix="ring", memory_limit="64MB")
+    reader = {"prefix": "ring", "memory_limit": "64MB"}
+    size = csr_graphs.read_graph_metadata(spark, str(database_file), **reader)
     assert rows_of(size) == [(150_000, 300_000, False)]
 
 
@@ -235,7 +237,7 @@ def test_unsigned_arrays_decode_and_a_missing_column_is_refused(spark, tmp_path)
 def test_unsigned_values_are_accepted_up_to_the_largest_signed_one(spark, tmp_path):
     targets = pa.array([2**63 - 1, 2**63, 7], pa.uint64())
     pq.write_table(pa.table({"pos": [0, 1], "ptr": [0, 3]}), tmp_path / "csr_indptr.parquet")
-    pq.write_table(pa.table({"pos": [0, 1, 2], "target": targets}), tmp_path / "csr_indices.parquet")
+    pq.write_table(pa.table({"pos": range(3), "target": targets}), tmp_path / "csr_indices.parquet")
     output = str(tmp_path / "out")
     assert ingest_arrays(spark, str(tmp_path), output_dir=output).count() == 5
     assert_same_rows(read_output(spark, output, "csr_indices"), [(0, 2**63 - 1), (2, 7)])

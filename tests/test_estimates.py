@@ -150,7 +150,8 @@ def test_any_number_of_engines_are_modelled_equally_well(spark):
         "peak_rss_bytes > 1e9 AS out_of_memory",
     )
     trains = F.col("run_id") < 1000
-    forecasts, risks = (rows_of(m(runs, trains)) for m in (forecast_peak_memory, estimate_heap_risk))
+    forecasts = rows_of(forecast_peak_memory(runs, trains))
+    risks = rows_of(estimate_heap_risk(runs, trains))
     assert len(forecasts) == len(risks) == 200
     assert all(0.95 < predicted / actual < 1.05 for _, actual, predicted in forecasts)
     for engine in range(20):

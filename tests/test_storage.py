@@ -73,7 +73,7 @@ def test_a_replayed_load_is_skipped_and_still_names_its_groups(spark, tmp_path):
 
 def test_one_old_key_does_not_read_the_keys_in_between(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["team", "member"])
-    table.upsert(spark.range(1_000_000).selectExpr("id div 2 AS team", "id AS member", "0L AS value"))
+    table.upsert(spark.range(10**6).selectExpr("id div 2 AS team", "id AS member", "0L AS value"))
     table.upsert(small_frame(spark, [(3, 6, 1), (499_990, 0, 1)], SCHEMA))
     touched = table.touched(["team"])
     assert 0 < rows_scanned(touched) < 50_000
