@@ -5,12 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from arcwise.llm.batches import as_lists, join_lists
 from arcwise.llm.words import ChunkCache, cut_chunks
 
-WORDS_PER_CALL = 2048
+WORDS_PER_CALL = 256
+
+# Words are quickest encoded as one text. This noncharacter, made a token, shows where each ends.
+WORD_END = "\uffff"
 
 
 class WordTokenizer:
@@ -20,6 +23,8 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._marking = Tokenizer.from_str(self._tokenizer.to_str())
+        self._marking.add_tokens([AddedToken(WORD_END, normalized=True)])
         self._cache = ChunkCache(pa.list_(pa.int32()))
         if self._tokenizer.encode(" \t\n\x0b\x0c\r", add_special_tokens=False).ids:
             raise ValueError(f"{path} encodes white space, so its words cannot be encoded apart")
@@ -31,10 +36,17 @@ class WordTokenizer:
         return join_lists(self._cache.map(self._encode_words, words), bounds)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        encoded = []
-        for start in range(0, len(words), WORDS_PER_CALL):
-            some = words[start : start + WORDS_PER_CALL].to_pylist()
-            tokens = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(tokens.word_ids, np.arange(len(some) + 1))
-            encoded.append(as_lists(np.array(tokens.ids, np.int32), offsets))
-        return pa.concat_arrays(encoded)
+        starts = range(0, len(words), WORDS_PER_CALL)
+        calls = (words[start : start + WORDS_PER_CALL].to_pylist() for start in starts)
+        return pa.concat_arrays([self._encode_together(some) for some in calls])
+
+    def _encode_together(self, words: list[str]) -> pa.ListArray:
+        text = WORD_END.join(words) + WORD_END
+        (tokens,) = self._marking.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(tokens.ids, np.int32)
+        ends = np.flatnonzero(ids == self._marking.token_to_id(WORD_END))
+        if len(ends) == len(words):
+            return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        # Some word holds the mark itself.
+        apart = [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        return pa.array(apart, pa.list_(pa.int32()))
