@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from arcwise.llm.batches import ArrayFunction, column_function, from_bytes, list_offsets
 from arcwise.llm.columns import ROW, beside_row, whole_row
 from arcwise.llm.packing_plan import plan_packing
-from arcwise.operators.joins import lookup_join
 from arcwise.operators.ordering import with_row_number
 from arcwise.session import small_frame
 from arcwise.storage.scratch import scratch_table
@@ -83,8 +82,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             "offset + (number - first) % per_bin * length AS offset",
         )
     )
-    placed = lookup_join(stored, places, ["key"], table_rows=first)
-    return beside_row(placed, F.struct("sequence_id", "offset"))
+    return beside_row(stored.join(places, "key"), F.struct("sequence_id", "offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
