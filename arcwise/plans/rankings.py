@@ -15,7 +15,7 @@ from arcwise.operators.pagerank import DEFAULT_SETTINGS, Ranking, RankSettings
 from arcwise.plans.table_graphs import valid_member_graph
 from arcwise.sources.graph_files import read_member_graph
 from arcwise.sources.tables import read_table
-from arcwise.storage.scratch import scratch_table
+from arcwise.storage.scratch import leaves_only_result, scratch_table
 
 RESET = DEFAULT_SETTINGS.reset
 
@@ -38,6 +38,7 @@ def pagerank_edge_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return pagerank.pagerank_edge_weights(valid_member_graph(spark, data_dir))
 
 
+@leaves_only_result
 def pagerank_top_vertices(
     spark: SparkSession, data_dir: str, *, count: int = 100, settings: RankSettings = SETTLED_NORM
 ) -> DataFrame:
@@ -48,6 +49,7 @@ def pagerank_top_vertices(
     return leaders.select("place", "id", "handle", "in_degree", "rank")
 
 
+@leaves_only_result
 def pagerank_undirected(
     spark: SparkSession, data_dir: str, *, settings: RankSettings = SETTLED_NORM
 ) -> DataFrame:
@@ -58,6 +60,7 @@ def pagerank_undirected(
     return _reported(ranking).with_iterations("id", F.col("out_degree").alias("neighbors"), "rank")
 
 
+@leaves_only_result
 def pagerank_copurchase(
     spark: SparkSession, data_dir: str, *, settings: RankSettings = SETTLED_VALUES
 ) -> DataFrame:
@@ -68,6 +71,7 @@ def pagerank_copurchase(
     return _reported(ranking).with_iterations("id", "rank")
 
 
+@leaves_only_result
 def pagerank_personalized(
     spark: SparkSession, data_dir: str, *, iterations: int = 10, reset: float = RESET
 ) -> DataFrame:
@@ -77,6 +81,7 @@ def pagerank_personalized(
     return ranking.ranks.select("id", "rank")
 
 
+@leaves_only_result
 def pagerank_reset_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +93,7 @@ def pagerank_reset_sweep(
     return pagerank.pagerank_by_reset(valid_member_graph(spark, data_dir), resets, iterations)
 
 
+@leaves_only_result
 def pagerank_by_degree(
     spark: SparkSession, data_dir: str, *, iterations: int = 10, reset: float = RESET
 ) -> DataFrame:
@@ -97,6 +103,7 @@ def pagerank_by_degree(
     return rank_analysis.rank_by_degree_band(graph, ranks)
 
 
+@leaves_only_result
 def pagerank_variant_agreement(
     spark: SparkSession,
     data_dir: str,
@@ -110,6 +117,7 @@ def pagerank_variant_agreement(
     return rank_analysis.ranking_distances(shares)
 
 
+@leaves_only_result
 def pagerank_convergence_trace(
     spark: SparkSession,
     data_dir: str,
@@ -123,6 +131,7 @@ def pagerank_convergence_trace(
     return rank_analysis.convergence_trace(valid_member_graph(spark, data_dir), settings)
 
 
+@leaves_only_result
 def pagerank_tolerance_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -136,6 +145,7 @@ def pagerank_tolerance_sweep(
     return rank_analysis.tolerance_sweep(graph, tolerances, cap, reset)
 
 
+@leaves_only_result
 def pagerank_top_stability(
     spark: SparkSession,
     data_dir: str,

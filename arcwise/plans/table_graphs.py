@@ -17,7 +17,7 @@ from arcwise.operators.strong_components import label_strong_components
 from arcwise.operators.triangles import count_triangles
 from arcwise.sources.graph_files import read_member_graph, write_csr
 from arcwise.sources.tables import read_table
-from arcwise.storage.scratch import scratch_table
+from arcwise.storage.scratch import leaves_only_result, scratch_scope, scratch_table
 from arcwise.storage.snapshots import new_snapshot
 
 
@@ -26,6 +26,7 @@ def valid_member_graph(spark: SparkSession, data_dir: str, *, read_once: bool =
     return graphs.valid_subgraph(read_member_graph(spark, data_dir), read_once=read_once)
 
 
+@leaves_only_result
 def graph_tables_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,7 +82,8 @@ def graph_size_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edges_to_csr(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Store the graph as CSR arrays with an id mapping, and return the elements of all three."""
-    csr, mapping = write_csr(*graph_to_csr(read_member_graph(spark, data_dir)), output_dir)
+    with scratch_scope():
+        csr, mapping = write_csr(*graph_to_csr(read_member_graph(spark, data_dir)), output_dir)
     return array_elements(mapping=mapping, indptr=csr.indptr, indices=csr.indices)
 
 
@@ -92,6 +94,7 @@ def neighbor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate_messages(valid_member_graph(spark, data_dir, read_once=True), messages)
 
 
+@leaves_only_result
 def smoothed_activity(spark: SparkSession, data_dir: str, *, iterations: int = 5) -> DataFrame:
     """Smooth the members' post counts over the graph, tracking each one's highest score."""
     graph, posts = valid_member_graph(spark, data_dir), F.coalesce("posts", F.lit(0))
@@ -99,6 +102,7 @@ def smoothed_activity(spark: SparkSession, data_dir: str, *, iterations: int = 5
     return scores.select("id", "handle", "score", "peak")
 
 
+@leaves_only_result
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the weakly connected components, and print the number of supersteps it took."""
     components = vertex_programs.weak_components(valid_member_graph(spark, data_dir))
@@ -106,16 +110,19 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.vertices
 
 
+@leaves_only_result
 def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the groups of members who all reach one another, and mark those that trap rank."""
     return label_strong_components(valid_member_graph(spark, data_dir))
 
 
+@leaves_only_result
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the triangles at every member, and how closely knit each one's friends are."""
     return count_triangles(valid_member_graph(spark, data_dir, read_once=True))
 
 
+@leaves_only_result
 def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each member's nearest verified member, and print the number of supersteps it took."""
     graph = valid_member_graph(spark, data_dir)
@@ -124,6 +131,7 @@ def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.vertices
 
 
+@leaves_only_result
 def reach_approx(spark: SparkSession, data_dir: str, *, hops: int = 3) -> DataFrame:
     """Estimate how many members can reach each member within a few arcs."""
     return vertex_programs.estimate_reach(valid_member_graph(spark, data_dir), hops)

@@ -11,6 +11,7 @@ from arcwise.operators.csr import Csr, DeclaredSize, declared_size, graph_from_c
 from arcwise.operators.graph import Graph, graph_from_tables
 from arcwise.sources.csr_database import read_csr_database
 from arcwise.sources.tables import read_table, table_path
+from arcwise.storage.scratch import scratch_scope
 from arcwise.storage.snapshots import current_snapshot, new_snapshot
 
 CSR_TABLES = {"metadata": "graph_metadata", "indptr": "csr_indptr", "indices": "csr_indices"}
@@ -83,7 +84,8 @@ def write_graph_parquet(
 def export_csr(csr: Csr, target: str | None) -> tuple[Graph, Manifest]:
     """Decode CSR arrays into the two tables of `write_graph_parquet`."""
     declared = declared_size(csr.metadata)
-    return write_graph_parquet(graph_from_csr(csr, declared.directed), target, declared)
+    with scratch_scope():
+        return write_graph_parquet(graph_from_csr(csr, declared.directed), target, declared)
 
 
 def read_graph_parquet(spark: SparkSession, folder: str) -> Graph:

@@ -11,6 +11,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -116,7 +117,18 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
         yield keep
     finally:
         _scope.reset(token)
-        release(*(frame for frame in made if frame in _folders))
+        release(*made)
+
+
+def leaves_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job checkpoint its result, and release the larger scratch data that led to it."""
+
+    @wraps(job)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        with scratch_scope() as keep:
+            return keep(checkpoint(job(*arguments, **options)))
+
+    return run
 
 
 def _register(frame: DataFrame, folder: str) -> DataFrame:

@@ -140,6 +140,6 @@ def test_a_huge_basket_costs_no_pairs_however_many_others_overlap_it(spark):
 
     ones = classes.members.selectExpr("id", "1 AS value")
     classes.neighbor_sums(ones)
-    after_one_round = len(scratch_entries(spark))
+    after_one_call = len(scratch_entries(spark))
     assert rows_of(classes.neighbor_sums(ones).groupBy("sum").count()) == [(99_999, 100_000)]
-    assert len(scratch_entries(spark)) <= after_one_round
+    assert len(scratch_entries(spark)) <= after_one_call

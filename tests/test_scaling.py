@@ -6,7 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from arcwise.operators import ordering, sizing
+from arcwise.operators import joins, ordering, sizing
 from arcwise.operators.joins import lookup_join, plan_spread, tiled_join
 from arcwise.operators.run_analysis import SERIES, rerun_regressions
 from arcwise.plans import runs, table_graphs
@@ -55,6 +55,12 @@ def test_a_hot_null_key_is_dealt_over_partitions_too(skewed):
     assert largest_share(spread.split(nulls).repartition(8, *spread.columns)) < 0.3
 
 
+def test_unusually_many_hot_keys_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(joins, "USUAL_HOT_KEYS", 1)
+    spread = plan_spread(spark.range(600_000).selectExpr("id % 2 AS key"), ["key"])
+    assert sorted(row.key for row in spread.hot.collect()) == [0, 1]
+
+
 def test_a_join_that_cannot_spill_is_chosen_only_for_small_shares(spark):
     assert sizing.shuffled_join_strategy(spark, 10**12, 10**6) == "shuffle_hash"
     assert sizing.shuffled_join_strategy(spark, 10**12, 10**3) == "merge"

@@ -1,10 +1,12 @@
 """Outputs are replaced whole, and upserts are applied exactly once."""
 
 import random
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 
+from arcwise.plans import rankings, table_graphs
 from arcwise.session import small_frame
 from arcwise.storage.keyed_table import KeyedTable, read_keyed_table
 from arcwise.storage.scratch import checkpoint, scratch_scope, scratch_table, shared_folder
@@ -14,7 +16,8 @@ from arcwise.storage.snapshots import (
     read_output,
     superseded_versions,
 )
-from tests.support import assert_same_rows, rows_of, rows_scanned, scratch_entries
+from arcwise.streaming.memory import peak_rss_stream
+from tests.support import assert_same_rows, rows_of, rows_scanned, scratch_entries, write_tables
 
 SCHEMA = "team long, member long, value long"
 
@@ -99,3 +102,20 @@ def test_a_scope_releases_all_but_what_is_kept_even_after_an_error(spark):
         assert len(scratch_entries(spark) - before) == 1 and kept.count() == 3
         raise InterruptedError
     assert scratch_entries(spark) <= before
+
+
+@pytest.mark.parametrize("job", [table_graphs.hop_distances, rankings.pagerank_by_degree])
+def test_an_iterative_job_leaves_only_its_result(spark, awkward_tables, job):
+    before = scratch_entries(spark)
+    result = job(spark, awkward_tables)
+    assert len(scratch_entries(spark) - before) == 1 and not result.isEmpty()
+
+
+def test_a_micro_batch_with_a_large_tick_leaves_no_scratch_data(spark, tmp_path):
+    now = datetime(2025, 1, 1)
+    run = (1, 1, "load", "graph", 0.15, 0.01, None, None, None, None, 0.1, 0, now, 0)
+    samples = [(1, 0, pid, pid // 20, 1, now) for pid in range(400)]
+    tables = write_tables(tmp_path / "in", bench_runs=[run], process_samples=samples)
+    before = scratch_entries(spark)
+    peaks = peak_rss_stream(spark, tables, output_dir=str(tmp_path / "out"))
+    assert rows_of(peaks) == [(1, 400, 1)] and scratch_entries(spark) <= before
