@@ -37,6 +37,9 @@ UNDETERMINED = "und"
 WHOLE_WORD = 0
 ENTRY_BYTES = 32
 
+# Texts are scored in smaller groups if their words times the languages would exceed this.
+MAX_WORD_SCORES = 4_000_000
+
 # A feature that a language lacks counts as so many times rarer than the rarest one it may have.
 UNSEEN_PENALTY = 10
 
@@ -105,6 +108,9 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """Return each text's `lang_pred` and `score`."""
         words = letter_words(texts)
+        if len(texts) > 1 and len(words.vocabulary) * len(self.languages) > MAX_WORD_SCORES:
+            half = len(texts) // 2
+            return pa.concat_arrays([self.predict(texts[:half]), self.predict(texts[half:])])
         counts = np.bincount(words.rows, minlength=len(texts))
         best, score = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         if len(self.languages):

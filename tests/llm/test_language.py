@@ -5,9 +5,11 @@ import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import pyarrow as pa
 import pytest
 import regex
 
+from arcwise.llm import language
 from arcwise.llm.language import LanguageSettings, fit_languages, identify_languages
 from arcwise.llm.queries import language_predictions
 from arcwise.llm.tables import read_corpus_table
@@ -71,6 +73,13 @@ def test_scores_equal_backing_off_word_by_word(spark, training, model):
         assert row.score == pytest.approx(share)
 
 
+def test_scoring_in_smaller_groups_changes_nothing(training, model, monkeypatch):
+    texts = pa.array([None, *(text for _, text in training)])
+    together = model.predict(texts)
+    monkeypatch.setattr(language, "MAX_WORD_SCORES", 10)
+    assert model.predict(texts) == together
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     docs = odd_documents(spark)
     rows = identify_languages(docs, model).collect()
