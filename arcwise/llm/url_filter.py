@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from arcwise.llm.columns import ascii_lower, beside_row, fingerprint, running, whole_row
 from arcwise.operators.joins import lookup_join
-from arcwise.storage.scratch import counted_table, scratch_table
+from arcwise.storage.scratch import counted_table, scratch_scope, scratch_table
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -105,16 +105,18 @@ def judge_urls(
             "site": F.xxhash64("host"),
         }
     ).select("*", *fingerprint(F.struct("site", "segments")))
-    paths, path_count = counted_table(
-        shaped.groupBy(*PATH_KEY, "site", "segments").agg(
-            F.count("*").alias("urls"),
-            F.count("is_bad").alias("labelled"),
-            F.count_if("is_bad").alias("bad"),
+    with scratch_scope() as keep:
+        paths, path_count = counted_table(
+            shaped.groupBy(*PATH_KEY, "site", "segments").agg(
+                F.count("*").alias("urls"),
+                F.count("is_bad").alias("labelled"),
+                F.count_if("is_bad").alias("bad"),
+            )
         )
-    )
-    leaves = scratch_table(_generalise_rare_segments(paths, settings))
-    merged = scratch_table(_merge_similar_branches(leaves, settings))
-    judged = lookup_join(shaped, scratch_table(_purities(merged, path_count, settings)), PATH_KEY)
+        leaves = _generalise_rare_segments(paths, settings)
+        merged = scratch_table(_merge_similar_branches(leaves, settings))
+        purities = keep(scratch_table(_purities(merged, path_count, settings)))
+    judged = lookup_join(shaped, purities, PATH_KEY)
 
     by_template = F.when(F.col("purity") >= settings.block_purity, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("rule_verdict", by_template).alias("verdict")
