@@ -6,6 +6,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +75,12 @@ def odd_documents(spark: SparkSession) -> DataFrame:
     return with_clashing_columns(make_documents(spark, texts, ids))
 
 
+def run_corpus_sql(data_dir: str, table: str, sql: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        return database.sql(sql).fetchall()
+
+
 def components_of(items: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """Give each item the smallest one that links connect it with."""
     parent = {item: item for item in items}

@@ -8,9 +8,17 @@ import pytest
 
 from arcwise.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from arcwise.llm.queries import jaccard_components
+from arcwise.llm.queries_sql import NEAR_DUPLICATE_CLASSES
 from arcwise.llm.tables import read_corpus_table
 from arcwise.llm.unshared_shingles import count_unshared
-from tests.llm.corpus import components_of, make_documents, odd_documents, random_text, words_of
+from tests.llm.corpus import (
+    components_of,
+    make_documents,
+    odd_documents,
+    random_text,
+    run_corpus_sql,
+    words_of,
+)
 from tests.support import assert_same_rows
 
 
@@ -102,4 +110,6 @@ def test_a_threshold_of_zero_is_refused(spark):
 
 def test_the_query_equals_all_pairs(spark, small_tables):
     docs = read_corpus_table(spark, small_tables, "documents")
-    assert_same_rows(jaccard_components(spark, small_tables), all_classes(docs))
+    classes = jaccard_components(spark, small_tables)
+    assert_same_rows(classes, all_classes(docs))
+    assert_same_rows(classes, run_corpus_sql(small_tables, "documents", NEAR_DUPLICATE_CLASSES))

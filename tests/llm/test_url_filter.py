@@ -2,7 +2,6 @@
 
 import re
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +9,7 @@ from arcwise.llm.queries import URL_RULES, url_verdicts
 from arcwise.llm.queries_sql import RULED_URLS
 from arcwise.llm.url_filter import judge_urls
 from arcwise.session import small_frame
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import run_corpus_sql, with_clashing_columns
 from tests.support import assert_same_rows, physical_plan
 
 LONG_PATH = "/deep" * 3000
@@ -78,9 +77,7 @@ def test_branches_that_differ_further_down_stay_apart(spark):
 
 
 def test_the_query_follows_the_rules_as_sql_states_them(spark, medium_tables):
-    with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW pages AS FROM '{medium_tables}/pages.parquet'")
-        expected = database.sql(RULED_URLS).fetchall()
+    expected = run_corpus_sql(medium_tables, "pages", RULED_URLS)
     verdicts = url_verdicts(spark, medium_tables)
     ruled = F.when(F.isnotnull("rule"), F.col("verdict"))
     assert_same_rows(verdicts.select("page_id", "host", "path", "rule", ruled), expected)
