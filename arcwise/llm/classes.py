@@ -7,10 +7,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arcwise.operators.graph import distinct_ties, graph_from_edges
+from arcwise.operators.graph import (
+    both_directions,
+    degrees,
+    distinct_ties,
+    graph_from_edges,
+    rename_ends,
+)
 from arcwise.operators.joins import lookup_join
 from arcwise.operators.vertex_programs import weak_components
-from arcwise.storage.scratch import counted_table
+from arcwise.storage.scratch import counted_table, scratch_scope, scratch_table
 
 
 @dataclass(frozen=True)
@@ -22,17 +28,36 @@ class Classes:
 
     @classmethod
     def of(cls, links: DataFrame) -> Classes:
-        """Find the classes that `links` (`src`, `dst`) connect."""
-        ties, count = counted_table(distinct_ties(links))
-        if not count:
-            return cls(None, 0)
-        members = weak_components(graph_from_edges(ties)).vertices
-        return cls(members.select("id", "component"), 2 * count)
+        """Find the classes that `links` (`src`, `dst`) connect.
+
+        Duplicates mostly form pairs and stars. So each item first joins its best-connected
+        neighbour, which settles those at once, and only the links between such hubs are iterated.
+        """
+        with scratch_scope() as keep:
+            ties, tie_count = counted_table(distinct_ties(links))
+            if not tie_count:
+                return cls(None, 0)
+            hubs, count = counted_table(_hubs(ties, 2 * tie_count))
+            between, left = counted_table(distinct_ties(rename_ends(ties, hubs, count)))
+            if left:
+                merged = weak_components(graph_from_edges(between)).vertices
+                merged = cls(merged.select("id", "component"), 2 * left)
+                hubs = scratch_table(merged.relabel(hubs, "component").select(hubs.columns))
+            return cls(keep(hubs), count)
 
     def relabel(self, frame: DataFrame, column: str) -> DataFrame:
-        """Replace each id in `column` by the smallest id of its class."""
+        """Replace each id in `column` by the one id that names its class."""
         if self.members is None:
             return frame
         members = self.members.toDF(column, "_class")
         found = lookup_join(frame, members, [column], "left", table_rows=self.max_members)
         return found.withColumn(column, F.coalesce("_class", column)).drop("_class")
+
+
+def _hubs(ties: DataFrame, max_items: int) -> DataFrame:
+    """Name, as each item's `component`, the one with most ties among itself and its neighbours."""
+    sizes = degrees(ties).toDF("dst", "degree")
+    neighbours = lookup_join(both_directions(ties), sizes, ["dst"], table_rows=max_items)
+    choices = neighbours.unionByName(sizes.withColumn("src", F.col("dst")))
+    best = F.max(F.struct("degree", "dst"))["dst"]
+    return choices.groupBy(F.col("src").alias("id")).agg(best.alias("component"))
