@@ -3,10 +3,14 @@
 Buckets are filled with ids, and vectors are fetched only for those with several members. A large
 bucket is cut into tiles of bounded size. A pair that meets in several buckets is counted in the
 first, so a tile can report link counts and a spanning forest instead of its pairs.
+
+Vectors within half the threshold's angle of a common pivot all link with one another. Such a
+clique is found in linear time, and only its pairs with other vectors are verified in tiles.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,6 +29,10 @@ from arcwise.storage.scratch import counted_table, measured_table, scratch_scope
 
 VECTOR_KEY = ["key_a", "key_b"]
 BUCKET = ["dimensions", "table", "bucket"]
+FOUND_SCHEMA = "node long, links long, src long, dst long"
+
+# Keeps rounding errors from letting a vector into a clique whose members it might not link with.
+CLIQUE_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -35,7 +43,8 @@ class DedupSettings:
         threshold: The least cosine of two linked vectors.
         recall: The probability of finding a pair exactly at the threshold, at any corpus size.
         probes: The buckets that a vector looks into per table, its own included.
-        tile_vectors: About the most vectors on each side of a tile.
+        tile_vectors: About the most vectors on each side of a tile. Larger buckets are searched
+            for cliques.
     """
 
     threshold: float = 0.95
@@ -76,8 +85,10 @@ def deduplicate_embeddings(
             count, size["dimensions"] or 1, settings.threshold, settings.recall, settings.probes
         )
         verify = partial(_verify_tiles, hashing=hashing, threshold=settings.threshold)
-        tiles = _tiles(vectors, hashing, settings.tile_vectors)
-        found = scratch_table(map_slices(tiles, verify, "src long, dst long, links long"))
+        entries = _bucket_entries(vectors, hashing)
+        vectors, entries = _with_cliques(vectors, entries, hashing.width, settings)
+        tiles = _tiles(vectors, entries, settings.tile_vectors)
+        found = scratch_table(map_slices(tiles, verify, FOUND_SCHEMA))
 
         linked = lookup_join(
             rows, _summarize(vectors, count, found), VECTOR_KEY, "left", table_rows=count
@@ -97,8 +108,8 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda number: number != 0)
 
 
-def _tiles(vectors: DataFrame, hashing: CrossPolytopeHash, tile_vectors: int) -> DataFrame:
-    """Return the `members` of each tile: two blocks of a bucket, or one that meets itself."""
+def _bucket_entries(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
+    """Return every `node` with each bucket that it probes, and whether it is `at_home` there."""
     hash_all = column_function(vectors.sparkSession, partial(_buckets, hashing), "array<long>")
     hashed = scratch_table(
         vectors.select(
@@ -106,25 +117,87 @@ def _tiles(vectors: DataFrame, hashing: CrossPolytopeHash, tile_vectors: int) ->
         )
     )
     entries = hashed.select("node", "dimensions", F.posexplode("buckets").alias("probe", "bucket"))
-    entries = entries.withColumns(
-        {
-            "table": F.floor(F.col("probe") / hashing.probes),
-            "at_home": F.col("probe") % hashing.probes == 0,
-        }
+    table, at_home = F.floor(F.col("probe") / hashing.probes), F.col("probe") % hashing.probes == 0
+    return entries.withColumns({"table": table, "at_home": at_home}).drop("probe")
+
+
+def _with_cliques(
+    vectors: DataFrame, entries: DataFrame, width: int, settings: DedupSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Add to both frames each node's `clique`, or null. It is named by its pivot.
+
+    Every crowded bucket of the first table offers a resident as pivot to all that probe it. A
+    vector takes the offer of the largest bucket whose pivot is near enough.
+    """
+    first_table = entries.where("table = 0")
+    pivot = F.min(F.when(F.col("at_home"), F.col("node")))
+    crowded, count = counted_table(
+        first_table.groupBy(BUCKET)
+        .agg(F.count("*").alias("members"), pivot.alias("clique"))
+        .where((F.col("members") > settings.tile_vectors) & F.isnotnull("clique"))
+    )
+    if not count:
+        none = F.lit(None).cast("long")
+        return vectors.withColumn("clique", none), entries.withColumn("clique", none)
+
+    pivots = crowded.join(vectors.selectExpr("node AS clique", "embedding AS pivot"), "clique")
+    cosine = column_function(vectors.sparkSession, partial(_cosines, width=width), "double")
+    half_angle = math.cos(math.acos(settings.threshold) / 2) + CLIQUE_MARGIN
+    chosen, count = counted_table(
+        lookup_join(first_table, pivots, BUCKET)
+        .join(vectors.select("node", "embedding"), "node")
+        .where(cosine(F.struct("embedding", "pivot")) >= half_angle)
+        .groupBy("node")
+        .agg(F.max(F.struct("members", "clique"))["clique"].alias("clique"))
+    )
+    return tuple(
+        lookup_join(frame, chosen, ["node"], "left", table_rows=count)
+        for frame in (vectors, entries)
+    )
+
+
+def _shared_buckets(entries: DataFrame, tile_vectors: int) -> DataFrame:
+    """Return the buckets that have pairs to verify, and how each is cut into blocks.
+
+    A bucket's `core` is its largest clique. The other members fill its first `loose_blocks`, and
+    the core fills the rest of its `blocks`.
+    """
+    cores = (
+        entries.dropna(subset="clique")
+        .groupBy(*BUCKET, "clique")
+        .count()
+        .groupBy(BUCKET)
+        .agg(F.max(F.struct("count", "clique")).alias("core"))
     )
-    shared, count = counted_table(
+    in_core = F.coalesce("core.count", F.lit(0))
+    loose_blocks = F.ceil((F.col("members") - in_core) / tile_vectors)
+    blocks = loose_blocks + F.ceil(in_core / tile_vectors)
+    return (
         entries.groupBy(BUCKET)
         .agg(F.count("*").alias("members"), F.bool_or("at_home").alias("inhabited"))
         .where("members > 1 AND inhabited")
-        .select(*BUCKET, F.ceil(F.col("members") / tile_vectors).alias("blocks"))
+        .join(cores, BUCKET, "left")
+        .select(*BUCKET, "core.clique", loose_blocks, blocks)
+        .toDF(*BUCKET, "core", "loose_blocks", "blocks")
+        .where("loose_blocks > 0")
     )
+
+
+def _tiles(vectors: DataFrame, entries: DataFrame, tile_vectors: int) -> DataFrame:
+    """Return the `members` of each tile: two blocks of a bucket, or one that meets itself."""
+    shared, count = counted_table(_shared_buckets(entries, tile_vectors))
+    loose, blocks, dice = F.col("loose_blocks"), F.col("blocks"), F.xxhash64("node")
+    in_core = F.col("clique") == F.col("core")
+    block = F.when(in_core, loose + F.pmod(dice, blocks - loose)).otherwise(F.pmod(dice, loose))
+    blocks_to_meet = F.when(in_core, loose).otherwise(blocks)
     placed = (
         lookup_join(entries, shared, BUCKET, table_rows=count)
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
+        .withColumn("clique", F.coalesce("clique", "node"))
         .join(vectors.select("node", "copies", "embedding"), "node")
     )
-    members = F.collect_list(F.struct("node", "at_home", "block", "copies", "embedding"))
+    members = F.collect_list(F.struct("node", "clique", "at_home", "block", "copies", "embedding"))
     low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     tiles = placed.groupBy(*BUCKET, low, high).agg(members.alias("members"))
     return tiles.select("table", (F.col("low") == F.col("high")).alias("one_block"), "members")
@@ -137,6 +210,11 @@ def _as_matrix(embeddings: pa.Array, width: int) -> np.ndarray:
     return unit_rows(matrix)
 
 
+def _cosines(pairs: pa.StructArray, width: int) -> pa.Array:
+    left, right = (_as_matrix(side, width) for side in pairs.flatten())
+    return pa.array((left * right).sum(axis=1))
+
+
 def _buckets(hashing: CrossPolytopeHash, embeddings: pa.Array) -> pa.ListArray:
     buckets = hashing.buckets(_as_matrix(embeddings, hashing.width))
     return as_lists(buckets.ravel(), np.arange(len(buckets) + 1) * buckets[0].size)
@@ -145,9 +223,9 @@ def _buckets(hashing: CrossPolytopeHash, embeddings: pa.Array) -> pa.ListArray:
 def _verify_tiles(
     batch: pa.RecordBatch, hashing: CrossPolytopeHash, threshold: float
 ) -> Iterator[pa.Table]:
-    """Yield each linked member (`src`), the first of its class in the tile (`dst`) and `links`."""
+    """Yield each linked `node`, its `links`, its clique (`src`) and one it is connected to."""
     *fields, embeddings = batch["members"].flatten().flatten()
-    nodes, at_home, blocks, copies = (field.to_numpy(zero_copy_only=False) for field in fields)
+    nodes, cliques, at_home, blocks, copies = map(np.asarray, fields)
     vectors = _as_matrix(embeddings, hashing.width)
     _, firsts, same_as = np.unique(nodes, return_index=True, return_inverse=True)
     buckets = hashing.buckets(vectors[firsts])[same_as]
@@ -159,14 +237,15 @@ def _verify_tiles(
         residents = start + np.flatnonzero(at_home[start:stop])
         hosts, guests = np.nonzero(vectors[residents] @ vectors[start:stop].T >= threshold)
         hosts, guests = residents[hosts], start + guests
-        in_tile = hosts != guests if one_block else blocks[hosts] != blocks[guests]
+        in_tile = one_block | (blocks[hosts] != blocks[guests])
+        in_tile &= cliques[hosts] != cliques[guests]
         hosts, guests = _first_meetings(hosts[in_tile], guests[in_tile], nodes, buckets, table)
         np.add.at(links, hosts, copies[guests])
         np.add.at(links, guests, copies[hosts])
         roots[start:stop] = start + _local_roots(stop - start, hosts - start, guests - start)
 
-    linked = np.flatnonzero(links)
-    yield pa.table({"src": nodes[linked], "dst": nodes[roots[linked]], "links": links[linked]})
+    found = pa.table({"node": nodes, "links": links, "src": cliques, "dst": cliques[roots]})
+    yield found.filter(links > 0)
 
 
 def _first_meetings(
@@ -197,11 +276,17 @@ def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _summarize(vectors: DataFrame, count: int, found: DataFrame) -> DataFrame:
     """Give each distinct vector its `n_links` and `component_id`."""
-    links = found.groupBy(F.col("src").alias("node")).agg(F.sum("links").alias("links"))
-    counted = lookup_join(vectors.drop("embedding"), links, ["node"], "left", table_rows=count)
-    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    counted = counted.select(*VECTOR_KEY, "node", "first_id", n_links.alias("n_links"))
-    classed = scratch_table(Classes.of(found).relabel(counted, "node"))
-    first_ids = classed.groupBy("node").agg(F.min("first_id").alias("component_id"))
-    summary = lookup_join(classed, first_ids, ["node"], table_rows=count)
-    return summary.select(*VECTOR_KEY, "n_links", "component_id")
+    members = vectors.drop("embedding").withColumn("clique", F.coalesce("clique", "node"))
+    cliques = members.groupBy("clique").agg(
+        F.sum("copies").alias("rows"), F.min("first_id").alias("first_id")
+    )
+    cliques = cliques.withColumn("component", F.col("clique"))
+    cliques = scratch_table(Classes.of(found).relabel(cliques, "component"))
+    first_ids = cliques.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    cliques = lookup_join(cliques.drop("first_id"), first_ids, ["component"], table_rows=count)
+
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    members = lookup_join(members, cliques, ["clique"], table_rows=count)
+    summary = members.join(links, "node", "left")
+    n_links = F.coalesce("links", F.lit(0)) + F.col("rows") - 1
+    return summary.select(*VECTOR_KEY, n_links.alias("n_links"), "component_id")

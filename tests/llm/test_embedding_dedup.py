@@ -69,6 +69,21 @@ def test_large_groups_are_tiled_without_losing_or_doubling_links(spark, either_j
     assert_same_rows(found, all_links(vectors))
 
 
+def test_a_loose_group_is_counted_like_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    spread = rng.uniform(0.02, 0.3, (300, 1))
+    vectors = rng.normal(size=64) + spread * rng.normal(size=(300, 64))
+    embeddings = small_frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
+    found = deduplicate_embeddings(embeddings, DedupSettings(recall=1 - 1e-9, tile_vectors=30))
+    assert_same_rows(found, all_links(vectors))
+
+
+def test_a_tight_group_of_a_billion_pairs_is_not_compared_pair_by_pair(spark):
+    near_copy = "transform(sequence(1, 64), n -> sin(n * n) + hash(id, n) / 3e10) AS embedding"
+    found = deduplicate_embeddings(spark.range(45_000).selectExpr("id AS vec_id", near_copy))
+    assert_same_rows(found.groupBy("n_links", "component_id").count(), [(44_999, 0, 45_000)])
+
+
 def test_odd_rows_and_empty_tables(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (None, [1e300, 1.0]), (21, [1.0, 0.0, 0.0])]
