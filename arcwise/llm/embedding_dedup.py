@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arcwise.llm.batches import as_lists, column_function, list_offsets, map_slices
+from arcwise.llm.batches import as_lists, column_function, list_offsets, map_slices, owners
 from arcwise.llm.classes import Classes
 from arcwise.llm.columns import fingerprint
 from arcwise.llm.cross_polytope import CrossPolytopeHash, unit_rows, visits
@@ -31,8 +31,10 @@ VECTOR_KEY = ["key_a", "key_b"]
 BUCKET = ["dimensions", "table", "bucket"]
 FOUND_SCHEMA = "node long, links long, src long, dst long"
 
-# Keeps rounding errors from letting a vector into a clique whose members it might not link with.
-CLIQUE_MARGIN = 1e-9
+TINY_TILE = 8
+
+# Keeps a shortcut from deciding a pair that rounding errors could put on either side of a limit.
+ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -77,17 +79,20 @@ def deduplicate_embeddings(
             F.count("*").alias("copies"),
         )
         vectors, size = measured_table(
-            distinct.withColumn("node", F.monotonically_increasing_id()),
-            [F.count("*").alias("count"), F.max(F.size("embedding")).alias("dimensions")],
+            distinct.withColumns(
+                {"node": F.monotonically_increasing_id(), "dimensions": F.size("embedding")}
+            ),
+            [F.count("*").alias("count"), F.max("dimensions").alias("dimensions")],
         )
         count = size["count"]
         hashing = CrossPolytopeHash.sized_for(
             count, size["dimensions"] or 1, settings.threshold, settings.recall, settings.probes
         )
         verify = partial(_verify_tiles, hashing=hashing, threshold=settings.threshold)
-        entries = _bucket_entries(vectors, hashing)
-        vectors, entries = _with_cliques(vectors, entries, hashing.width, settings)
-        tiles = _tiles(vectors, entries, settings.tile_vectors)
+        hash_all = column_function(rows.sparkSession, partial(_buckets, hashing), "array<long>")
+        vectors = scratch_table(vectors.withColumn("buckets", hash_all("embedding")))
+        vectors = _with_cliques(vectors, hashing, settings)
+        tiles = _tiles(vectors, _bucket_entries(vectors, hashing), settings.tile_vectors)
         found = scratch_table(map_slices(tiles, verify, FOUND_SCHEMA))
 
         linked = lookup_join(
@@ -108,28 +113,27 @@ def _is_usable(vector: Column) -> Column:
     return finite & F.exists(vector, lambda number: number != 0)
 
 
-def _bucket_entries(vectors: DataFrame, hashing: CrossPolytopeHash) -> DataFrame:
-    """Return every `node` with each bucket that it probes, and whether it is `at_home` there."""
-    hash_all = column_function(vectors.sparkSession, partial(_buckets, hashing), "array<long>")
-    hashed = scratch_table(
-        vectors.select(
-            "node", F.size("embedding").alias("dimensions"), hash_all("embedding").alias("buckets")
-        )
-    )
-    entries = hashed.select("node", "dimensions", F.posexplode("buckets").alias("probe", "bucket"))
+def _bucket_entries(
+    vectors: DataFrame, hashing: CrossPolytopeHash, tables: int | None = None
+) -> DataFrame:
+    """List the buckets that each `node` probes in the first `tables`, and if it is `at_home`."""
+    probed = F.slice("buckets", 1, (tables or hashing.tables) * hashing.probes)
+    entries = vectors.select("node", "clique", "dimensions", F.posexplode(probed))
+    entries = entries.withColumnsRenamed({"pos": "probe", "col": "bucket"})
     table, at_home = F.floor(F.col("probe") / hashing.probes), F.col("probe") % hashing.probes == 0
     return entries.withColumns({"table": table, "at_home": at_home}).drop("probe")
 
 
 def _with_cliques(
-    vectors: DataFrame, entries: DataFrame, width: int, settings: DedupSettings
-) -> tuple[DataFrame, DataFrame]:
-    """Add to both frames each node's `clique`, or null. It is named by its pivot.
+    vectors: DataFrame, hashing: CrossPolytopeHash, settings: DedupSettings
+) -> DataFrame:
+    """Add each vector's `clique`, or null. It is named by its pivot.
 
     Every crowded bucket of the first table offers a resident as pivot to all that probe it. A
     vector takes the offer of the largest bucket whose pivot is near enough.
     """
-    first_table = entries.where("table = 0")
+    loners = vectors.withColumn("clique", F.lit(None).cast("long"))
+    first_table = _bucket_entries(loners, hashing, tables=1).drop("clique")
     pivot = F.min(F.when(F.col("at_home"), F.col("node")))
     crowded, count = counted_table(
         first_table.groupBy(BUCKET)
@@ -137,12 +141,11 @@ def _with_cliques(
         .where((F.col("members") > settings.tile_vectors) & F.isnotnull("clique"))
     )
     if not count:
-        none = F.lit(None).cast("long")
-        return vectors.withColumn("clique", none), entries.withColumn("clique", none)
+        return loners
 
     pivots = crowded.join(vectors.selectExpr("node AS clique", "embedding AS pivot"), "clique")
-    cosine = column_function(vectors.sparkSession, partial(_cosines, width=width), "double")
-    half_angle = math.cos(math.acos(settings.threshold) / 2) + CLIQUE_MARGIN
+    cosine = column_function(vectors.sparkSession, partial(_cosines, hashing.width), "double")
+    half_angle = math.cos(math.acos(settings.threshold) / 2) + ROUNDING_MARGIN
     chosen, count = counted_table(
         lookup_join(first_table, pivots, BUCKET)
         .join(vectors.select("node", "embedding"), "node")
@@ -150,10 +153,7 @@ def _with_cliques(
         .groupBy("node")
         .agg(F.max(F.struct("members", "clique"))["clique"].alias("clique"))
     )
-    return tuple(
-        lookup_join(frame, chosen, ["node"], "left", table_rows=count)
-        for frame in (vectors, entries)
-    )
+    return lookup_join(vectors, chosen, ["node"], "left", table_rows=count)
 
 
 def _shared_buckets(entries: DataFrame, tile_vectors: int) -> DataFrame:
@@ -210,7 +210,7 @@ def _as_matrix(embeddings: pa.Array, width: int) -> np.ndarray:
     return unit_rows(matrix)
 
 
-def _cosines(pairs: pa.StructArray, width: int) -> pa.Array:
+def _cosines(width: int, pairs: pa.StructArray) -> pa.Array:
     left, right = (_as_matrix(side, width) for side in pairs.flatten())
     return pa.array((left * right).sum(axis=1))
 
@@ -224,6 +224,9 @@ def _verify_tiles(
     batch: pa.RecordBatch, hashing: CrossPolytopeHash, threshold: float
 ) -> Iterator[pa.Table]:
     """Yield each linked `node`, its `links`, its clique (`src`) and one it is connected to."""
+    batch = batch.filter(_may_hold_links(batch["members"], hashing.width, threshold))
+    if not len(batch):
+        return
     *fields, embeddings = batch["members"].flatten().flatten()
     nodes, cliques, at_home, blocks, copies = map(np.asarray, fields)
     vectors = _as_matrix(embeddings, hashing.width)
@@ -248,6 +251,18 @@ def _verify_tiles(
     yield found.filter(links > 0)
 
 
+def _may_hold_links(tiles: pa.ListArray, width: int, threshold: float) -> np.ndarray:
+    """Rule out, all at once, the many tiny tiles in which vectors have met only by chance."""
+    sizes = np.diff(list_offsets(tiles))
+    vectors, tile = _as_matrix(tiles.flatten().field("embedding"), width), owners(sizes)
+    promising = sizes > TINY_TILE
+    for apart in range(1, TINY_TILE):
+        first = np.flatnonzero(tile[apart:] == tile[:-apart])
+        cosines = np.einsum("ij,ij->i", vectors[first], vectors[first + apart])
+        promising[tile[first[cosines >= threshold - ROUNDING_MARGIN]]] = True
+    return promising
+
+
 def _first_meetings(
     hosts: np.ndarray, guests: np.ndarray, nodes: np.ndarray, buckets: np.ndarray, table: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -276,7 +291,8 @@ def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _summarize(vectors: DataFrame, count: int, found: DataFrame) -> DataFrame:
     """Give each distinct vector its `n_links` and `component_id`."""
-    members = vectors.drop("embedding").withColumn("clique", F.coalesce("clique", "node"))
+    members = vectors.drop("embedding", "buckets")
+    members = members.withColumn("clique", F.coalesce("clique", "node"))
     cliques = members.groupBy("clique").agg(
         F.sum("copies").alias("rows"), F.min("first_id").alias("first_id")
     )
