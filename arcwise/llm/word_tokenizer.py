@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from arcwise.llm.batches import as_lists, join_lists
-from arcwise.llm.words import ChunkCache, cut_chunks
+from arcwise.llm.words import ChunkCache, at_white_space, cut_chunks
 
 WORDS_PER_CALL = 256
 
@@ -28,13 +28,26 @@ class WordTokenizer:
         self._cache = ChunkCache(pa.list_(pa.int32()))
         if self._tokenizer.encode(" \t\n\x0b\x0c\r", add_special_tokens=False).ids:
             raise ValueError(f"{path} encodes white space, so its words cannot be encoded apart")
+        splitter = self._tokenizer.pre_tokenizer
+        added = "".join(map(str, self._tokenizer.get_added_tokens_decoder().values()))
+        parts = [part for part, _ in splitter.pre_tokenize_str("a,b.c")] if splitter else []
+        self._splits_off_stops = parts == list("a,b.c") and not {",", "."} & set(added)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return each text's token ids, without special tokens around them."""
-        chunks, bounds = cut_chunks(texts)
+        chunks, bounds = cut_chunks(texts, self._word_starts)
         words = pc.ascii_trim_whitespace(chunks)
         return join_lists(self._cache.map(self._encode_words, words), bounds)
 
+    def _word_starts(self, data: np.ndarray) -> np.ndarray:
+        """Mark white space and, if the tokenizer splits there, commas and stops after letters."""
+        starts = at_white_space(data)
+        if self._splits_off_stops:
+            stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+            before = data[stops - 1]
+            starts[stops[(before >= ord("a")) & (before <= ord("z"))]] = True
+        return starts
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         starts = range(0, len(words), WORDS_PER_CALL)
         calls = (words[start : start + WORDS_PER_CALL].to_pylist() for start in starts)

@@ -20,7 +20,7 @@ from arcwise.llm.word_tokenizer import WordTokenizer
 from tests.llm.corpus import make_documents, odd_documents, random_text
 from tests.support import assert_same_rows
 
-TRICKY_PARTS = [" ", "\n", "\u00a0", "\u0301", "\uffff", "'s", "The", "ΟΣ", "12", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n.,\u00a0\u0301\uffff", "'s", "The", "ΟΣ", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
