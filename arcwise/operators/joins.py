@@ -122,20 +122,21 @@ def tiled_join(
     """
     sides = {"_left": left, "_right": right}
     marked = (frame.select(*keys, F.lit(1).alias(side)) for side, frame in sides.items())
-    counts = (F.ceil(F.count(side) / tile_rows).alias(side) for side in sides)
+    # Blocks are counted in fractions, so that many thin tiles share a task.
+    counts = ((F.count(side) / tile_rows).alias(side) for side in sides)
     blocks = stack(list(marked)).groupBy(*keys).agg(*counts).where("_left > 0 AND _right > 0")
     blocks, measured = measured_table(
         blocks, [F.count("*").alias("keys"), F.max(F.expr("_left * _right")).alias("tiles")]
     )
-    spark = left.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), measured["tiles"] or 1)
+    usual = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(usual, math.ceil(measured["tiles"] or 0))
 
     def in_tiles(own: str, other: str) -> DataFrame:
-        block = F.pmod(F.xxhash64(*sides[own].columns), F.col(own))
+        block = F.pmod(F.xxhash64(*sides[own].columns), F.ceil(own))
         return (
             lookup_join(sides[own], blocks, keys, table_rows=measured["keys"])
             .withColumn(own, block)
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.ceil(other) - 1)))
             .repartition(partitions, *keys, *sides)
         )
 

@@ -75,6 +75,14 @@ def test_the_pairs_of_one_large_key_are_made_by_many_tasks(spark):
     assert largest_share(tiled) < 0.35
 
 
+def test_thin_tiles_are_spread_without_a_task_for_each(spark):
+    many = spark.range(2000).selectExpr("id DIV 2000 AS key", "id AS a")
+    tiled = tiled_join(many, spark.range(1).toDF("key"), ["key"], tile_rows=20)
+    assert_same_rows(tiled, many)
+    assert tiled.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert largest_share(tiled) < 0.35
+
+
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, skewed, how):
