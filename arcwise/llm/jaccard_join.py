@@ -27,7 +27,7 @@ from arcwise.llm.columns import ROW, array_sum, fingerprint, whole_row
 from arcwise.llm.shingles import segments_of
 from arcwise.llm.unshared_shingles import count_unshared
 from arcwise.operators.graph import ENDS
-from arcwise.operators.joins import lookup_join
+from arcwise.operators.joins import lookup_join, tiled_join
 from arcwise.storage.scratch import counted_table, scratch_scope, scratch_table
 
 SHINGLE_WORDS = 5
@@ -204,23 +204,21 @@ def _prefix_candidates(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """Return all pairs of sets from different components that the prefix filter lets through.
 
     Components are paired before their members are, so no pair within one is ever looked at. The
-    smaller set of a pair must reach its own size, which few shingles of a prefix allow.
+    smaller set of a pair must reach its own size, which few shingles of a prefix allow. All three
+    joins are tiled, so neither a common shingle nor a large component falls to one task.
     """
     prefixes = scratch_table(_prefixes(sets, ratio))
-    groups = prefixes.groupBy("shingle", "component").agg(
-        F.min("size").alias("size"), F.max("reach").alias("reach")
-    )
+    extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
+    groups = scratch_table(prefixes.groupBy("shingle", "component").agg(*extremes))
     described = ("component", "size", "reach")
     in_reach = F.expr("src_size <= dst_reach AND dst_size <= src_reach")
-    pairs = (
-        _as_end(groups.where("size <= reach"), "src", *described)
-        .join(_as_end(groups, "dst", *described), "shingle")
-        .where(in_reach & (F.col("src_component") != F.col("dst_component")))
-    )
+    smaller = _as_end(groups.where("size <= reach"), "src", *described)
+    pairs = tiled_join(smaller, _as_end(groups, "dst", *described), ["shingle"])
+    pairs = pairs.where(in_reach & (F.col("src_component") != F.col("dst_component")))
     for end, members in (("src", prefixes.where("size <= reach")), ("dst", prefixes)):
         members = _as_end(members, end, "node", *described)
-        pairs = pairs.drop(f"{end}_size", f"{end}_reach")
-        pairs = pairs.join(members, ["shingle", f"{end}_component"]).where(in_reach)
+        pairs = scratch_table(pairs.drop(f"{end}_size", f"{end}_reach"))
+        pairs = tiled_join(pairs, members, ["shingle", f"{end}_component"]).where(in_reach)
     return pairs.where("(src_size, src) < (dst_size, dst)")
 
 
