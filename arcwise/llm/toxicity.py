@@ -7,6 +7,9 @@ examples themselves, each judged by the others, and the examples are returned as
 A few insults make a long text toxic, but over all words they would be lost in its topic. So the
 vectors have only those terms that the labels tie to toxicity (Yang and Pedersen, 1997). Terms
 are words and their four-letter stems, which carry over to inflections that no example has.
+
+A cosine cannot tell one chance match of a stem from a text that is full of them. The calibration
+therefore also weighs the density of the terms, as far as the examples show that it matters.
 """
 
 from __future__ import annotations
@@ -41,6 +44,9 @@ STEM_LETTERS = 4
 COPY_SHINGLE_WORDS = 5
 EVIDENCE_TYPE = "array<struct<doc_id: long, toxic: int, similarity: double>>"
 
+# In a text's density, every word counts with this squared weight against the model's terms.
+BACKGROUND_WEIGHT = 3.0
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
@@ -61,9 +67,8 @@ class ToxicitySettings:
     neighbours: int = 10
 
 
-def _terms(texts: pa.Array) -> Words:
-    """Return each word of the texts and, marked by a hyphen, the stem of each longer one."""
-    words = letter_words(texts)
+def _terms(words: Words) -> Words:
+    """Return each word and, marked by a hyphen, the stem of each longer one."""
     has_stem = pc.greater(pc.utf8_length(words.vocabulary), STEM_LETTERS)
     stems = pc.utf8_replace_slice(words.vocabulary, STEM_LETTERS, 2**31 - 1, "-")
     stems = pc.if_else(has_stem, stems, None).dictionary_encode()
@@ -81,8 +86,8 @@ def _count_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.nd
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _count_known(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    terms = _terms(texts)
+def _count_known(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    terms = _terms(words)
     codes = positions_in(terms.vocabulary, known)[terms.codes]
     return _count_pairs(terms.rows[codes >= 0], codes[codes >= 0])
 
@@ -96,11 +101,19 @@ class TermSpace:
 
     def vectors(self, texts: pa.Array) -> pa.ListArray:
         """Return each text's unit vector as a list of `term` numbers with their `weight`."""
-        rows, terms, counts = _count_known(texts, self.terms)
+        return self.vectors_and_densities(texts)[0]
+
+    def vectors_and_densities(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Return the `vectors`, and the share from 0 to 1 that the terms have in each text."""
+        words = letter_words(texts)
+        rows, terms, counts = _count_known(words, self.terms)
         weights = (1 + np.log(counts)) * self.idf[terms]
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
+        squares = np.bincount(rows, weights**2, len(texts))
+        weights /= np.sqrt(squares)[rows]
         entries = pa.StructArray.from_arrays([terms, weights], ["term", "weight"])
-        return as_lists(entries, offsets_of(np.bincount(rows, minlength=len(texts))))
+        vectors = as_lists(entries, offsets_of(np.bincount(rows, minlength=len(texts))))
+        lengths = np.maximum(np.bincount(words.rows, minlength=len(texts)), 1)
+        return vectors, squares / (squares + BACKGROUND_WEIGHT * lengths)
 
 
 def _unpack(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,9 +131,13 @@ class ExampleIndex:
         self._index = BlockMaxIndex(owners(np.diff(offsets)), terms, weights, len(space.terms))
         self._ids, self._labels = examples["doc_id"].to_numpy(), examples["toxic"].to_numpy()
 
-    def nearest(self, texts: pa.Array, k: int) -> pa.ListArray:
-        """Return the `k` nearest examples of each text, leaving out those with no common term."""
-        offsets, terms, weights = _unpack(self.space.vectors(texts))
+    def nearest(self, texts: pa.Array, k: int) -> pa.StructArray:
+        """Return each text's `density`, and as `evidence` its `k` nearest examples.
+
+        Examples that have no term in common with the text are left out.
+        """
+        vectors, densities = self.space.vectors_and_densities(texts)
+        offsets, terms, weights = _unpack(vectors)
         counts = np.zeros(len(texts), np.int64)
         results = [(np.empty(0, np.int64), np.empty(0))]
         for row in np.flatnonzero(np.diff(offsets)):
@@ -131,30 +148,34 @@ class ExampleIndex:
         evidence = pa.StructArray.from_arrays(
             [self._ids[found], self._labels[found], similarities], ["doc_id", "toxic", "similarity"]
         )
-        return as_lists(evidence, offsets_of(counts))
+        by_text = as_lists(evidence, offsets_of(counts))
+        return pa.StructArray.from_arrays([by_text, densities], ["evidence", "density"])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed `examples`, how many `neighbours` vote, and the logistic curve for their vote."""
+    """Indexed `examples`, how many `neighbours` vote, and the curve over vote and density."""
 
     examples: ExampleIndex
     neighbours: int
     intercept: float
-    slope: float
+    vote_slope: float
+    density_slope: float = 0.0
 
     def judge(self, spark: SparkSession, text: Column | str) -> Column:
         """Return a text's `score` and its `evidence` as a struct."""
 
-        def scored(evidence: Column) -> Column:
-            score = 1 / (1 + F.exp(-self.intercept - self.slope * _vote(evidence)))
-            return F.struct(score.alias("score"), evidence.alias("evidence"))
+        def scored(found: Column) -> Column:
+            rise = self.vote_slope * _vote(found.evidence) + self.density_slope * found.density
+            score = 1 / (1 + F.exp(-self.intercept - rise))
+            return F.struct(score.alias("score"), found.evidence.alias("evidence"))
 
-        return let(_evidence(spark, self.examples, text, self.neighbours), scored)
+        return let(_search(spark, self.examples, text, self.neighbours), scored)
 
 
-def _evidence(spark: SparkSession, examples: ExampleIndex, text: Column | str, k: int) -> Column:
-    return column_function(spark, partial(examples.nearest, k=k), EVIDENCE_TYPE)(text)
+def _search(spark: SparkSession, examples: ExampleIndex, text: Column | str, k: int) -> Column:
+    result_type = f"evidence {EVIDENCE_TYPE}, density double"
+    return column_function(spark, partial(examples.nearest, k=k), result_type)(text)
 
 
 def _vote(evidence: Column) -> Column:
@@ -200,10 +221,10 @@ def fit_toxicity(
         in_order = vectors.orderBy("vector", "tie", "toxic").limit(settings.max_examples)
         index = ExampleIndex(space, in_order.toArrow())
 
-        nearest = _evidence(spark, index, "text", settings.neighbours + 1)
-        others = F.filter("nearest", lambda one: one.doc_id != F.col("doc_id"))
+        found = examples.withColumn("found", _search(spark, index, "text", settings.neighbours + 1))
+        others = F.filter("found.evidence", lambda one: one.doc_id != F.col("doc_id"))
         vote = F.round(_vote(F.slice(others, 1, settings.neighbours)), 3).alias("vote")
-        outcomes = examples.withColumn("nearest", nearest).groupBy(vote, "toxic").count().collect()
+        outcomes = found.groupBy(vote, F.round("found.density", 3), "toxic").count().collect()
     return ToxicityModel(index, settings.neighbours, *fit_logistic_curve(sorted(outcomes)))
 
 
@@ -263,7 +284,7 @@ def _choose_terms(
 
 
 def _examples_per_term(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-    terms = _terms(batch["text"])
+    terms = _terms(letter_words(batch["text"]))
     rows, codes, _ = _count_pairs(terms.rows, terms.codes)
     is_toxic = batch["toxic"].to_numpy()[rows] == 1
     toxic, clean = (
@@ -284,27 +305,40 @@ def _inverse_document_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarra
 
 
 def _documents_per_term(batch: pa.RecordBatch, known: pa.Array) -> Iterator[pa.Table]:
-    _, codes, _ = _count_known(batch["text"], known)
+    _, codes, _ = _count_known(letter_words(batch["text"]), known)
     yield pa.table(list(np.unique(codes, return_counts=True)), ["term", "documents"])
 
 
-def fit_logistic_curve(outcomes: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
-    """Return the intercept and slope that best predict labels from votes (Platt, 1999).
+def fit_logistic_curve(outcomes: Sequence[Sequence[float]]) -> tuple[float, ...]:
+    """Return the intercept and the slopes that best predict labels from signals (Platt, 1999).
 
-    `outcomes` counts each pair of vote and label. The labels are drawn in from 0 and 1 by one
-    pseudo-example, which keeps the curve finite when the votes separate them. It never falls.
+    An outcome is a value for each signal, a label and a count. The labels are drawn in from 0 and
+    1 by one pseudo-example, which keeps the curve finite when the signals separate them. The curve
+    never falls: a signal that would lower it gets the slope 0.
     """
-    if not any(label for _, label, _ in outcomes):
+    if not any(label for *_, label, _ in outcomes):
         return -math.inf, 0.0
-    votes, labels, counts = np.array(outcomes, float).T
+    *signals, labels, counts = np.array(outcomes, float).T
     toxic, clean = counts @ labels, counts @ (1 - labels)
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
-    inputs = np.stack([np.ones_like(votes), votes], axis=1)
+    inputs = np.stack([np.ones_like(labels), *signals], axis=1)
+    used = np.ones(inputs.shape[1], bool)
+    while True:
+        curve = np.zeros(len(used))
+        curve[used] = _maximise_likelihood(inputs[:, used], targets, counts)
+        if curve[1:].min() >= 0:
+            return tuple(curve.tolist())
+        used[1 + curve[1:].argmin()] = False
+
+
+def _maximise_likelihood(inputs: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Take Newton steps from the flat curve, halving each until it lowers the loss."""
 
     def loss(curve: np.ndarray) -> float:
         return counts @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
 
-    flat = curve = np.array([math.log((counts @ targets) / (counts @ (1 - targets))), 0.0])
+    curve = np.zeros(inputs.shape[1])
+    curve[0] = math.log((counts @ targets) / (counts @ (1 - targets)))
     while True:
         predicted = np.exp(-np.logaddexp(0, -inputs @ curve))
         curvature = inputs.T * (counts * predicted * (1 - predicted)) @ inputs
@@ -312,5 +346,5 @@ def fit_logistic_curve(outcomes: Sequence[tuple[float, int, int]]) -> tuple[floa
         while loss(curve + step) > loss(curve):
             step /= 2
         if loss(curve) - loss(curve + step) < 1e-9:
-            return tuple((curve if curve[1] > 0 else flat).tolist())
+            return curve
         curve = curve + step

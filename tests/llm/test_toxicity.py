@@ -81,6 +81,26 @@ def test_calibration_recovers_the_share_of_toxic_labels():
     assert fit_logistic_curve([(0, 1, 5), (1, 0, 5)])[1] == 0
 
 
+def test_a_signal_that_would_lower_the_curve_is_left_out():
+    outcomes = [(0, 1, 0, 90), (0, 0, 1, 10), (1, 1, 0, 30), (1, 0, 1, 70)]
+    without = fit_logistic_curve([(vote, label, count) for vote, _, label, count in outcomes])
+    assert fit_logistic_curve(outcomes) == pytest.approx((*without, 0))
+
+
+def test_one_chance_match_is_told_from_a_text_full_of_matches(spark):
+    rng = random.Random(1)
+    repeats = [6, 6, 1, *[0] * 7] * 30
+    docs = make_documents(spark, [random_text(rng, 30) + " zork" * count for count in repeats])
+    labels = small_frame(spark, [(n, int(repeats[n] > 1)) for n in range(200)], LABELS)
+    for row in score_toxicity(docs, fit_toxicity(docs, labels)).collect():
+        assert (row.score >= 0.3) == (repeats[row.doc_id] > 1)
+
+
+def test_a_sure_insult_at_the_end_of_a_very_long_text_is_found(spark, model):
+    docs = make_documents(spark, [random_text(random.Random(2), 50_000) + " zork"])
+    assert score_toxicity(docs, model).first().score > 0.3
+
+
 def test_no_more_examples_than_the_bound_are_indexed(spark, texts, labels):
     docs = make_documents(spark, texts)
     small = fit_toxicity(docs, labels, ToxicitySettings(max_examples=80, neighbours=100))
