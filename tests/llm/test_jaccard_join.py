@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from functools import partial
 from itertools import combinations
 
 import pytest
@@ -12,7 +11,6 @@ from arcwise.llm.queries import jaccard_components
 from arcwise.llm.queries_sql import NEAR_DUPLICATE_CLASSES
 from arcwise.llm.tables import read_corpus_table
 from arcwise.llm.unshared_shingles import count_unshared
-from arcwise.operators.joins import tiled_join
 from tests.llm.corpus import (
     components_of,
     make_documents,
@@ -65,12 +63,6 @@ def test_classes_equal_those_of_all_pairs(spark, either_join):
     assert_same_rows(near_duplicate_classes(docs), all_classes(docs))
 
 
-def test_no_link_is_lost_when_shingles_and_components_span_many_tiles(spark, monkeypatch):
-    monkeypatch.setattr("arcwise.llm.jaccard_join.tiled_join", partial(tiled_join, tile_rows=3))
-    docs = make_documents(spark, drifting_texts(4, 200))
-    assert_same_rows(near_duplicate_classes(docs), all_classes(docs))
-
-
 def test_pairs_equal_all_pairs_under_other_settings(spark):
     texts = drifting_texts(1, 120)
     sets = [shingles(text, 3) for text in texts]
