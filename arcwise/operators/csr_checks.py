@@ -37,12 +37,12 @@ def find_violations(csr: Csr) -> DataFrame:
     first = csr.indptr.agg(F.min("pos").alias("pos"), F.min_by("ptr", "pos").alias("ptr"))
     last = csr.indptr.agg(F.max("pos").alias("pos"), F.max_by("ptr", "pos").alias("ptr"))
     falling = ranges.where(F.col("stop_idx") < F.col("start_idx"))
-    without_range = vertices.join(ranges.select(F.col("src").alias("id")), "id", "anti")
+    without_range = vertices.join(_per_vertex(ranges.selectExpr("src AS id")), "id", "anti")
     stray = csr.indices.where((F.col("pos") < 0) | (F.col("pos") >= targets))
     if ids:
         unknown = csr.indices.where(~F.col("target").between(ids.low, ids.high))
     else:
-        unknown = lookup_join(csr.indices, vertices.toDF("target"), ["target"], "anti")
+        unknown = lookup_join(csr.indices, _per_vertex(vertices.toDF("target")), ["target"], "anti")
     misdeclared = _block_widths(csr.metadata, ranges).where(F.col("n_edges") != F.col("width"))
 
     ptr = F.col("ptr")
@@ -70,10 +70,15 @@ def _block_widths(metadata: DataFrame, ranges: DataFrame) -> DataFrame:
     """Return each block's `first_id`, declared `n_edges` and the `width` of its ranges."""
     width = F.col("stop_idx").cast(EXACT) - F.col("start_idx")
     widths = ranges.select(F.col("src").alias("id"), width.alias("width"))
-    parts = stack([covered_ids(metadata).join(widths, "id"), metadata])
+    parts = stack([_per_vertex(covered_ids(metadata)).join(widths, "id"), metadata])
     return parts.groupBy("first_id").agg(total("n_edges"), total("width"))
 
 
+def _per_vertex(rows: DataFrame) -> DataFrame:
+    """Keep a row per vertex out of broadcasts; Spark sizes them by the small table behind them."""
+    return rows.hint("merge")
+
+
 def _report(
     rule: str,
     rows: DataFrame,

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from arcwise.operators import csr as arrays
 from arcwise.operators.csr_checks import find_violations
 from arcwise.operators.graph import arc_ends, degree_summary, graph_from_tables, with_out_degree
+from arcwise.operators.sizing import BROADCAST_SETTING
 from arcwise.plans import csr_graphs
 from arcwise.plans.table_graphs import graph_tables_load
-from arcwise.session import small_frame
+from arcwise.session import session_settings, small_frame
 from arcwise.sources import graph_files
 from arcwise.sources.tables import SCHEMAS
 from arcwise.sources.unsigned_arrays import ingest_arrays
@@ -242,3 +243,17 @@ def test_unsigned_values_are_accepted_up_to_the_largest_signed_one(spark, tmp_pa
     assert ingest_arrays(spark, str(tmp_path), output_dir=output).count() == 5
     assert_same_rows(read_output(spark, output, "csr_indices"), [(0, 2**63 - 1), (2, 7)])
     assert rows_of(read_output(spark, output, "quarantine")) == [("indices", 1, str(2**63))]
+
+
+@pytest.mark.parametrize("second_block", [50_000, 60_000])
+def test_validation_never_broadcasts_a_row_per_vertex(spark, tmp_path, second_block):
+    tables = write_tables(
+        tmp_path,
+        graph_metadata=[(0, 50_000, 50_000, True), (second_block, 10, 0, True)],
+        csr_indptr=enumerate(range(50_001)),
+        csr_indices=enumerate(range(50_000)),
+    )
+    with session_settings(spark, {BROADCAST_SETTING: "1000"}):
+        violations = find_violations(graph_files.read_csr(spark, tables))
+        assert "BroadcastExchange" not in physical_plan(violations)
+        assert rows_of(violations.groupBy("rule").count()) == [("missing_offset", 10)]
