@@ -162,6 +162,9 @@ class _ArcsAndClasses(CachedArcs):
         super().__init__(edges)
         self._classes = classes
 
+    def placed(self, messages: Mapping[str, Message], vertices: DataFrame, count: int) -> DataFrame:
+        return vertices
+
     def sender(self, messages: Mapping[str, Message], vertices: DataFrame, count: int) -> Sender:
         along_arcs = super().sender(messages, vertices, count)
         ((name, message),) = messages.items()
