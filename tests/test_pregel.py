@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from arcwise.operators import vertex_programs
+from arcwise.operators import sizing, vertex_programs
 from arcwise.operators.graph import Graph
 from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pregel import VertexProgram, pregel, previous, supersteps
@@ -164,3 +164,18 @@ def test_arcs_that_are_cached_already_are_never_held_twice(spark):
             held.append(caches() - before)
     assert [len(own) for own in held[1:]] == [1, 1, 1] and held[1] != held[2] == held[3]
     assert_same_rows(last.state, [(0, -1), (1, -1), (2, -1), (3, 1)])
+
+
+def test_wide_messages_are_spread_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "MIN_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(sizing, "smallest_heap", lambda _: 1 << 30)
+    cores, vertices = spark.sparkContext.defaultParallelism, spark.range(1000)
+    edges = spark.range(cores * 20_000).selectExpr("id % 1000 AS src", "id % 7 AS dst")
+    wide = Message(F.col("id").cast("string"), F.max, max_bytes=5000)
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with session_settings(spark, {BROADCAST_SETTING: "0"}), CachedArcs(edges) as arcs:
+        heard = arcs.sender({"heard": wide}, vertices, 1000)(vertices)
+        assert_same_rows(heard, [(vertex, "999") for vertex in range(7)])
+        caches = spark.sparkContext._jsc.getPersistentRDDs()
+        (own,) = set(caches) - before
+        assert caches[own].getNumPartitions() >= 2 * cores
