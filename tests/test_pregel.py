@@ -179,3 +179,19 @@ def test_wide_messages_are_spread_over_more_tasks(spark, monkeypatch):
         caches = spark.sparkContext._jsc.getPersistentRDDs()
         (own,) = set(caches) - before
         assert caches[own].getNumPartitions() >= 2 * cores
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_small_frontier_costs_later_hops_one_task(spark, monkeypatch):
+    partitions, store = [], vertex_programs.counted_checkpoint
+
+    def counting(frame):
+        frontier, rows = store(frame)
+        partitions.append(frontier.rdd.getNumPartitions())
+        return frontier, rows
+
+    monkeypatch.setattr(vertex_programs, "counted_checkpoint", counting)
+    with session_settings(spark, {BROADCAST_SETTING: "1000"}):
+        nearest = nearest_origins(make_graph(spark, range(100), CHAIN), F.col("id") == 1)
+    assert_same_rows(nearest.vertices.dropna(), [(1, 0, 1), (2, 1, 1), (3, 2, 1)])
+    assert partitions[1:3] == [1, 1]
