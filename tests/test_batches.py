@@ -1,6 +1,8 @@
 """Engines report their figures, and batches and the command line record them."""
 
 import json
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,7 @@ from arcwise.operators.pagerank import RankSettings
 from arcwise.plans import batches, engines
 from arcwise.plans.engines import Workload
 from arcwise.sources.event_logs import prepare_event_log, read_peak_memory
+from arcwise.sources.processes import Recording
 from arcwise.storage.snapshots import read_output
 from tests.support import assert_same_rows, rows_of, write_tables
 
@@ -149,3 +152,26 @@ def test_the_delta_engine_stores_its_weighted_arcs_without_being_asked(spark, gr
 def test_a_run_that_ends_on_its_cap_says_so(spark, graph_tables, capsys):
     engines.run_engine(spark, "native", Workload(graph_tables, RankSettings(max_iter=1)))
     assert '"converged": false' in capsys.readouterr().out
+
+
+def test_a_batch_does_not_wait_without_end_for_cores_that_are_all_taken(
+    spark, command, graph_tables, monkeypatch
+):
+    context = spark.sparkContext
+
+    def take_all_cores():
+        context.setJobGroup("busy", "holds every core", interruptOnCancel=True)
+        tasks = spark.range(context.defaultParallelism)
+        tasks.selectExpr("reflect('java.lang.Thread', 'sleep', 60000L)").collect()
+
+    monkeypatch.setattr(batches, "record_command", lambda cmd, _: Recording(command(*cmd[3:]), {}))
+    isolation = batches.Isolation(core_wait=0.5)
+    with ThreadPoolExecutor(1) as pool:
+        busy = pool.submit(take_all_cores)
+        while not busy.done() and not context.statusTracker().getJobIdsForGroup("busy"):
+            time.sleep(0.05)
+        try:
+            with pytest.raises(TimeoutError, match="got no core"):
+                batches.run_batch(spark, Workload(graph_tables), ["load"], isolation=isolation)
+        finally:
+            context.cancelJobGroup("busy")
