@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -101,5 +101,20 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run an action in the local session, and count the bytes that its shuffles write."""
+
+    def so_far() -> int:
+        context = spark._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    written = so_far() - before
+    assert written > 0, "no shuffle was seen"
+    return written
+
+
 def scratch_entries(spark: SparkSession) -> set[Path]:
     return set(Path(urlparse(shared_folder(spark)).path).iterdir())
