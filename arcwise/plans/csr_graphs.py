@@ -18,9 +18,10 @@ from arcwise.operators import graph as graphs
 from arcwise.operators import sketches
 from arcwise.operators.csr_checks import count_violations, find_violations
 from arcwise.operators.pagerank import DEFAULT_SETTINGS, RankSettings
+from arcwise.operators.parcels import NUMERIC_BATCHES
 from arcwise.operators.rank_bounds import leading_vertices
 from arcwise.plans.engines import Workload, run_engine
-from arcwise.session import small_frame
+from arcwise.session import session_settings, small_frame
 from arcwise.sources.graph_files import Reader, export_csr, read_csr, read_csr_part
 from arcwise.storage.snapshots import new_snapshot
 
@@ -148,7 +149,7 @@ def pagerank_top_approx(
 ) -> DataFrame:
     """Find the leading vertices to a stated error, without waiting for all ranks to settle."""
     graph = graphs.valid_subgraph(arrays.graph_from_csr(read_csr(spark, source, **reader)))
-    with graph.cached():
+    with session_settings(spark, NUMERIC_BATCHES), graph.cached():
         return leading_vertices(graph, count, relative_error, absolute_error)
 
 
