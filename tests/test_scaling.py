@@ -148,3 +148,9 @@ def test_filters_and_column_choices_reach_the_scans(spark, small_tables):
         assert "StringContains(line" in physical_plan(runs.failed_runs(spark, small_tables))
         assert "sampled_at" not in physical_plan(runs.peak_rss(spark, small_tables))
         assert "handle" not in physical_plan(table_graphs.neighbor_messages(spark, small_tables))
+
+
+def test_a_block_and_its_neighbours_fit_a_window_that_needs_no_sorter(spark):
+    blocks = ordering.in_overlapping_blocks(spark.range(20_000), "id", behind=5, ahead=1)
+    largest = max(count for _, count in rows_of(blocks.groupBy(ordering.BLOCK).count()))
+    assert largest < int(spark.conf.get("spark.sql.windowExec.buffer.in.memory.threshold"))
