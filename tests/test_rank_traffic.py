@@ -1,11 +1,13 @@
 """Ranking a graph beyond a broadcast moves few bytes, and gives the results of a small one."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from arcwise.operators import pagerank
+from arcwise.operators import packed_arcs, pagerank
 from arcwise.operators.graph import Graph
+from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pagerank import RankSettings
-from arcwise.operators.sizing import BROADCAST_SETTING
+from arcwise.operators.sizing import BROADCAST_SETTING, smallest_heap
 from arcwise.session import session_settings
 from tests.support import assert_same_rows, bytes_shuffled, rows_of
 
@@ -34,3 +36,19 @@ def test_more_reset_probabilities_send_no_more_along_the_arcs(spark):
             alone = pagerank.pagerank_fixed(graph, RankSettings(reset, max_iter=3)).ranks
         swept = [row[1:] for row in rows if row[0] == reset]
         assert_same_rows(swept, alone.selectExpr("id", "rank / 3000"), 1e-12)
+
+
+def test_arcs_that_outgrow_the_memory_of_a_task_send_no_more_sums(spark, monkeypatch):
+    graph = random_graph(spark, 30_000, 40_000 * spark.sparkContext.defaultParallelism)
+    messages = {"heard": Message(F.sqrt("id"), F.sum)}
+
+    def send() -> tuple[list[tuple], int]:
+        with CachedArcs(graph.edges) as arcs:
+            heard = arcs.sender(messages, graph.vertices, 30_000)(graph.vertices)
+            return rows_and_bytes(spark, lambda: heard)
+
+    _, roomy = send()
+    monkeypatch.setattr(packed_arcs, "HEAP_BYTES_PER_ARC", smallest_heap(spark) // 13_000)
+    rows, cramped = send()
+    assert cramped < 1.1 * roomy
+    assert_same_rows(rows, graph.edges.groupBy("dst").agg(F.sum(F.sqrt("src"))))
