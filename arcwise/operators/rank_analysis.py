@@ -14,6 +14,7 @@ from arcwise.operators import pagerank
 from arcwise.operators.graph import Graph, in_degrees
 from arcwise.operators.joins import stack
 from arcwise.operators.messages import CachedArcs
+from arcwise.operators.packed_sums import staying_at_home, vertex_key
 from arcwise.operators.pagerank import NORMS, RankSettings
 from arcwise.operators.pregel import Superstep, supersteps
 from arcwise.operators.sizing import broadcast_if_small
@@ -126,11 +127,12 @@ def tolerance_sweep(graph: Graph, tolerances: Sequence[float], cap: int, reset:
                 if last.number and last.metrics[norm] <= tol and (norm, tol) not in stops:
                     stops[norm, tol] = last.keep()
 
-    states = {step.number: step.state for step in [*stops.values(), last]}
+    states = {step.number: step.placed for step in [*stops.values(), last]}
     values = _one_column_each({f"after_{number}": state for number, state in states.items()})
     gaps = (F.abs(F.col(f"after_{number}") - F.col(f"after_{last.number}")) for number in states)
     distances = values.agg(*(zero_below(F.sum(gap), DISTANCE_NOISE) for gap in gaps))
-    errors = dict(zip(states, distances.first()))
+    with staying_at_home(values):
+        errors = dict(zip(states, distances.first()))
     ends = {rule: stops.get(rule, last).number for rule in rules if graph.ids.count}
     return small_frame(
         graph.spark,
@@ -200,6 +202,10 @@ def ranking_distances(rankings: dict[str, DataFrame]) -> DataFrame:
 
 
 def _one_column_each(ranks: dict[str, DataFrame]) -> DataFrame:
-    """Line up several rank tables by `id` in one shuffle, each `rank` under its table's name."""
-    rows = stack([table.select("id", F.col("rank").alias(name)) for name, table in ranks.items()])
-    return rows.groupBy("id").agg(*(F.max(name).alias(name) for name in ranks))
+    """Line up several rank tables by `id`, each `rank` under its table's name.
+
+    That takes one shuffle, or none if they all lie at the same homes.
+    """
+    key = min(map(vertex_key, ranks.values()), key=len)
+    rows = stack([table.select(*key, F.col("rank").alias(name)) for name, table in ranks.items()])
+    return rows.groupBy(key).agg(*(F.max(name).alias(name) for name in ranks))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from arcwise.operators import packed_arcs, pagerank
+from arcwise.operators import packed_arcs, pagerank, rank_analysis
 from arcwise.operators.graph import Graph
 from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pagerank import RankSettings
@@ -52,3 +52,16 @@ def test_arcs_that_outgrow_the_memory_of_a_task_send_no_more_sums(spark, monkeyp
     rows, cramped = send()
     assert cramped < 1.1 * roomy
     assert_same_rows(rows, graph.edges.groupBy("dst").agg(F.sum(F.sqrt("src"))))
+
+
+def test_the_stops_of_a_tolerance_sweep_are_compared_where_they_lie(spark):
+    graph, settings = random_graph(spark, 20_000, 100_000), RankSettings(max_iter=3)
+
+    def sweep():
+        return rank_analysis.tolerance_sweep(graph, [0.5, 0.25], 3, settings.reset)
+
+    iterating = bytes_shuffled(spark, lambda: rank_analysis.convergence_trace(graph, settings))
+    rows, sweeping = rows_and_bytes(spark, sweep)
+    assert sweeping < 1.02 * iterating
+    with session_settings(spark, BROADCAST):
+        assert_same_rows(rows, sweep())
