@@ -145,7 +145,8 @@ def variant_shares(graph: Graph, settings: RankSettings, iterations: int) -> dic
     """Rank a graph by all four variants, 'fixed' for `iterations`, and scale each to a sum of 1.
 
     Up to scale, three of the variants are one sequence of values stopped at different points,
-    so a single run serves them. 'delta' then reuses the cached arcs.
+    so a single run serves them. 'delta' then reuses the cached arcs. Vertices that have a `HOME`
+    keep it, so that `ranking_distances` need not move them.
     """
     change = pagerank.rank_change()
     sources = F.col("out_degree") > 0
@@ -174,12 +175,12 @@ def variant_shares(graph: Graph, settings: RankSettings, iterations: int) -> dic
                     stops[variant] = step.keep()
             if len(stops) == len(variants):
                 break
-        delta = pagerank.rank_by_gains(graph, arcs, settings).ranks
+        delta = pagerank.rank_by_gains(graph, arcs, settings).placed
 
     voted = stops["pregel"]
     over_sources = {**voted.metrics, "rank_sum": voted.metrics["source_sum"]}
-    stops["pregel"] = replace(voted, state=voted.state.where(sources), metrics=over_sources)
-    shares = {variant: pagerank.rescaled(step).ranks for variant, step in stops.items()}
+    stops["pregel"] = replace(voted, placed=voted.placed.where(sources), metrics=over_sources)
+    shares = {variant: pagerank.rescaled(step).placed for variant, step in stops.items()}
     return {**shares, "delta": delta.withColumn("rank", F.col("rank") * pagerank.uniform(graph))}
 
 

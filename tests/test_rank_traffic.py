@@ -65,3 +65,13 @@ def test_the_stops_of_a_tolerance_sweep_are_compared_where_they_lie(spark):
     assert sweeping < 1.02 * iterating
     with session_settings(spark, BROADCAST):
         assert_same_rows(rows, sweep())
+
+
+def test_variants_are_compared_where_their_ranks_lie(spark):
+    graph, settings = random_graph(spark, 20_000, 70_000), RankSettings(tol=0.1, max_iter=2)
+    shares = rank_analysis.variant_shares(graph, settings, 2)
+    rows, shuffled = rows_and_bytes(spark, lambda: rank_analysis.ranking_distances(shares))
+    assert shuffled < 20_000
+    with session_settings(spark, BROADCAST):
+        shares = rank_analysis.variant_shares(graph, settings, 2)
+        assert_same_rows(rows, rank_analysis.ranking_distances(shares))
