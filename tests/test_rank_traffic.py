@@ -21,6 +21,11 @@ def random_graph(spark, vertices: int, arcs: int) -> Graph:
     return Graph(spark.range(0, vertices, 1, 4), spark.range(0, arcs, 1, 8).selectExpr(*ends))
 
 
+def degrees_by_sql(graph: Graph, end: str):
+    ends = graph.vertices.join(graph.edges, F.col("id") == F.col(end), "left")
+    return ends.groupBy("id").agg(F.count(end))
+
+
 def rows_and_bytes(spark, job) -> tuple[list[tuple], int]:
     rows = []
     return rows, bytes_shuffled(spark, lambda: rows.extend(rows_of(job())))
@@ -75,3 +80,11 @@ def test_variants_are_compared_where_their_ranks_lie(spark):
     with session_settings(spark, BROADCAST):
         shares = rank_analysis.variant_shares(graph, settings, 2)
         assert_same_rows(rows, rank_analysis.ranking_distances(shares))
+
+
+def test_out_degrees_shuffle_no_row_for_each_task_that_sees_a_source(spark):
+    graph = random_graph(spark, 20_000, 200_000)
+    graph = graph.with_edges(graph.edges.where("src > 0"))
+    rows, shuffled = rows_and_bytes(spark, lambda: pagerank.all_out_degrees(graph))
+    assert shuffled < 3 * 200_000
+    assert_same_rows(rows, [(0, 0), *rows_of(degrees_by_sql(graph, "src").where("id > 0"))])
