@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arcwise.operators import packed_arcs, pagerank, rank_analysis
-from arcwise.operators.graph import Graph
+from arcwise.operators.graph import Graph, valid_subgraph
 from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pagerank import RankSettings
 from arcwise.operators.sizing import BROADCAST_SETTING, smallest_heap
@@ -88,3 +88,15 @@ def test_out_degrees_shuffle_no_row_for_each_task_that_sees_a_source(spark):
     rows, shuffled = rows_and_bytes(spark, lambda: pagerank.all_out_degrees(graph))
     assert shuffled < 3 * 200_000
     assert_same_rows(rows, [(0, 0), *rows_of(degrees_by_sql(graph, "src").where("id > 0"))])
+
+
+def test_arcs_are_checked_against_ids_with_gaps_for_a_few_bytes_each(spark):
+    whole = random_graph(spark, 10_000, 200_000)
+    odd = spark.sql("VALUES (1L, NULL), (NULL, 1L), (1L, 1L), (1L, 1L), (-4L, 1L)")
+    hub = spark.range(0, 60_000, 1, 2).selectExpr("stack(2, 1L, id % 9000, id % 9000, 1L)")
+    vertices = whole.vertices.where("id % 50 > 0").union(spark.sql("VALUES (1L), (2L), (NULL)"))
+    graph = Graph(vertices, whole.edges.union(odd).union(hub))
+    rows, shuffled = rows_and_bytes(spark, lambda: valid_subgraph(graph).edges)
+    assert shuffled < 9 * 320_000
+    known = (f"{end} > 0 AND {end} % 50 > 0" for end in ("src", "dst"))
+    assert sorted(rows) == sorted(rows_of(graph.edges.where(" AND ".join(known))))
