@@ -30,7 +30,8 @@ TIE_DECIMALS = 12
 
 def with_in_degree(graph: Graph, ranks: DataFrame) -> DataFrame:
     """Add each ranked vertex's `in_degree`, 0 if no arc leads to it."""
-    return ranks.join(in_degrees(graph.edges), "id", "left").fillna({"in_degree": 0})
+    arrivals = in_degrees(graph.edges, graph.ids.count)
+    return ranks.join(arrivals, "id", "left").fillna({"in_degree": 0})
 
 
 def top_vertices(graph: Graph, ranks: DataFrame, count: int) -> DataFrame:

@@ -100,3 +100,11 @@ def test_arcs_are_checked_against_ids_with_gaps_for_a_few_bytes_each(spark):
     assert shuffled < 9 * 320_000
     known = (f"{end} > 0 AND {end} % 50 > 0" for end in ("src", "dst"))
     assert sorted(rows) == sorted(rows_of(graph.edges.where(" AND ".join(known))))
+
+
+def test_in_degrees_shuffle_no_row_for_each_task_that_sees_a_destination(spark):
+    graph = random_graph(spark, 20_000, 200_000)
+    ranked = graph.vertices
+    rows, shuffled = rows_and_bytes(spark, lambda: rank_analysis.with_in_degree(graph, ranked))
+    assert shuffled < 3 * 200_000
+    assert_same_rows(rows, degrees_by_sql(graph, "dst"))
