@@ -9,7 +9,7 @@ from arcwise.operators.messages import CachedArcs, Message
 from arcwise.operators.pagerank import RankSettings
 from arcwise.operators.sizing import BROADCAST_SETTING, smallest_heap
 from arcwise.session import session_settings
-from tests.support import assert_same_rows, bytes_shuffled, rows_of
+from tests.support import assert_same_rows, bytes_shuffled, make_graph, rows_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
 
@@ -108,3 +108,17 @@ def test_in_degrees_shuffle_no_row_for_each_task_that_sees_a_destination(spark):
     rows, shuffled = rows_and_bytes(spark, lambda: rank_analysis.with_in_degree(graph, ranked))
     assert shuffled < 3 * 200_000
     assert_same_rows(rows, degrees_by_sql(graph, "dst"))
+
+
+def test_vertices_that_no_seed_has_reached_send_nothing(spark, monkeypatch):
+    senders, sums = [], packed_arcs.PackedArcs.sums
+
+    def recording(arcs, values, weights):
+        senders.append(sorted(row.src for row in values.collect()))
+        return sums(arcs, values, weights)
+
+    monkeypatch.setattr(packed_arcs.PackedArcs, "sums", recording)
+    chain = make_graph(spark, range(5), [(0, 1), (1, 2), (2, 3), (4, 0)])
+    ranks = pagerank.pagerank_personalized(chain, F.col("id") == 0, 2, 0.5).ranks
+    assert senders == [[0], [0, 1]]
+    assert_same_rows(ranks.select("id", "rank"), enumerate([0.5, 0.25, 0.25, 0.0, 0.0]))
