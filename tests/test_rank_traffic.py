@@ -122,3 +122,11 @@ def test_vertices_that_no_seed_has_reached_send_nothing(spark, monkeypatch):
     ranks = pagerank.pagerank_personalized(chain, F.col("id") == 0, 2, 0.5).ranks
     assert senders == [[0], [0, 1]]
     assert_same_rows(ranks.select("id", "rank"), enumerate([0.5, 0.25, 0.25, 0.0, 0.0]))
+
+
+def test_weighting_arcs_in_any_order_shuffles_only_their_parcels(spark):
+    graph = random_graph(spark, 20_000, 200_000)
+    rows, shuffled = rows_and_bytes(spark, lambda: pagerank.pagerank_edge_weights(graph))
+    assert shuffled < 3.5 * 200_000
+    with session_settings(spark, BROADCAST):
+        assert sorted(rows) == sorted(rows_of(pagerank.pagerank_edge_weights(graph)))
